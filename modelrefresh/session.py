@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -53,11 +55,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
 
 
+@functools.cache
+def definition_fingerprint() -> str:
+    """A hash of the package's code, so a changed job never reuses old output."""
+    h = hashlib.sha1()
+    pkg = Path(__file__).parent
+    for f in sorted(list(pkg.rglob("*.py")) + list(pkg.rglob("*.sql"))):
+        h.update(str(f.relative_to(pkg)).encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def job_dir(spark: SparkSession, job: str, *key_parts: object) -> str:
     """A folder for one job and one set of inputs and parameters.
 
-    The same job over the same inputs with the same parameters always gets
-    the same folder, which is what makes reruns find their earlier output.
+    The same job definition over the same inputs with the same parameters
+    always gets the same folder, which is what makes reruns find their
+    earlier output.
     """
-    digest = hashlib.sha1("\x1f".join(str(p) for p in key_parts).encode()).hexdigest()[:20]
+    parts = (definition_fingerprint(),) + key_parts
+    digest = hashlib.sha1("\x1f".join(str(p) for p in parts).encode()).hexdigest()[:20]
     return f"{checkpoint_root(spark)}/{APP_DIR}/{job}/{digest}"

@@ -1,0 +1,27 @@
+"""Every job that has a SQL statement of its result matches it, at two scales."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import data_dir, odd_dir
+from oracle import assert_same
+from modelrefresh.plans import reference_sql, reference_sql_names
+from modelrefresh.plans import catalog, monitoring, planning, snapshots, training  # noqa: F401
+
+JOBS = {}
+for module in (catalog, monitoring, planning, snapshots, training):
+    for name in reference_sql_names():
+        if hasattr(module, name):
+            JOBS[name] = getattr(module, name)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize("where", ["sf0.001", "sf0.01", "odd"])
+def test_job_matches_sql(spark, name, where):
+    root = odd_dir() if where == "odd" else data_dir(where[2:])
+    assert_same(JOBS[name](spark, root), reference_sql(name), root)
+
+
+def test_every_statement_has_a_job():
+    assert sorted(JOBS) == reference_sql_names()
