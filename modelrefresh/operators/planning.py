@@ -26,6 +26,8 @@ Binding = tuple[str, str]
 NOT_STARTED = "NotStarted"
 PLAN_COLUMNS = ["group_name", "training_timestamp", "base_name", "name", "display_name",
                 "status", "inputs"]
+# Template columns a new run inherits unchanged.
+INHERITED = ["experiment_name", "compute", "tags"]
 
 
 def distinct_runs(runs: DataFrame) -> DataFrame:
@@ -123,6 +125,7 @@ def plan_from_templates(templates: DataFrame, bindings: Sequence[Binding], versi
         cols["display_name"].alias("display_name"),
         cols["status"].alias("status"),
         rebound_inputs(bindings, version).alias("inputs"),
+        *INHERITED,
     )
 
 

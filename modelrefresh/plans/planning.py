@@ -49,6 +49,15 @@ def _write_plan(spark: SparkSession, plan: DataFrame, *key) -> DataFrame:
     return written
 
 
+def written_plan(spark: SparkSession, root: str, bindings: Sequence[tuple[str, str]],
+                 version: str, at: datetime, model_name_prefix: str | None = None) -> DataFrame:
+    """The plan with the template columns each new run inherits, written once."""
+    run_name_pattern(model_name_prefix)  # reject a bad prefix before reading anything
+    runs = read_table(spark, root, "job_runs")
+    plan = P.plan_retraining(runs, bindings, version, at, model_name_prefix)
+    return _write_plan(spark, plan, root, tuple(bindings), version, at, model_name_prefix)
+
+
 def plan_retraining(spark: SparkSession, root: str,
                     bindings: Sequence[tuple[str, str]] = DEFAULT_BINDINGS,
                     version: str = SCHEDULED_VERSION, at: datetime = SCHEDULED_AT,
@@ -59,10 +68,7 @@ def plan_retraining(spark: SparkSession, root: str,
     a restarted job reuses it; an empty scope fails with
     ``No jobs in scope to retrain.``
     """
-    run_name_pattern(model_name_prefix)  # reject a bad prefix before reading anything
-    runs = read_table(spark, root, "job_runs")
-    plan = P.plan_retraining(runs, bindings, version, at, model_name_prefix).select(P.PLAN_COLUMNS)
-    return _write_plan(spark, plan, root, tuple(bindings), version, at, model_name_prefix)
+    return written_plan(spark, root, bindings, version, at, model_name_prefix).select(P.PLAN_COLUMNS)
 
 
 def plan_retraining_for_prefix(spark: SparkSession, root: str,
@@ -225,7 +231,7 @@ def plan_all_configs(runs: DataFrame, configs: list, version_col, at: datetime)
         "config_id", "group_name", "training_timestamp",
         cols["base_name"].alias("base_name"), cols["name"].alias("name"),
         cols["display_name"].alias("display_name"), cols["status"].alias("status"),
-        rebound_per_config(configs, version_col).alias("inputs"))
+        rebound_per_config(configs, version_col).alias("inputs"), *P.INHERITED)
 
 
 def plan_retraining_all_configs(spark: SparkSession, root: str,
@@ -240,4 +246,4 @@ def plan_retraining_all_configs(spark: SparkSession, root: str,
     runs = read_table(spark, root, "job_runs")
     plan = plan_all_configs(runs, configs, F.lit(version), at)
     written, _ = write_once(spark, job_dir(spark, "plan-all", root, version, at), lambda: plan)
-    return written
+    return written.select("config_id", *P.PLAN_COLUMNS)

@@ -76,3 +76,36 @@ def job_dir(spark: SparkSession, job: str, *key_parts: object) -> str:
     parts = (definition_fingerprint(),) + key_parts
     digest = hashlib.sha1("\x1f".join(str(p) for p in parts).encode()).hexdigest()[:20]
     return f"{checkpoint_root(spark)}/{APP_DIR}/{job}/{digest}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Jobs that run Python on executors (pandas functions, stateful streams)
+    call this. When the package is installed in the executors' environment
+    it is found there; otherwise it is zipped on the driver and distributed
+    with ``addPyFile``, as ``--py-files`` would.
+    """
+    import sys
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = Path(__file__).parent
+    if "site-packages" in str(pkg) or "dist-packages" in str(pkg):
+        _SHIPPED.add(app)
+        return
+    staging = Path(tempfile.mkdtemp(prefix="modelrefresh-lib-")) / f"modelrefresh-{definition_fingerprint()}.zip"
+    with zipfile.ZipFile(staging, "w") as zf:
+        for f in sorted(pkg.rglob("*")):
+            if f.suffix in (".py", ".sql"):
+                zf.write(f, str(Path("modelrefresh") / f.relative_to(pkg)))
+    sc.addPyFile(str(staging))
+    if str(staging) not in sys.path:
+        sys.path.append(str(staging))
+    _SHIPPED.add(app)
