@@ -30,7 +30,7 @@ from modelrefresh.plans.settings import (DEFAULT_BINDINGS, DEFAULT_TIMEOUT_S, SC
 from modelrefresh.plans.snapshots import lookup_asset, table_asset_rows
 from modelrefresh.session import job_dir, ship_package
 from modelrefresh.sources.schemas import JOB_RUNS
-from modelrefresh.sources.store import committed_attempts, exists, write_once
+from modelrefresh.sources.store import committed_attempts, committed_children, write_once
 from modelrefresh.sources.tables import read_table
 
 TRAINING_SLOT = "training_data"
@@ -142,22 +142,10 @@ def run_history(spark: SparkSession, root: str) -> DataFrame:
     """The listed runs plus every run recorded by retraining jobs over ``root``."""
     listed = P.distinct_runs(read_table(spark, root, "job_runs"))
     base = job_dir(spark, "run-history", root)
-    parts = [listed]
-    if exists(spark, base):
-        fs_paths = []
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(base)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for status in fs.listStatus(hpath):
-            done = committed_attempts(spark, status.getPath().toString())
-            if done:
-                fs_paths.append(done[0])
-        if fs_paths:
-            parts.append(spark.read.schema(JOB_RUNS).parquet(*fs_paths))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    recorded = committed_children(spark, base)
+    if not recorded:
+        return listed
+    return listed.unionByName(spark.read.schema(JOB_RUNS).parquet(*recorded))
 
 
 def retrain_models(spark: SparkSession, root: str,

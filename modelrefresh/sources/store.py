@@ -59,3 +59,16 @@ def write_once(spark: SparkSession, base: str, build: Callable[[], DataFrame]) -
         wrote = True
     return spark.read.parquet(done[0]), wrote
 
+
+def committed_children(spark: SparkSession, base: str) -> list[str]:
+    """The committed table of every sub-folder of ``base`` written by :func:`write_once`."""
+    fs, hpath = _fs(spark, base)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        if status.isDirectory():
+            done = committed_attempts(spark, status.getPath().toString())
+            if done:
+                out.append(done[0])
+    return sorted(out)

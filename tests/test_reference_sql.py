@@ -7,10 +7,11 @@ import pytest
 from conftest import data_dir, odd_dir
 from oracle import assert_same
 from modelrefresh.plans import reference_sql, reference_sql_names
-from modelrefresh.plans import catalog, monitoring, planning, snapshots, training  # noqa: F401
+from modelrefresh.plans import catalog, monitoring, planning, snapshots, training
+from modelrefresh.streaming import ingest, monitor
 
 JOBS = {}
-for module in (catalog, monitoring, planning, snapshots, training):
+for module in (catalog, monitoring, planning, snapshots, training, ingest, monitor):
     for name in reference_sql_names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
