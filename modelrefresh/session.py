@@ -10,6 +10,8 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 APP_DIR = "modelrefresh"
+# Session setting naming a sub-folder that keeps one environment's jobs apart from another's.
+NAMESPACE_CONF = "modelrefresh.namespace"
 
 
 def build_session(master: str | None = None, app_name: str = "modelrefresh",
@@ -50,7 +52,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if sc.master.startswith("local"):
         path = tempfile.mkdtemp(prefix="modelrefresh-")
         sc.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
         return path
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
 
@@ -71,11 +72,13 @@ def job_dir(spark: SparkSession, job: str, *key_parts: object) -> str:
 
     The same job definition over the same inputs with the same parameters
     always gets the same folder, which is what makes reruns find their
-    earlier output.
+    earlier output. The session setting ``modelrefresh.namespace`` (default
+    ``default``) separates environments sharing one checkpoint folder.
     """
     parts = (definition_fingerprint(),) + key_parts
     digest = hashlib.sha1("\x1f".join(str(p) for p in parts).encode()).hexdigest()[:20]
-    return f"{checkpoint_root(spark)}/{APP_DIR}/{job}/{digest}"
+    namespace = spark.conf.get(NAMESPACE_CONF, "default")
+    return f"{checkpoint_root(spark)}/{APP_DIR}/{namespace}/{job}/{digest}"
 
 
 _SHIPPED: set[str] = set()

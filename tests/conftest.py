@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
+import uuid
 from pathlib import Path
 
 import pytest
@@ -35,8 +36,8 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        path = tempfile.mkdtemp(prefix="modelrefresh-test-")
-        session.sparkContext.setCheckpointDir(path)
-        session.conf.set("spark.checkpoint.dir", path)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="modelrefresh-test-"))
+    # Each test session writes its jobs' output in a namespace of its own.
+    session.conf.set("modelrefresh.namespace", f"test-{uuid.uuid4().hex[:12]}")
     yield session
     session.stop()
