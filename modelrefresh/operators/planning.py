@@ -131,6 +131,11 @@ def plan_from_templates(templates: DataFrame, bindings: Sequence[Binding], versi
 
 def plan_retraining(runs: DataFrame, bindings: Sequence[Binding], version: str, at: datetime,
                     model_name_prefix: str | None = None) -> DataFrame:
-    """Scope, newest template per group, rebind and clone, as one lazy plan."""
-    templates = latest_per_group(in_scope(distinct_runs(runs), bindings, model_name_prefix))
+    """Scope, newest template per group, rebind and clone, as one lazy plan.
+
+    Repeated listings of a run are exact copies and tie on every ordering
+    column, so the top-1 returns one of them without a separate
+    de-duplication: the plan has a single shuffle, by group.
+    """
+    templates = latest_per_group(in_scope(runs, bindings, model_name_prefix))
     return plan_from_templates(templates, bindings, version, at)

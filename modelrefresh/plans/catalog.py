@@ -215,7 +215,9 @@ def resolve_versions_given(spark: SparkSession, root: str,
 
 
 def _references(spark: SparkSession, root: str) -> DataFrame:
-    return C.asset_references(P.distinct_runs(read_table(spark, root, "job_runs")))
+    # Repeated listings are copies: they only repeat references, which counts of
+    # distinct runs and the final distinct absorb.
+    return C.asset_references(read_table(spark, root, "job_runs"))
 
 
 def asset_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -238,14 +240,14 @@ def unresolved_input_references(spark: SparkSession, root: str) -> DataFrame:
     known = (read_table(spark, root, "asset_versions")
              .select(F.col("name").alias("asset_name"), "version").distinct())
     return (_references(spark, root).join(known, ["asset_name", "version"], "left_anti")
-            .select("name", "slot", "asset_name", "version"))
+            .select("name", "slot", "asset_name", "version").distinct())
 
 
 def groups_already_current(spark: SparkSession, root: str,
                            bindings: Sequence[tuple[str, str]] = DEFAULT_BINDINGS) -> DataFrame:
     """For the newest common version, which planned groups' templates already read it."""
     version = resolve_version(spark, read_table(spark, root, "asset_versions"), bindings)
-    runs = P.distinct_runs(read_table(spark, root, "job_runs"))
+    runs = read_table(spark, root, "job_runs")
     templates = P.latest_per_group(P.in_scope(runs, bindings))
     current = F.lit(True)
     for slot, value in bindings:

@@ -82,15 +82,21 @@ def plan_retraining_for_prefix(spark: SparkSession, root: str,
     return plan_retraining(spark, root, model_name_prefix=model_name_prefix, **kwargs)
 
 
+def _named_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct runs under the default naming rule, narrowed to the columns counts need."""
+    runs = (read_table(spark, root, "job_runs")
+            .where(matches_name_rule(F.col("display_name"), run_name_pattern()))
+            .select("name", "display_name", "list_pos", "status"))
+    return P.with_name_parts(runs.dropDuplicates(["name"]))
+
+
 def latest_run_per_group(spark: SparkSession, root: str) -> DataFrame:
     """The newest run of every group under the naming rule, with the group's run count.
 
     One aggregation: the count and the arg-max are both computed partially
     before the shuffle by group, so a hot group costs no more than others.
     """
-    runs = P.with_name_parts(
-        P.distinct_runs(read_table(spark, root, "job_runs"))
-        .where(matches_name_rule(F.col("display_name"), run_name_pattern())))
+    runs = _named_runs(spark, root)
     newest = F.max_by(F.struct("name", "list_pos", "status"),
                       F.struct("training_timestamp", (-F.col("list_pos")).alias("p")))
     return (runs.groupBy("group_name")
@@ -102,9 +108,7 @@ def latest_run_per_group(spark: SparkSession, root: str) -> DataFrame:
 
 def group_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per group, the size and health of its run history and its template's status."""
-    runs = P.with_name_parts(
-        P.distinct_runs(read_table(spark, root, "job_runs"))
-        .where(matches_name_rule(F.col("display_name"), run_name_pattern())))
+    runs = _named_runs(spark, root)
     template_status = F.max_by(F.col("status"),
                                F.struct("training_timestamp", (-F.col("list_pos")).alias("p")))
     return (runs.groupBy("group_name")
@@ -119,7 +123,7 @@ def group_run_summary(spark: SparkSession, root: str) -> DataFrame:
 def scope_audit(spark: SparkSession, root: str,
                 bindings: Sequence[tuple[str, str]] = DEFAULT_BINDINGS) -> DataFrame:
     """For every run, why it is or is not in scope: name rule, missing slots, wrong prefixes."""
-    runs = P.distinct_runs(read_table(spark, root, "job_runs"))
+    runs = read_table(spark, root, "job_runs")
     name_ok = matches_name_rule(F.col("display_name"), run_name_pattern())
     missing = [F.when(P.slot_path(slot).isNull(), F.lit(slot)) for slot, _ in bindings]
     wrong = [F.when(P.slot_path(slot).isNotNull() & ~P.slot_path(slot).startswith(F.lit(value)),
@@ -135,6 +139,7 @@ def scope_audit(spark: SparkSession, root: str,
         sorted_list(missing).alias("missing_slots"),
         sorted_list(wrong).alias("wrong_prefix"),
         F.when(name_ok, group_part(F.col("display_name"))).alias("group_name"))
+        .dropDuplicates(["name"])
         .withColumn("in_scope", F.col("name_ok") & (F.size("missing_slots") == 0)
                     & (F.size("wrong_prefix") == 0))
         .select("name", "name_ok", "missing_slots", "wrong_prefix", "in_scope", "group_name"))
@@ -224,7 +229,7 @@ def plan_all_configs(runs: DataFrame, configs: list, version_col, at: datetime)
     New run names hash in the configuration, so they are unique across the
     whole output even when two configurations plan the same group.
     """
-    scoped = scope_per_config(P.distinct_runs(runs), configs)
+    scoped = scope_per_config(runs, configs)
     templates = P.latest_per_group(scoped, "config_id")
     cols = P.new_run_columns(at, version_col, scope=F.col("config_id").cast("string"))
     return templates.select(

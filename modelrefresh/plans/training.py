@@ -251,7 +251,7 @@ def retrain_all_configs(spark: SparkSession, root: str, at: datetime = SCHEDULED
     configs = runnable_configs(spark, root)
     versions = config_versions(spark, root, configs)
     runs = read_table(spark, root, "job_runs")
-    in_scope = scope_per_config(P.distinct_runs(runs), configs).join(
+    in_scope = scope_per_config(runs, configs).join(
         versions.select("config_id", "version"), "config_id")
     templates = P.latest_per_group(in_scope, "config_id")
     cols = P.new_run_columns(at, F.col("version"), scope=F.col("config_id").cast("string"))
