@@ -11,8 +11,9 @@ The monitor applies the wait-loop rules of
   time forward when no events flow (a finite replay ends with one beyond
   every deadline plus the lateness).
 
-A single watermark over both (the allowed lateness behind the greatest
-event time seen) decides what is final: an event older than the watermark
+A watermark over the events and clock records (the allowed lateness behind
+the greatest event time seen) decides what is final; start records join
+above it, so starts published ahead of their events never move it: an event older than the watermark
 is dropped, so a poll at or before the watermark can no longer change. A
 wave is emitted once its settling poll, or its deadline, is behind the
 watermark; a timer at the next poll that could decide it wakes it up when
@@ -194,27 +195,40 @@ def wave_judge(timeout_s: int, delay_s: int, failed_statuses):
     return fn
 
 
-def verdict_stream(events: DataFrame, control: DataFrame, members: DataFrame,
+def verdict_stream(events: DataFrame, clock: DataFrame, starts: DataFrame, members: DataFrame,
                    timeout_s: int = DEFAULT_TIMEOUT_S, delay_s: int = DEFAULT_DELAY_S,
                    lateness_s: int = STREAM_LATENESS_S,
                    failed_statuses=DEFAULT_FAILED_STATUSES) -> DataFrame:
-    """Streaming verdicts, one row per wave, from events, control feed and membership."""
+    """Streaming verdicts, one row per wave.
+
+    ``clock`` and ``starts`` are two readers of the control feed. Status
+    events and clock records define the watermark; start records join above
+    it, so publishing the starts of many waves at once never moves event
+    time ahead of the events still to come.
+    """
+    def control_rows(df: DataFrame, kind: str) -> DataFrame:
+        return df.where(F.col("kind") == kind).select(
+            "kind", "wave_id", "run_name", "ts", F.lit(0).cast("bigint").alias("seq"),
+            F.lit(0).cast("bigint").alias("event_id"), F.lit(None).cast("string").alias("status"))
+
     statuses = (events.select("run_name", "status", "ts", "seq", "event_id")
                 .join(members, "run_name")
                 .select(F.lit("status").alias("kind"), "wave_id", "run_name", "ts", "seq",
                         "event_id", "status"))
-    ctl = control.select("kind", "wave_id", "run_name", "ts",
-                         F.lit(0).cast("bigint").alias("seq"),
-                         F.lit(0).cast("bigint").alias("event_id"),
-                         F.lit(None).cast("string").alias("status"))
-    # Clock records keep a null wave id and form one group the judge ignores; filtering
-    # them out here would be pushed below the watermark and stop them moving event time.
-    feed = statuses.unionByName(ctl).withWatermark("ts", f"{lateness_s} seconds")
+    # Clock records keep a null wave id and form one group the judge ignores.
+    timed = (statuses.unionByName(control_rows(clock, "clock"))
+             .withWatermark("ts", f"{lateness_s} seconds"))
+    feed = timed.unionByName(control_rows(starts, "start"))
     return feed.groupBy("wave_id").applyInPandasWithState(
         wave_judge(timeout_s, delay_s, failed_statuses), VERDICT_SCHEMA, STATE_SCHEMA,
         "append", GroupStateTimeout.EventTimeTimeout)
 
 
+def control_stream(spark: SparkSession, control_dir: str) -> DataFrame:
+    """A reader of the control feed."""
+    return spark.readStream.schema(CONTROL_SCHEMA).parquet(control_dir)
+
+
 def wave_membership(wave_runs: DataFrame) -> DataFrame:
     """Static membership: which runs belong to which wave."""
     return wave_runs.select("wave_id", "run_name").distinct()
@@ -239,10 +253,10 @@ def start_monitor(spark: SparkSession, root: str, control_dir: str, out: str, ch
                   available_now: bool = True) -> StreamingQuery:
     ship_package(spark)
     events = stream_table(spark, root, "status_events", STATUS_EVENTS)
-    control = spark.readStream.schema(CONTROL_SCHEMA).parquet(control_dir)
     members = wave_membership(read_table(spark, root, "wave_runs"))
-    writer = (verdict_stream(events, control, members, timeout_s, delay_s, lateness_s,
-                             failed_statuses)
+    writer = (verdict_stream(events, control_stream(spark, control_dir),
+                             control_stream(spark, control_dir), members, timeout_s, delay_s,
+                             lateness_s, failed_statuses)
               .writeStream.format("parquet").outputMode("append")
               .option("path", out).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
