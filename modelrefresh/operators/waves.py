@@ -72,7 +72,8 @@ def run_ticks(members: DataFrame, events: DataFrame) -> DataFrame:
     showing ``Completed`` (null if none).
     """
     ev = events.select("run_name", "status", "ts", "seq", "event_id", "detail")
-    j = members.join(ev, "run_name")
+    # One shuffle by wave serves every later window: per run, and per wave.
+    j = members.join(ev, "run_name").repartition("wave_id")
     diff = F.unix_micros("ts") - F.unix_micros("started_at")
     tick = F.when(diff <= 0, F.lit(0)).otherwise(F.expr(
         "(unix_micros(ts) - unix_micros(started_at) + delay_s * 1000000 - 1) div (delay_s * 1000000)"))

@@ -264,27 +264,35 @@ def start_monitor(spark: SparkSession, root: str, control_dir: str, out: str, ch
     return writer.start()
 
 
+def replay_end_us(waves: DataFrame, events: DataFrame, timeout_s: int, lateness_s: int) -> int:
+    """Event time that closes a finite history: past every deadline and every event, plus lateness."""
+    last_start = waves.agg(F.max(F.unix_micros("started_at"))).first()[0] or 0
+    last_event = events.agg(F.max(F.unix_micros("ts"))).first()[0] or 0
+    return max(last_start + timeout_s * _US, last_event) + (lateness_s + 1) * _US
+
+
 def _replay(spark: SparkSession, root: str, job: str, stop_first: bool, timeout_s: int,
             delay_s: int, lateness_s: int, failed_statuses) -> DataFrame:
-    """Monitor a finite history to the end; optionally stop the first run midway."""
+    """Monitor a finite history to its end; optionally stop the first run midway.
+
+    The whole history is read in the first micro-batch, so the clock record
+    that closes it can be published with the wave starts: event time moves
+    past every deadline only in the batch after all events were read.
+    """
     base = job_dir(spark, job, root, timeout_s, delay_s, lateness_s, tuple(failed_statuses))
     control, out, checkpoint = f"{base}/control", f"{base}/verdicts", f"{base}/checkpoint"
     if not committed_attempts(spark, f"{base}/done"):
         waves = read_table(spark, root, "wave_runs")
         if not exists(spark, control):
             publish_wave_starts(waves, control)
+            end_us = replay_end_us(waves, read_table(spark, root, "status_events"), timeout_s,
+                                   lateness_s)
+            publish_clock(spark, control, int(math.ceil(end_us)))
         args = (spark, root, control, out, checkpoint, timeout_s, delay_s, lateness_s,
                 failed_statuses)
         if stop_first:
             stop_midway(start_monitor(*args, available_now=False))
         start_monitor(*args).awaitTermination()
-        # The history is read: move event time past every deadline plus the lateness.
-        last_start = waves.agg(F.max(F.unix_micros("started_at"))).first()[0] or 0
-        events_end = (read_table(spark, root, "status_events")
-                      .agg(F.max(F.unix_micros("ts"))).first()[0] or 0)
-        end_us = max(last_start + timeout_s * _US, events_end) + (lateness_s + 1) * _US
-        publish_clock(spark, control, int(math.ceil(end_us)))
-        start_monitor(*args).awaitTermination()
         write_once(spark, f"{base}/done",
                    lambda: spark.createDataFrame([(True,)], "done boolean"))
     return spark.read.schema(VERDICT_SCHEMA).parquet(out)
