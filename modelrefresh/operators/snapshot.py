@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelrefresh.functions.assets import utc
+from modelrefresh.session import checkpoint_root
 
 DELETE = "delete"
 CHANGE_ORDER = ("commit_ts", "commit_seq")
@@ -117,6 +118,7 @@ def live_counts_per_pin(changes: DataFrame, pins: DataFrame) -> DataFrame:
     log whatever the number of pins, and no task holds more than one key's
     buckets.
     """
+    checkpoint_root(changes.sparkSession)   # the small per-bucket sums are checkpointed there
     lookup = _bucket_lookup(pins)
     first_day = lookup.select("path", "first_day").distinct()
     keyed = (changes.join(first_day, "path")
@@ -137,15 +139,30 @@ def live_counts_per_pin(changes: DataFrame, pins: DataFrame) -> DataFrame:
         (labelled - F.coalesce(F.lag(labelled).over(w), F.lit(0))).alias("d_labelled"),
         F.lag("s.g").over(w).alias("prev_g"),
         F.coalesce(F.lag("s.alive").over(w), F.lit(False)).alias("prev_alive"))
-    key_deltas = steps.groupBy("path", "b").agg(F.sum("d_rows").alias("d_rows"),
-                                                F.sum("d_labelled").alias("d_labelled"))
-    # Live keys per group: +1 where a key enters a group, -1 where it leaves one.
-    enter = steps.where(F.col("alive") & F.col("g").isNotNull()).select(
-        "path", "g", "b", F.lit(1).alias("d"))
-    leave = steps.where(F.col("prev_alive") & F.col("prev_g").isNotNull()).select(
-        "path", F.col("prev_g").alias("g"), "b", F.lit(-1).alias("d"))
+    # Both kinds of change leave this pass together, so the log is read once: key
+    # changes (live and labelled keys), and +1 / -1 where a live key enters or leaves
+    # a group. The per-bucket sums are small; a checkpoint keeps the two uses below
+    # from recomputing the pass.
+    zero = F.lit(0).cast("bigint")
+    entering = F.when(F.col("alive") & F.col("g").isNotNull(), 1).otherwise(0).cast("bigint")
+    leaving = F.when(F.col("prev_alive") & F.col("prev_g").isNotNull(), -1).otherwise(0).cast("bigint")
+    def change(key, g, d_rows, d_labelled, d):
+        return F.struct(F.lit(key).alias("key"), g.cast("string").alias("g"),
+                        d_rows.cast("bigint").alias("d_rows"),
+                        d_labelled.cast("bigint").alias("d_labelled"), d.alias("d"))
+
+    changes_out = steps.select("path", "b", F.explode(F.array(
+        change(True, F.lit(None), F.col("d_rows"), F.col("d_labelled"), zero),
+        change(False, F.col("g"), zero, zero, entering),
+        change(False, F.col("prev_g"), zero, zero, leaving))).alias("x")
+    ).select("path", "b", "x.*").where(F.col("key") | (F.col("d") != 0))
+    sums = (changes_out.groupBy("path", "key", "g", "b")
+            .agg(F.sum("d_rows").alias("d_rows"), F.sum("d_labelled").alias("d_labelled"),
+                 F.sum("d").alias("d"))
+            .checkpoint())
+    key_deltas = sums.where("key").select("path", "b", "d_rows", "d_labelled")
     wg = Window.partitionBy("path", "g").orderBy("b")
-    members = (enter.unionByName(leave).groupBy("path", "g", "b").agg(F.sum("d").alias("d"))
+    members = (sums.where(~F.col("key")).select("path", "g", "b", "d")
                .withColumn("n", F.sum("d").over(wg.rowsBetween(Window.unboundedPreceding, 0))))
     present = (F.col("n") > 0).cast("int")
     group_deltas = (members.withColumn("d_groups", present - F.coalesce(F.lag(present).over(wg),
