@@ -70,19 +70,27 @@ def run_ticks(members: DataFrame, events: DataFrame) -> DataFrame:
     Only polls up to the wave's last poll are kept. ``detail`` is that of
     the event giving the status, and ``done_tick`` is the run's first poll
     showing ``Completed`` (null if none).
+
+    The last event per run and poll is a partial arg-max, so a run sending
+    a flood of heartbeats is cut down on the map side; the windows that
+    follow hold at most one row per run and poll of one wave.
     """
     ev = events.select("run_name", "status", "ts", "seq", "event_id", "detail")
-    # One shuffle by wave serves every later window: per run, and per wave.
-    j = members.join(ev, "run_name").repartition("wave_id")
+    j = members.join(ev, "run_name")
     diff = F.unix_micros("ts") - F.unix_micros("started_at")
     tick = F.when(diff <= 0, F.lit(0)).otherwise(F.expr(
         "(unix_micros(ts) - unix_micros(started_at) + delay_s * 1000000 - 1) div (delay_s * 1000000)"))
     j = j.withColumn("tick", tick.cast("bigint")).where(F.col("tick") <= F.col("last_tick"))
-    by_time = Window.partitionBy("wave_id", "run_name").orderBy("ts", "seq", "event_id")
-    last_in_tick = j.withColumn("_next", F.lead("tick").over(by_time)).where(
-        F.col("_next").isNull() | (F.col("_next") != F.col("tick"))).drop("_next")
+    last = F.max_by(F.struct("status", "detail"), F.struct("ts", "seq", "event_id"))
+    per_tick = (j.groupBy("wave_id", "run_name", "started_at", "timeout_s", "delay_s", "last_tick",
+                          "tick")
+                .agg(last.alias("l"))
+                .select("wave_id", "run_name", "started_at", "timeout_s", "delay_s", "last_tick",
+                        "tick", "l.status", "l.detail")
+                # One shuffle by wave serves every later window: per run, and per wave.
+                .repartition("wave_id"))
     per_run = Window.partitionBy("wave_id", "run_name")
-    return last_in_tick.withColumn(
+    return per_tick.withColumn(
         "done_tick", F.min(F.when(F.col("status") == COMPLETED, F.col("tick"))).over(per_run))
 
 
