@@ -45,27 +45,57 @@ def status_as_of(events: DataFrame, at: datetime) -> DataFrame:
                     F.col("last.ts").alias("since")))
 
 
-def status_intervals(events: DataFrame) -> DataFrame:
+# Events per chunk when a run's history is cut into ordered chunks.
+CHUNK_EVENTS = 100_000
+
+
+def status_intervals(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFrame:
     """Each run's timeline as intervals of unchanged status.
 
-    Consecutive events with one status merge, so heartbeats vanish. The
-    windows all partition by run, so after one shuffle by run the whole
-    computation stays in place.
+    Consecutive events with one status merge, so heartbeats vanish. A run
+    may hold any share of all events, so no step sorts a whole run in one
+    task: each run's history is cut into time chunks of about
+    ``chunk_events`` events, islands of one status are numbered inside each
+    chunk, and per-run offsets over the (few) chunks stitch them together,
+    joining an island that continues the previous chunk's last one. The next
+    interval's start comes from an equi-join on ``(run, interval_no)``.
     """
-    ev = distinct_events(events)
-    by_time = Window.partitionBy("run_name").orderBy("ts", "seq", "event_id")
-    marked = ev.withColumn(
-        "_new", F.coalesce(F.lag("status").over(by_time) != F.col("status"), F.lit(True))
-        .cast("int"))
-    numbered = marked.withColumn("interval_no", F.sum("_new").over(
-        by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint"))
-    intervals = numbered.groupBy("run_name", "interval_no").agg(
-        F.min_by("status", event_order()).alias("status"),
-        F.min("ts").alias("from_ts"),
-        F.count("*").alias("n_events"))
-    nxt = Window.partitionBy("run_name").orderBy("interval_no")
-    return intervals.withColumn("to_ts", F.lead("from_ts").over(nxt)).select(
-        "run_name", "interval_no", "status", "from_ts", "to_ts", "n_events")
+    ev = distinct_events(events).select("run_name", "status", "ts", "seq", "event_id")
+    ts_us = F.unix_micros("ts")
+    spans = ev.groupBy("run_name").agg(F.count("*").alias("_n"), F.min(ts_us).alias("_t0"),
+                                       F.max(ts_us).alias("_t1"))
+    n_chunks = F.ceil(F.col("_n") / F.lit(chunk_events))
+    width = F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) / n_chunks)).cast("bigint")
+    chunked = (ev.join(spans, "run_name")
+               # Any chunking monotone in time keeps each chunk a contiguous stretch.
+               .withColumn("chunk", F.floor((F.unix_micros("ts") - F.col("_t0")) / width)))
+    in_chunk = Window.partitionBy("run_name", "chunk").orderBy("ts", "seq", "event_id")
+    islands = (chunked
+               .withColumn("_new", F.coalesce(F.lag("status").over(in_chunk) != F.col("status"),
+                                              F.lit(True)).cast("int"))
+               .withColumn("local_no", F.sum("_new").over(
+                   in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    chunks = islands.groupBy("run_name", "chunk").agg(
+        F.max("local_no").alias("n_local"),
+        F.min_by("status", event_order()).alias("first_status"),
+        F.max_by("status", event_order()).alias("last_status"))
+    by_chunk = Window.partitionBy("run_name").orderBy("chunk")
+    merge = F.coalesce(F.lag("last_status").over(by_chunk) == F.col("first_status"),
+                       F.lit(False)).cast("bigint")
+    offsets = (chunks.withColumn("merge", merge)
+               .withColumn("offset", F.coalesce(F.sum(F.col("n_local") - F.col("merge")).over(
+                   by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .select("run_name", "chunk", "merge", "offset"))
+    intervals = (islands.join(offsets, ["run_name", "chunk"])
+                 .withColumn("interval_no",
+                             (F.col("offset") + F.col("local_no") - F.col("merge")).cast("bigint"))
+                 .groupBy("run_name", "interval_no")
+                 .agg(F.min_by("status", event_order()).alias("status"),
+                      F.min("ts").alias("from_ts"), F.count("*").alias("n_events")))
+    following = intervals.select("run_name", (F.col("interval_no") - 1).alias("interval_no"),
+                                 F.col("from_ts").alias("to_ts"))
+    return (intervals.join(following, ["run_name", "interval_no"], "left")
+            .select("run_name", "interval_no", "status", "from_ts", "to_ts", "n_events"))
 
 
 def recovered_runs(events: DataFrame) -> DataFrame:
