@@ -29,21 +29,23 @@ CHANGE_ORDER = ("commit_ts", "commit_seq")
 VALUE_COLUMNS = ["model_group", "f_temp", "f_load", "f_speed", "f_vib", "label"]
 
 
-def _order() -> Column:
-    return F.struct(*[F.col(c) for c in CHANGE_ORDER])
+def _order(order_cols: Sequence[str] = CHANGE_ORDER) -> Column:
+    return F.struct(*[F.col(c) for c in order_cols])
 
 
 def latest_changes(log: DataFrame, keys: Sequence[str] = ("entity_id",),
-                   as_of: datetime | Column | None = None) -> DataFrame:
+                   as_of: datetime | Column | None = None,
+                   order_cols: Sequence[str] = CHANGE_ORDER) -> DataFrame:
     """Per key, the last change committed at or before ``as_of`` (all changes if None).
 
-    Deletes are kept here so callers can tell removed keys apart.
+    ``order_cols`` orders a key's changes, commit time first. Deletes are
+    kept here so callers can tell removed keys apart.
     """
     if as_of is not None:
         bound = F.lit(utc(as_of)) if isinstance(as_of, datetime) else as_of
-        log = log.where(F.col("commit_ts") <= bound)
+        log = log.where(F.col(order_cols[0]) <= bound)
     others = [c for c in log.columns if c not in keys]
-    last = F.max_by(F.struct(*[F.col(c) for c in others]), _order())
+    last = F.max_by(F.struct(*[F.col(c) for c in others]), _order(order_cols))
     return log.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
 
 
