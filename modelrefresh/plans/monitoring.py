@@ -183,3 +183,24 @@ def late_status_events(spark: SparkSession, root: str, late_after_s: int = LATE_
             .select("event_id", "run_name", "status", "ts", "received_at",
                     ((F.unix_micros("received_at") - F.unix_micros("ts")) / 1e6).alias("delay_s"),
                     "in_wave_wait"))
+
+
+def wave_settle_stats_by_config(spark: SparkSession, root: str) -> DataFrame:
+    """Per configuration, how its retraining waves end and how long they take to settle.
+
+    Waves are judged with their configuration's own timeout and delay; the
+    settle time is the settling poll's offset from the wave start. A
+    configuration whose waves cannot be judged shows them as invalid.
+    """
+    judged = wave_outcomes_by_config(spark, root)
+    seconds = F.col("settled_tick") * F.col("delay_s")
+    return judged.groupBy("config_id").agg(
+        F.count("*").alias("n_waves"),
+        F.sum("n_runs").alias("n_runs"),
+        F.count_if(F.col("outcome") == W.SUCCEEDED).alias("n_succeeded"),
+        F.count_if(F.col("outcome") == W.WAVE_FAILED).alias("n_failed"),
+        F.count_if(F.col("outcome") == W.TIMED_OUT).alias("n_timed_out"),
+        F.count_if(F.col("outcome") == "Invalid").alias("n_invalid"),
+        F.avg(seconds).alias("mean_settle_s"),
+        F.max(seconds).alias("max_settle_s"))
+

@@ -188,6 +188,14 @@ def refresh_and_retrain(spark: SparkSession, root: str, at: datetime = SCHEDULED
     return refresh(spark, root, at).rows
 
 
+def run_refresh_and_retrain(spark: SparkSession, root: str, at: datetime = SCHEDULED_AT,
+                            timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+    """The scheduled workflow, ending like the scheduler expects: raise on failure or timeout."""
+    result = refresh(spark, root, at)
+    check_retraining(result, timeout_s)
+    return result.rows
+
+
 def resume_retraining_after_stop(spark: SparkSession, root: str,
                                  at: datetime = SCHEDULED_AT) -> DataFrame:
     """Retrain with a stop after the plan and one after training, restarting each time.
