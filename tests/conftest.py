@@ -9,11 +9,11 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
+# The package is imported from the repository root by every test module.
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 
-from pyspark.sql import SparkSession  # noqa: E402
-
 
 def data_dir(sf: str = "0.01") -> str:
     """The folder of one scale of the test tables, under ``TEST_DATA_DIR``."""
