@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelrefresh.functions.assets import utc
-from modelrefresh.session import checkpoint_root
+from modelrefresh.sources.store import materialize
 
 DELETE = "delete"
 CHANGE_ORDER = ("commit_ts", "commit_seq")
@@ -120,7 +120,6 @@ def live_counts_per_pin(changes: DataFrame, pins: DataFrame) -> DataFrame:
     log whatever the number of pins, and no task holds more than one key's
     buckets.
     """
-    checkpoint_root(changes.sparkSession)   # the small per-bucket sums are checkpointed there
     lookup = _bucket_lookup(pins)
     first_day = lookup.select("path", "first_day").distinct()
     keyed = (changes.join(first_day, "path")
@@ -143,8 +142,8 @@ def live_counts_per_pin(changes: DataFrame, pins: DataFrame) -> DataFrame:
         F.coalesce(F.lag("s.alive").over(w), F.lit(False)).alias("prev_alive"))
     # Both kinds of change leave this pass together, so the log is read once: key
     # changes (live and labelled keys), and +1 / -1 where a live key enters or leaves
-    # a group. The per-bucket sums are small; a checkpoint keeps the two uses below
-    # from recomputing the pass.
+    # a group. The per-bucket sums are small; writing them once keeps the two uses
+    # below from recomputing the pass.
     zero = F.lit(0).cast("bigint")
     entering = F.when(F.col("alive") & F.col("g").isNotNull(), 1).otherwise(0).cast("bigint")
     leaving = F.when(F.col("prev_alive") & F.col("prev_g").isNotNull(), -1).otherwise(0).cast("bigint")
@@ -158,10 +157,9 @@ def live_counts_per_pin(changes: DataFrame, pins: DataFrame) -> DataFrame:
         change(False, F.col("g"), zero, zero, entering),
         change(False, F.col("prev_g"), zero, zero, leaving))).alias("x")
     ).select("path", "b", "x.*").where(F.col("key") | (F.col("d") != 0))
-    sums = (changes_out.groupBy("path", "key", "g", "b")
-            .agg(F.sum("d_rows").alias("d_rows"), F.sum("d_labelled").alias("d_labelled"),
-                 F.sum("d").alias("d"))
-            .checkpoint())
+    sums = materialize(changes_out.groupBy("path", "key", "g", "b")
+                       .agg(F.sum("d_rows").alias("d_rows"), F.sum("d_labelled").alias("d_labelled"),
+                            F.sum("d").alias("d")), "pin-deltas")
     key_deltas = sums.where("key").select("path", "b", "d_rows", "d_labelled")
     wg = Window.partitionBy("path", "g").orderBy("b")
     members = (sums.where(~F.col("key")).select("path", "g", "b", "d")

@@ -23,11 +23,13 @@ with an event), so no task ever holds more than one wave's events.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelrefresh.operators.status import COMPLETED, NOT_STARTED
+from modelrefresh.sources.store import materialize
 
 SUCCEEDED, WAVE_FAILED, TIMED_OUT = "Succeeded", "Failed", "TimedOut"
 _MICROS = 1_000_000
@@ -121,13 +123,15 @@ def _running(col: str) -> Column:
 
 
 def wave_decisions(members: DataFrame, events: DataFrame,
-                   failed_statuses: Sequence[str]) -> DataFrame:
+                   failed_statuses: Sequence[str], ticks: DataFrame | None = None) -> DataFrame:
     """Per wave: summary, and the settling poll with done and failed counts there.
 
-    ``settled_tick`` is null for a wave that timed out.
+    ``settled_tick`` is null for a wave that timed out. ``ticks`` is the
+    result of :func:`run_ticks` when the caller already has it.
     """
     summary = wave_summary(members)
-    changes = tick_changes(run_ticks(members, events), failed_statuses)
+    ticks = ticks if ticks is not None else run_ticks(members, events)
+    changes = tick_changes(ticks, failed_statuses)
     counted = (changes.join(summary.select("wave_id", "n_runs"), "wave_id")
                .withColumns({"cum_ok": _running("d_ok"), "cum_done": _running("d_done"),
                              "cum_failed": _running("d_failed")}))
@@ -170,14 +174,15 @@ def decision_tick(outcome_rows: DataFrame) -> DataFrame:
 
 
 def run_statuses_at_decision(members: DataFrame, events: DataFrame,
-                             outcome_rows: DataFrame) -> DataFrame:
+                             outcome_rows: DataFrame, ticks: DataFrame | None = None) -> DataFrame:
     """Each wave run's status at the poll its wave was decided at.
 
     ``Completed`` if the run was done at or before that poll, else its
     status there, ``NotStarted`` without events.
     """
     decided = decision_tick(outcome_rows).select("wave_id", "decided_tick")
-    ticks = run_ticks(members, events).join(decided, "wave_id").where(
+    ticks = ticks if ticks is not None else run_ticks(members, events)
+    ticks = ticks.join(decided, "wave_id").where(
         F.col("tick") <= F.col("decided_tick"))
     last = (ticks.groupBy("wave_id", "run_name")
             .agg(F.max_by(F.struct("status", "detail"), F.col("tick")).alias("last"),
@@ -192,13 +197,14 @@ def run_statuses_at_decision(members: DataFrame, events: DataFrame,
 
 
 def timeline(members: DataFrame, events: DataFrame, outcome_rows: DataFrame,
-             failed_statuses: Sequence[str] = ("Failed",)) -> DataFrame:
+             failed_statuses: Sequence[str] = ("Failed",), ticks: DataFrame | None = None) -> DataFrame:
     """Per wave and poll up to its decision: runs done, failed and still awaited."""
     decided = decision_tick(outcome_rows)
+    ticks = ticks if ticks is not None else run_ticks(members, events)
     grid = decided.select("wave_id", "started_at", "n_runs", "delay_s",
                           F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                F.col("decided_tick"))).alias("tick"))
-    deltas = (tick_changes(run_ticks(members, events), failed_statuses)
+    deltas = (tick_changes(ticks, failed_statuses)
               .groupBy("wave_id", "tick")
               .agg(F.sum("d_done").alias("d_done"), F.sum("d_failed").alias("d_failed")))
     rows = grid.join(deltas, ["wave_id", "tick"], "left").na.fill(0, ["d_done", "d_failed"])
@@ -210,3 +216,26 @@ def timeline(members: DataFrame, events: DataFrame, outcome_rows: DataFrame,
                        poll_time(F.col("started_at"), F.col("tick"), F.col("delay_s")).alias("at"),
                        "n_done", "n_failed",
                        (F.col("n_runs") - F.col("n_done") - F.col("n_failed")).alias("n_waiting"))
+
+
+@dataclass
+class WaveAnalysis:
+    """Members, per-poll statuses and outcomes of every wave, each computed once."""
+    members: DataFrame
+    ticks: DataFrame
+    outcomes: DataFrame
+
+
+def analyse(members: DataFrame, events: DataFrame,
+            failed_statuses: Sequence[str] = ("Failed",)) -> WaveAnalysis:
+    """Judge every wave and keep what reports on runs need.
+
+    The per-poll statuses (at most one row per run and poll with an event)
+    and the per-wave outcomes are written once, so reports that need both
+    read the events once instead of once per use.
+    """
+    ticks = materialize(run_ticks(members, events), "wave-ticks")
+    outs = materialize(outcomes(wave_decisions(members, events, failed_statuses, ticks)),
+                       "wave-outcomes")
+    return WaveAnalysis(members, ticks, outs)
+

@@ -94,10 +94,9 @@ def failed_runs_report(spark: SparkSession, root: str, timeout_s: int = DEFAULT_
                        delay_s: int = DEFAULT_DELAY_S) -> DataFrame:
     """The runs that made a wave fail, with the error text of their failing event."""
     waves, events = _inputs(spark, root)
-    members = W.wave_members(waves, timeout_s, delay_s)
-    outs = W.outcomes(W.wave_decisions(members, events, DEFAULT_FAILED_STATUSES))
-    failed = outs.where(F.col("outcome") == W.WAVE_FAILED)
-    statuses = W.run_statuses_at_decision(members, events, failed)
+    judged = W.analyse(W.wave_members(waves, timeout_s, delay_s), events)
+    failed = judged.outcomes.where(F.col("outcome") == W.WAVE_FAILED)
+    statuses = W.run_statuses_at_decision(judged.members, events, failed, judged.ticks)
     return (statuses.where(F.col("status") == S.FAILED)
             .join(failed.select("wave_id", "settled_at"), "wave_id")
             .select("wave_id", "run_name", "settled_at", "detail"))
@@ -111,19 +110,17 @@ def wave_run_statuses(spark: SparkSession, root: str, timeout_s: int = DEFAULT_T
     wave that timed out. Runs missing from the run listing are reported too.
     """
     waves, events = _inputs(spark, root)
-    members = W.wave_members(waves, timeout_s, delay_s)
-    outs = W.outcomes(W.wave_decisions(members, events, DEFAULT_FAILED_STATUSES))
-    return W.run_statuses_at_decision(members, events, outs).select(
-        "wave_id", "run_name", "tick", "status")
+    judged = W.analyse(W.wave_members(waves, timeout_s, delay_s), events)
+    return W.run_statuses_at_decision(judged.members, events, judged.outcomes,
+                                      judged.ticks).select("wave_id", "run_name", "tick", "status")
 
 
 def wave_timeline(spark: SparkSession, root: str, timeout_s: int = DEFAULT_TIMEOUT_S,
                   delay_s: int = DEFAULT_DELAY_S) -> DataFrame:
     """Per wave and poll, runs done, failed and still awaited, up to the decision."""
     waves, events = _inputs(spark, root)
-    members = W.wave_members(waves, timeout_s, delay_s)
-    outs = W.outcomes(W.wave_decisions(members, events, DEFAULT_FAILED_STATUSES))
-    return W.timeline(members, events, outs)
+    judged = W.analyse(W.wave_members(waves, timeout_s, delay_s), events)
+    return W.timeline(judged.members, events, judged.outcomes, ticks=judged.ticks)
 
 
 def pending_runs_at_poll(spark: SparkSession, root: str, at: datetime = POLL_AT) -> DataFrame:

@@ -14,7 +14,7 @@ from modelrefresh.functions import assets as A
 from modelrefresh.operators import snapshot as SN
 from modelrefresh.plans.catalog import resolve_version
 from modelrefresh.plans.settings import DEFAULT_BINDINGS, SNAPSHOT_AT
-from modelrefresh.session import checkpoint_root
+from modelrefresh.sources.store import materialize
 from modelrefresh.sources.tables import read_table
 
 SNAPSHOT_COLUMNS = ["entity_id", "source_id", "model_group", "commit_ts", "commit_seq",
@@ -159,10 +159,9 @@ def training_rows_per_group(spark: SparkSession, root: str) -> DataFrame:
     rows = read_table_asset(spark, root)
     usable = (F.col("label").isNotNull() & ~F.isnan("label")
               & F.col("f_load").isNotNull() & ~F.isnan("f_load"))
-    checkpoint_root(spark)
-    # The per-group counts are small; checkpointing them lets the total come from them
+    # The per-group counts are small; writing them once lets the total come from them
     # instead of a second snapshot of the training table.
-    per_group = rows.groupBy("model_group").agg(F.count("*").alias("n_rows"),
-                                                F.count_if(usable).alias("n_usable")).checkpoint()
+    per_group = materialize(rows.groupBy("model_group").agg(
+        F.count("*").alias("n_rows"), F.count_if(usable).alias("n_usable")), "group-rows")
     total = per_group.agg(F.sum("n_rows")).first()[0]
     return per_group.withColumn("share", F.col("n_rows") / F.lit(float(total) if total else None))

@@ -81,6 +81,13 @@ def job_dir(spark: SparkSession, job: str, *key_parts: object) -> str:
     return f"{checkpoint_root(spark)}/{APP_DIR}/{namespace}/{job}/{digest}"
 
 
+def scratch_dir(spark: SparkSession, purpose: str) -> str:
+    """A folder for intermediate tables of this application, in the shared checkpoint folder."""
+    namespace = spark.conf.get(NAMESPACE_CONF, "default")
+    app = spark.sparkContext.applicationId
+    return f"{checkpoint_root(spark)}/{APP_DIR}/{namespace}/scratch/{app}/{purpose}"
+
+
 _SHIPPED: set[str] = set()
 
 

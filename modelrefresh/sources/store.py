@@ -72,3 +72,19 @@ def committed_children(spark: SparkSession, base: str) -> list[str]:
             if done:
                 out.append(done[0])
     return sorted(out)
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder in the shared checkpoint folder and read it back.
+
+    Used where one intermediate result feeds several later steps: it is
+    computed exactly once (a reliable ``checkpoint()`` would compute it a
+    second time to write it) and its lineage is cut, so a lost executor
+    re-reads the written files instead of recomputing the whole plan.
+    """
+    from modelrefresh.session import scratch_dir
+    spark = df.sparkSession
+    path = f"{scratch_dir(spark, purpose)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+

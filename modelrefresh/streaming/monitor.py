@@ -292,6 +292,13 @@ def _replay(spark: SparkSession, root: str, job: str, stop_first: bool, timeout_
                 failed_statuses)
         if stop_first:
             stop_midway(start_monitor(*args, available_now=False))
+            # A restarted query recovers the watermark its last planned batch used, not
+            # the one the data it already read would give; a fresh clock record moves
+            # event time again, as the scheduler's periodic clock does in live use.
+            last_clock = (spark.read.schema(CONTROL_SCHEMA).parquet(control)
+                          .where(F.col("kind") == "clock")
+                          .agg(F.max(F.unix_micros("ts"))).first()[0])
+            publish_clock(spark, control, int(last_clock))
         start_monitor(*args).awaitTermination()
         write_once(spark, f"{base}/done",
                    lambda: spark.createDataFrame([(True,)], "done boolean"))
