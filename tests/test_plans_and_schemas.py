@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import data_dir
 from modelrefresh.operators import planning as P
@@ -52,4 +51,3 @@ def test_declared_schema_reads_the_tables(spark):
     for name in ["data_sources", "asset_versions", "retrain_configs", "job_runs", "wave_runs",
                  "status_events", "feature_log"]:
         assert read_table(spark, data_dir("0.001"), name).limit(1).count() == 1
-    assert F is not None
