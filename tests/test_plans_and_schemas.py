@@ -51,3 +51,22 @@ def test_declared_schema_reads_the_tables(spark):
     for name in ["data_sources", "asset_versions", "retrain_configs", "job_runs", "wave_runs",
                  "status_events", "feature_log"]:
         assert read_table(spark, data_dir("0.001"), name).limit(1).count() == 1
+
+
+def test_wave_judge_runs_in_the_jvm_and_cuts_heartbeats_before_the_shuffle(spark):
+    from modelrefresh.operators import waves as W
+    waves = read_table(spark, data_dir(), "wave_runs")
+    events = read_table(spark, data_dir(), "status_events")
+    text = plan_text(W.wave_outcomes(waves, events, 2700, 10))
+    assert "Python" not in text and "ArrowEval" not in text
+    assert "partial_max_by" in text                               # last event per poll, map side
+
+
+def test_snapshot_and_training_aggregate_before_shuffling(spark):
+    from modelrefresh.operators import training as T
+    log = read_table(spark, data_dir(), "feature_log")
+    snap = SN.snapshot(log, SNAPSHOT_AT)
+    assert "partial_max_by" in plan_text(snap)                    # a hot entity collapses per task
+    stats = T.least_squares_stats(snap)
+    text = plan_text(stats)
+    assert "partial_regr" in text or "partial_" in text           # a hot group is pre-aggregated
