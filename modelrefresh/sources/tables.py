@@ -13,7 +13,7 @@ class SchemaMismatch(ValueError):
 
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
-    # Nullability is not part of the contract: Parquet writers differ in it.
+    # Nullability is not compared: Parquet writers differ in it.
     def strip(dt: T.DataType) -> str:
         return dt.simpleString()
     return [(f.name, strip(f.dataType)) for f in schema.fields]
