@@ -177,3 +177,36 @@ def check_success(outcomes: DataFrame) -> None:
         raise TimeoutReached()
     if counts.get(W.WAVE_FAILED):
         raise SomeJobsFailed()
+
+
+# Workflows.
+
+def register_datasets(catalog: DataFrame, sources: DataFrame, at: datetime) -> tuple[DataFrame, str]:
+    """The catalog after registering every clean source at ``at``, and the new version.
+
+    Lazy: nothing is written. :func:`modelrefresh.plans.catalog.register`
+    writes the new catalog state once and publishes the version.
+    """
+    return register_assets(catalog, describe_assets(sources, at)), A.version_of(at)
+
+
+def refresh_and_retrain(spark: SparkSession, root: str, at: datetime,
+                        bindings: Bindings | None = None) -> DataFrame:
+    """Register a new data version at ``at``, then retrain every in-scope group on it."""
+    from modelrefresh.plans.settings import DEFAULT_BINDINGS
+    from modelrefresh.plans.training import refresh
+    return refresh(spark, root, at, tuple(bindings) if bindings else DEFAULT_BINDINGS).rows
+
+
+def monitor_waves(status_stream: DataFrame, control_clock: DataFrame, control_starts: DataFrame,
+                  wave_runs: DataFrame, timeout_s: int, delay_s: int, lateness_s: int,
+                  failed_statuses: Sequence[str] = ("Failed",)) -> DataFrame:
+    """Live wave verdicts from a status-event stream: one final row per wave.
+
+    ``control_clock`` and ``control_starts`` are two readers of the control
+    feed (see :mod:`modelrefresh.streaming.monitor`); the result is a
+    streaming DataFrame for an append-mode sink.
+    """
+    from modelrefresh.streaming.monitor import verdict_stream, wave_membership
+    return verdict_stream(status_stream, control_clock, control_starts, wave_membership(wave_runs),
+                          timeout_s, delay_s, lateness_s, failed_statuses)

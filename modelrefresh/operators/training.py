@@ -141,13 +141,16 @@ def train_with(rows: DataFrame, plan: DataFrame, trainer, group_col: str = "mode
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
         g = pdf["g"].iloc[0]
         errors = [e for e in pdf["error"] if isinstance(e, str)]
+        n_rows = int(pdf["n"].sum())
         try:
             if errors:
                 raise RuntimeError(errors[0])
-            model = trainer.finish([json.loads(p) for p in pdf["partial"]])
+            partials = [json.loads(p) for p in pdf["partial"]]
+            n_rows = sum(int(p.get("n", 0)) for p in partials)   # the rows the trainer could use
+            model = trainer.finish(partials)
             row = (g, int(model["n_rows"]), model["coefficients"], COMPLETED, None)
         except Exception as exc:  # the group fails alone
-            row = (g, int(pdf["n"].sum()), None, FAILED, repr(exc))
+            row = (g, n_rows, None, FAILED, repr(exc))
         return pd.DataFrame([row], columns=["g", "n_rows", "coefficients", "status", "error"])
 
     models = partials.groupBy("g").applyInPandas(finish, result_schema)

@@ -53,3 +53,13 @@ def test_planning_operators(spark):
     assert templates.count() == templates.select("group_name").distinct().count()
     rebound = api.rebind_inputs(templates, [("training_data", "azureml:x")], "7")
     assert all(r.inputs["training_data"] == "azureml:x:7" for r in rebound.collect())
+
+
+def test_register_datasets_is_idempotent(spark):
+    at = datetime(2026, 7, 6, 8, tzinfo=timezone.utc)
+    catalog = read_table(spark, data_dir(), "asset_versions")
+    sources = read_table(spark, data_dir(), "data_sources")
+    once, version = api.register_datasets(catalog, sources, at)
+    twice, again = api.register_datasets(once, sources, at)
+    assert version == again == "20260706080000"
+    assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
