@@ -63,3 +63,28 @@ def test_register_datasets_is_idempotent(spark):
     twice, again = api.register_datasets(once, sources, at)
     assert version == again == "20260706080000"
     assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
+
+
+def test_runs_load_from_json_lines(spark, tmp_path):
+    runs = read_table(spark, data_dir(), "job_runs")
+    runs.write.json(str(tmp_path / "job_runs.json"))
+    loaded = api.load_runs(spark, str(tmp_path / "job_runs.json"), format="json")
+    assert loaded.schema == runs.schema
+
+    def comparable(df):
+        return df.withColumns({c: F.array_sort(F.map_entries(c)) for c in ("inputs", "tags")})
+
+    a, b = comparable(loaded), comparable(runs)
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_retraining_appends_new_runs_to_the_history(spark):
+    from modelrefresh.plans import training
+    result = training.retrain(spark, data_dir(), at=datetime(2026, 7, 7, 9, tzinfo=timezone.utc))
+    history = training.run_history(spark, data_dir())
+    new = {r.name: r.status for r in result.rows.collect()}
+    recorded = {r.name: r.status for r in history.where(F.col("name").isin(list(new))).collect()}
+    assert recorded == new
+    again = training.retrain(spark, data_dir(), at=datetime(2026, 7, 7, 9, tzinfo=timezone.utc))
+    assert again.history_path == result.history_path
+    assert training.run_history(spark, data_dir()).count() == history.count()
