@@ -67,7 +67,8 @@ def test_register_datasets_is_idempotent(spark):
 
 def test_runs_load_from_json_lines(spark, tmp_path):
     runs = read_table(spark, data_dir(), "job_runs")
-    runs.write.json(str(tmp_path / "job_runs.json"))
+    (runs.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .option("ignoreNullFields", "false").json(str(tmp_path / "job_runs.json")))
     loaded = api.load_runs(spark, str(tmp_path / "job_runs.json"), format="json")
     assert loaded.schema == runs.schema
 
