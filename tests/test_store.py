@@ -8,7 +8,7 @@ from modelrefresh.sources.store import committed_attempts, write_once
 
 def test_interrupted_attempt_is_ignored_and_committed_one_reused(spark, tmp_path):
     base = str(tmp_path / "table")
-    # An attempt cut short: files but no commit marker, as a lost driver leaves it.
+    # Made up for the test: an attempt cut short, with a corrupt file and no commit marker.
     (tmp_path / "table" / "attempt-0000").mkdir(parents=True)
     (tmp_path / "table" / "attempt-0000" / "part-0.parquet").write_bytes(b"not parquet")
     calls = []
