@@ -52,16 +52,17 @@ def wave_outcomes_by_config(spark: SparkSession, root: str) -> DataFrame:
     waves, events = _inputs(spark, root)
     configs = validated_configs(read_table(spark, root, "retrain_configs")).select(
         "config_id", "timeout_s", "delay_s", "valid")
-    wave_cfg = (waves.groupBy("wave_id").agg(F.min("config_id").alias("config_id"))
-                .join(configs, "config_id", "left"))
-    valid_waves = (waves.drop("config_id")
-                   .join(wave_cfg.where("valid").select("wave_id", "config_id", "timeout_s",
-                                                        "delay_s"), "wave_id"))
-    judged = W.wave_outcomes(valid_waves, events, F.col("timeout_s"), F.col("delay_s"))
-    n_runs = waves.groupBy("wave_id").agg(F.count_distinct("run_name").alias("n_runs"))
-    return (wave_cfg.join(n_runs, "wave_id")
-            .join(judged.select("wave_id", "outcome", "settled_tick", "settled_at", "n_failed"),
-                  "wave_id", "left")
+    # One small row per wave: its configuration, settings and run count.
+    settings = (waves.groupBy("wave_id")
+                .agg(F.min("config_id").alias("config_id"),
+                     F.count_distinct("run_name").alias("n_runs"))
+                .join(configs, "config_id", "left")
+                .withColumn("valid", F.coalesce(F.col("valid"), F.lit(False))))
+    judged_waves = waves.drop("config_id").join(
+        settings.where("valid").select("wave_id", "timeout_s", "delay_s"), "wave_id")
+    judged = W.wave_outcomes(judged_waves, events, F.col("timeout_s"), F.col("delay_s"))
+    return (settings.join(judged.select("wave_id", "outcome", "settled_tick", "settled_at",
+                                        "n_failed"), "wave_id", "left")
             .select("wave_id", "config_id",
                     F.when(F.col("valid"), F.col("timeout_s")).alias("timeout_s"),
                     F.when(F.col("valid"), F.col("delay_s")).alias("delay_s"),
