@@ -57,8 +57,9 @@ def status_intervals(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> Dat
     task: each run's history is cut into time chunks of about
     ``chunk_events`` events, islands of one status are numbered inside each
     chunk, and per-run offsets over the (few) chunks stitch them together,
-    joining an island that continues the previous chunk's last one. The next
-    interval's start comes from an equi-join on ``(run, interval_no)``.
+    joining an island that continues the previous chunk's last one. An
+    interval ends where its last island's last event is followed by another
+    status, inside the chunk or at the next chunk's first event.
     """
     ev = distinct_events(events).select("run_name", "status", "ts", "seq", "event_id")
     ts_us = F.unix_micros("ts")
@@ -70,31 +71,42 @@ def status_intervals(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> Dat
                # Any chunking monotone in time keeps each chunk a contiguous stretch.
                .withColumn("chunk", F.floor((F.unix_micros("ts") - F.col("_t0")) / width)))
     in_chunk = Window.partitionBy("run_name", "chunk").orderBy("ts", "seq", "event_id")
+    whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     islands = (chunked
                .withColumn("_new", F.coalesce(F.lag("status").over(in_chunk) != F.col("status"),
                                               F.lit(True)).cast("int"))
                .withColumn("local_no", F.sum("_new").over(
-                   in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    chunks = islands.groupBy("run_name", "chunk").agg(
-        F.max("local_no").alias("n_local"),
-        F.min_by("status", event_order()).alias("first_status"),
-        F.max_by("status", event_order()).alias("last_status"))
+                   in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+               .withColumn("_next_status", F.lead("status").over(in_chunk))
+               .withColumn("_next_ts", F.lead("ts").over(in_chunk))
+               .withColumn("n_local", F.max("local_no").over(whole_chunk))
+               .withColumn("first_status", F.first("status").over(whole_chunk))
+               .withColumn("last_status", F.last("status").over(whole_chunk))
+               .withColumn("first_ts", F.first("ts").over(whole_chunk)))
+    chunks = (islands.select("run_name", "chunk", "n_local", "first_status", "last_status",
+                             "first_ts").distinct())
     by_chunk = Window.partitionBy("run_name").orderBy("chunk")
     merge = F.coalesce(F.lag("last_status").over(by_chunk) == F.col("first_status"),
                        F.lit(False)).cast("bigint")
     offsets = (chunks.withColumn("merge", merge)
                .withColumn("offset", F.coalesce(F.sum(F.col("n_local") - F.col("merge")).over(
                    by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .select("run_name", "chunk", "merge", "offset"))
-    intervals = (islands.join(offsets, ["run_name", "chunk"])
-                 .withColumn("interval_no",
-                             (F.col("offset") + F.col("local_no") - F.col("merge")).cast("bigint"))
-                 .groupBy("run_name", "interval_no")
-                 .agg(F.min_by("status", event_order()).alias("status"),
-                      F.min("ts").alias("from_ts"), F.count("*").alias("n_events")))
-    following = intervals.select("run_name", (F.col("interval_no") - 1).alias("interval_no"),
-                                 F.col("from_ts").alias("to_ts"))
-    return (intervals.join(following, ["run_name", "interval_no"], "left")
+               .withColumn("next_first_ts", F.lead("first_ts").over(by_chunk))
+               .withColumn("next_merges", F.coalesce(F.lead("merge").over(by_chunk), F.lit(0)))
+               .select("run_name", "chunk", "merge", "offset", "next_first_ts", "next_merges"))
+    # The event that ends an island: inside the chunk the next event has another status;
+    # at the chunk's end the island ends unless the next chunk continues it.
+    ends_inside = F.col("_next_status").isNotNull() & (F.col("_next_status") != F.col("status"))
+    ends_at_edge = F.col("_next_status").isNull() & (F.col("next_merges") == 0)
+    to_ts = (F.when(ends_inside, F.col("_next_ts"))
+             .when(ends_at_edge, F.col("next_first_ts")))
+    return (islands.join(offsets, ["run_name", "chunk"])
+            .withColumn("interval_no",
+                        (F.col("offset") + F.col("local_no") - F.col("merge")).cast("bigint"))
+            .groupBy("run_name", "interval_no")
+            .agg(F.min_by("status", event_order()).alias("status"),
+                 F.min("ts").alias("from_ts"), F.max(to_ts).alias("to_ts"),
+                 F.count("*").alias("n_events"))
             .select("run_name", "interval_no", "status", "from_ts", "to_ts", "n_events"))
 
 
