@@ -231,11 +231,10 @@ def analyse(members: DataFrame, events: DataFrame,
     """Judge every wave and keep what reports on runs need.
 
     The per-poll statuses (at most one row per run and poll with an event)
-    and the per-wave outcomes are written once, so reports that need both
-    read the events once instead of once per use.
+    are written once, so reports that need them and the outcomes read the
+    events once instead of once per use; outcomes are cheap to derive from them.
     """
     ticks = materialize(run_ticks(members, events), "wave-ticks")
-    outs = materialize(outcomes(wave_decisions(members, events, failed_statuses, ticks)),
-                       "wave-outcomes")
+    outs = outcomes(wave_decisions(members, events, failed_statuses, ticks))
     return WaveAnalysis(members, ticks, outs)
 
