@@ -234,18 +234,20 @@ def wave_membership(wave_runs: DataFrame) -> DataFrame:
     return wave_runs.select("wave_id", "run_name").distinct()
 
 
+def start_rows(wave_runs: DataFrame) -> DataFrame:
+    """A ``start`` record per wave run."""
+    return wave_runs.select(F.lit("start").alias("kind"), "wave_id", "run_name",
+                            F.col("started_at").alias("ts")).distinct()
+
+
 def publish_wave_starts(wave_runs: DataFrame, control_dir: str) -> None:
     """Write a ``start`` record per wave run to the control feed."""
-    (wave_runs.select(F.lit("start").alias("kind"), "wave_id", "run_name",
-                      F.col("started_at").alias("ts")).distinct()
-     .write.mode("append").parquet(control_dir))
+    start_rows(wave_runs).write.mode("append").parquet(control_dir)
 
 
 def publish_clock(spark: SparkSession, control_dir: str, at_us: int) -> None:
     """Write a ``clock`` record that moves the monitor's event time to ``at``."""
-    row = pd.DataFrame({"kind": ["clock"], "wave_id": [None], "run_name": [None],
-                        "ts": [pd.Timestamp(at_us * 1000, tz="UTC")]})
-    spark.createDataFrame(row, CONTROL_SCHEMA).write.mode("append").parquet(control_dir)
+    clock_rows(spark, at_us).write.mode("append").parquet(control_dir)
 
 
 def start_monitor(spark: SparkSession, root: str, control_dir: str, out: str, checkpoint: str,
@@ -264,11 +266,21 @@ def start_monitor(spark: SparkSession, root: str, control_dir: str, out: str, ch
     return writer.start()
 
 
-def replay_end_us(waves: DataFrame, events: DataFrame, timeout_s: int, lateness_s: int) -> int:
-    """Event time that closes a finite history: past every deadline and every event, plus lateness."""
+def replay_end_us(waves: DataFrame, timeout_s: int, lateness_s: int) -> int:
+    """Event time that closes a finite history: past every deadline plus the lateness.
+
+    Later events cannot change a wave once event time is past its deadline,
+    so the waves' start times alone place the clock; no pass over the events
+    is needed.
+    """
     last_start = waves.agg(F.max(F.unix_micros("started_at"))).first()[0] or 0
-    last_event = events.agg(F.max(F.unix_micros("ts"))).first()[0] or 0
-    return max(last_start + timeout_s * _US, last_event) + (lateness_s + 1) * _US
+    return last_start + (timeout_s + lateness_s + 1) * _US
+
+
+def clock_rows(spark: SparkSession, at_us: int) -> DataFrame:
+    row = pd.DataFrame({"kind": ["clock"], "wave_id": [None], "run_name": [None],
+                        "ts": [pd.Timestamp(at_us * 1000, tz="UTC")]})
+    return spark.createDataFrame(row, CONTROL_SCHEMA)
 
 
 def _replay(spark: SparkSession, root: str, job: str, stop_first: bool, timeout_s: int,
@@ -284,10 +296,10 @@ def _replay(spark: SparkSession, root: str, job: str, stop_first: bool, timeout_
     if not committed_attempts(spark, f"{base}/done"):
         waves = read_table(spark, root, "wave_runs")
         if not exists(spark, control):
-            publish_wave_starts(waves, control)
-            end_us = replay_end_us(waves, read_table(spark, root, "status_events"), timeout_s,
-                                   lateness_s)
-            publish_clock(spark, control, int(math.ceil(end_us)))
+            # The starts and the clock that closes the history go in one write.
+            end_us = replay_end_us(waves, timeout_s, lateness_s)
+            (start_rows(waves).unionByName(clock_rows(spark, int(math.ceil(end_us))))
+             .write.mode("append").parquet(control))
         args = (spark, root, control, out, checkpoint, timeout_s, delay_s, lateness_s,
                 failed_statuses)
         if stop_first:
