@@ -10,7 +10,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The SQL statement of job ``name``'s result, as one self-contained query.
 
     A leading ``-- uses: a, b`` line names other jobs' statements that this
@@ -28,12 +28,12 @@ def reference_sql(name: str) -> str:
     text = "\n".join(body).strip().rstrip(";")
     if not uses:
         return text
-    ctes = ", ".join(f"{u} AS ({reference_sql(u)})" for u in uses)
+    ctes = ", ".join(f"{u} AS ({result_sql(u)})" for u in uses)
     if text[:4].upper() == "WITH":
         return f"WITH {ctes}, {text[4:].lstrip()}"
     return f"WITH {ctes} {text}"
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     """Jobs that have a SQL statement of their result."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))

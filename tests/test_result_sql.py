@@ -6,13 +6,13 @@ import pytest
 
 from conftest import data_dir, odd_dir
 from oracle import assert_same
-from modelrefresh.plans import reference_sql, reference_sql_names
+from modelrefresh.plans import result_sql, result_sql_names
 from modelrefresh.plans import catalog, monitoring, planning, snapshots, training
 from modelrefresh.streaming import ingest, monitor
 
 JOBS = {}
 for module in (catalog, monitoring, planning, snapshots, training, ingest, monitor):
-    for name in reference_sql_names():
+    for name in result_sql_names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
 
@@ -21,8 +21,8 @@ for module in (catalog, monitoring, planning, snapshots, training, ingest, monit
 @pytest.mark.parametrize("where", ["sf0.001", "sf0.01", "odd"])
 def test_job_matches_sql(spark, name, where):
     root = odd_dir() if where == "odd" else data_dir(where[2:])
-    assert_same(JOBS[name](spark, root), reference_sql(name), root)
+    assert_same(JOBS[name](spark, root), result_sql(name), root)
 
 
 def test_every_statement_has_a_job():
-    assert sorted(JOBS) == reference_sql_names()
+    assert sorted(JOBS) == result_sql_names()

@@ -7,7 +7,7 @@ import pytest
 from conftest import data_dir
 from oracle import assert_same
 from modelrefresh.operators import status as S
-from modelrefresh.plans import reference_sql
+from modelrefresh.plans import result_sql
 from modelrefresh.sources.tables import read_table
 
 
@@ -15,4 +15,4 @@ from modelrefresh.sources.tables import read_table
 def test_intervals_do_not_depend_on_chunking(spark, chunk_events):
     root = data_dir("0.01")
     got = S.status_intervals(read_table(spark, root, "status_events"), chunk_events)
-    assert_same(got, reference_sql("run_status_history"), root)
+    assert_same(got, result_sql("run_status_history"), root)
