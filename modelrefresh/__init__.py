@@ -13,7 +13,9 @@ Layout:
                  waves and training;
 * ``plans``      the jobs a data team runs, each a function of
                  ``(spark, root)`` reading the tables under ``root``;
-* ``streaming``  Structured Streaming ingest and live wave monitoring.
+* ``streaming``  Structured Streaming ingest and live wave monitoring;
+* ``api``        the operators under the workflow's names;
+* ``__main__``   ``python -m modelrefresh <job>`` for scheduled runs.
 """
 
 __version__ = "0.1.0"
