@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelrefresh.llm import (exact_dedup, extraction, line_rules, mixing, resampling, simhash, toxicity,
-                              url_filter, warc)
+from modelrefresh.llm import (exact_dedup, extraction, line_rules, mixing, pieces, resampling, simhash,
+                              toxicity, url_filter, warc)
 
 URL_RULES = [
     url_filter.Rule("allow", "com"),
@@ -40,6 +42,18 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
             .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
 
 
+def piece_model(folder: str | None = None) -> pieces.PieceModel:
+    """The tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return pieces.load_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document, and decode the ids again to compare."""
+    docs, model = _read(spark, root, "documents"), piece_model()
+    spelled = pieces.decode_documents(pieces.encode_documents(docs, model), model)
+    return spelled.select("doc_id", "ids", "n_ids", F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     """The rule and verdict for every page's URL."""
     return url_filter.judge_urls(_read(spark, root, "pages"), URL_RULES)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelrefresh.llm.features import Words, blocks, split_words
@@ -133,14 +133,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return fit([bytes(t) for t in rows["text"]], rows["toxic"].to_numpy(np.int64))
 
 
-def score_documents(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
-                    text_col: str = "text", sentence_at: float = 0.5) -> DataFrame:
-    """Score every document from 0 to 1 and locate its offending sentences.
-
-    Null and empty texts have no sentence and score 0. Returns ``doc_id,
-    score, sentences``: the sentences whose own probability is at least
-    ``sentence_at``, in text order, A-Z lower-cased.
-    """
+def toxicity_of(docs: DataFrame, model: ToxicityModel, text_col: str, sentence_at: float = 0.5) -> Column:
+    """A column with the ``score`` of each text and its offending ``sentences``."""
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -156,6 +150,21 @@ def score_documents(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
                 located[first + owner[i]].append(found.data[start:end].decode("utf-8", "replace").strip())
         return pd.DataFrame({"score": scores, "sentences": located})
 
-    return (docs.select(F.col(id_col).alias("doc_id"),
-                        scored(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("found"))
+    return scored(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
+
+
+def score_documents(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
+                    text_col: str = "text", sentence_at: float = 0.5) -> DataFrame:
+    """Score every document from 0 to 1 and locate its offending sentences.
+
+    Null and empty texts have no sentence and score 0. Repeated rows score
+    alike. Returns ``doc_id, score, sentences``: the sentences whose own
+    probability is at least ``sentence_at``, in text order, A-Z lower-cased.
+    """
+    return (docs.select(F.col(id_col).alias("doc_id"), toxicity_of(docs, model, text_col, sentence_at).alias("found"))
             .select("doc_id", "found.score", "found.sentences"))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", reject_at: float = REJECT_AT) -> DataFrame:
+    """The documents that score below ``reject_at``; all columns stay."""
+    return docs.filter(toxicity_of(docs, model, text_col)["score"] < reject_at)
