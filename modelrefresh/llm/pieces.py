@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import heapq
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import pandas as pd
 import sentencepiece
@@ -22,6 +25,10 @@ UNIT = rf"{SPACE}*[^{SPACE}\n\t]+|{SPACE}+|[\n\t]"
 # of a unit of at most so many characters.
 TABLE_UNITS = 300_000
 TABLE_CHARS = 60
+COUNTED_UNITS = 1_000_000
+# Units cut in a task are remembered up to this number.
+REMEMBERED_UNITS = 200_000
+QUEUED_CHARS = 100
 
 
 @dataclass(frozen=True)
@@ -60,22 +67,27 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(pieces, {pieces[i]: i for i in plain}, ranks, byte_ids)
 
 
-def text_units(text: Column) -> Column:
-    """The separately encoded units of a text, which starts with one added space."""
-    marked = F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE)))
-    return F.when(text == "", F.array().cast("array<string>")).otherwise(
-        F.regexp_extract_all(marked, F.lit(f"({UNIT})"), 1))
+def count_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often each unit occurs, summed up in the task before anything is shuffled."""
+    split, counts = re.compile(UNIT).findall, Counter()
+    for batch in chain(batches, [None]):
+        for text in batch["text"] if batch is not None else ():
+            counts.update(split(SPACE + text.replace(" ", SPACE)))
+        if counts and (batch is None or len(counts) > COUNTED_UNITS):
+            yield pd.DataFrame({"unit": list(counts), "count": list(counts.values())})
+            counts.clear()
 
 
 def frequent_units(docs: DataFrame, most: int = TABLE_UNITS) -> DataFrame:
     """The most frequent distinct units of all texts, at most ``most``: those above one count."""
-    counts = materialize(docs.select(F.explode(text_units(F.col("text"))).alias("unit"))
-                         .groupBy("unit").count().filter((F.col("count") > 1) & (F.length("unit") <= TABLE_CHARS)),
-                         "unit-counts")
-    # Few units share a high count: going down the counts shows where the table is full.
+    ship_package(docs.sparkSession)
+    counts = materialize(docs.select("text").mapInPandas(count_units, "unit string, count bigint")
+                         .groupBy("unit").agg(F.sum("count").alias("count"))
+                         .filter((F.col("count") > 1) & (F.length("unit") <= TABLE_CHARS)), "unit-counts")
+    # Going down the counts, of which there are at most 65,536, shows where the table is full.
     size, least = 0, None
     per_count = counts.groupBy(F.least("count", F.lit(1 << 16)).alias("count")).agg(F.count("*").alias("units"))
-    for row in per_count.orderBy(F.desc("count")).toLocalIterator():
+    for row in per_count.orderBy(F.desc("count")).collect():
         size += row.units
         if size > most:
             break
@@ -99,7 +111,6 @@ def segment_units(units: DataFrame, model: PieceModel) -> DataFrame:
     spans = (starts.filter(n - F.col("start") >= 2)
              .select("unit", "start", F.explode(F.sequence(F.lit(2), F.least(F.lit(longest), n - F.col("start"))))
                      .alias("size")))
-    bits = lambda size: F.expr(f"shiftleft(1L, {size}) - 1")
     edges = (spans.withColumn("piece", F.substring("unit", F.col("start") + 1, F.col("size")))
              .join(F.broadcast(table), "piece")
              .select("unit", F.struct(
@@ -107,23 +118,42 @@ def segment_units(units: DataFrame, model: PieceModel) -> DataFrame:
                  F.expr("shiftleft(shiftleft(1L, size - 1) - 1, start + 1)").alias("inside"),
                  F.expr("shiftleft(1L, start) | shiftleft(1L, start + size)").alias("ends")).alias("edge")))
     lattice = edges.groupBy("unit").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    full = units.join(lattice, "unit", "left").withColumn("all_cuts", bits("length(unit) + 1"))
+    full = units.join(lattice, "unit", "left").withColumn("all_cuts", F.expr("shiftleft(1L, length(unit) + 1) - 1"))
 
     def merge(cuts: Column, _: Column) -> Column:
         fits = F.filter("edges", lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"])
                         & (F.bit_count(cuts.bitwiseAND(e["inside"])) == 1))
         return cuts.bitwiseAND(F.bitwise_not(F.coalesce(F.get(fits, F.lit(0))["inside"], F.lit(0).cast("bigint"))))
 
-    folded = full.select("unit", F.when(F.col("edges").isNull(), F.col("all_cuts")).otherwise(
-        F.aggregate(F.sequence(F.lit(1), n), F.col("all_cuts"), merge)).alias("cuts"))
-    places = folded.withColumn("places", F.filter(F.sequence(F.lit(0), n), lambda i: F.getbit("cuts", i) == 1))
+    def cut_places(cuts: Column) -> Column:
+        return F.filter(F.sequence(F.lit(0), n), lambda i: F.getbit(cuts, i) == 1)
+
+    places = full.select("unit", F.when(F.col("edges").isNull(), F.sequence(F.lit(0), n)).otherwise(
+        F.aggregate(F.sequence(F.lit(1), n), F.col("all_cuts"), merge, cut_places)).alias("places"))
     return places.select("unit", F.transform(
         F.slice("places", F.lit(1), F.size("places") - 1),
         lambda p, i: F.substring(F.col("unit"), p + 1, F.get("places", i + 1) - p)).alias("pieces"))
 
 
 def merge_unit(unit: str, ranks: dict[str, float]) -> list[str]:
-    """The same merges for one unit of any length, with a queue of neighbouring pairs."""
+    """The same merges for one unit."""
+    if len(unit) > QUEUED_CHARS:
+        return merge_long_unit(unit, ranks)
+    parts, none = list(unit), float("inf")
+    pairs = [ranks.get(a + b, none) for a, b in zip(unit, unit[1:])]
+    while pairs and (best := min(pairs)) < none:
+        i = pairs.index(best)
+        parts[i] += parts.pop(i + 1)
+        del pairs[i]
+        if i:
+            pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], none)
+        if i < len(pairs):
+            pairs[i] = ranks.get(parts[i] + parts[i + 1], none)
+    return parts
+
+
+def merge_long_unit(unit: str, ranks: dict[str, float]) -> list[str]:
+    """The same merges in little more than linear time, with a queue of neighbouring pairs."""
     parts = list(unit)
     after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
     queue = [(ranks[p], i, len(p)) for i in range(len(parts) - 1) if (p := parts[i] + parts[i + 1]) in ranks]
@@ -165,14 +195,16 @@ def encode_documents(docs: DataFrame, model: PieceModel, id_col: str = "doc_id",
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
         table, model = shared.value
-        split = re.compile(UNIT).findall
+        split, remembered = re.compile(UNIT).findall, {}
 
         def ids(text: str) -> list[int]:
             out: list[int] = []
             for unit in split(SPACE + text.replace(" ", SPACE)) if text else ():
-                found = table.get(unit)
+                found = table.get(unit) or remembered.get(unit)
                 if found is None:
                     found = [i for p in merge_unit(unit, model.ranks) for i in model.spell(p)]
+                    if len(remembered) < REMEMBERED_UNITS and len(unit) <= TABLE_CHARS:
+                        remembered[unit] = found
                 out += found
             return out
         return texts.map(ids)
