@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from itertools import chain
 
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -174,6 +175,24 @@ def merge_long_unit(unit: str, ranks: dict[str, float]) -> list[str]:
     return [p for p in parts if p]
 
 
+class PackedUnits:
+    """Cut units on their way to the tasks; there they unpack to a table of ids, and the model."""
+
+    def __init__(self, cut: pa.Table, model: PieceModel) -> None:
+        self.cut, self.model = cut, model
+
+    def __reduce__(self) -> tuple:
+        return unpack_units, (self.cut, self.model)
+
+
+def unpack_units(cut: pa.Table, model: PieceModel) -> tuple[dict[str, list[int]], PieceModel]:
+    table = {}
+    for batch in cut.to_batches(max_chunksize=10_000):
+        for unit, pieces in zip(batch["unit"].to_pylist(), batch["pieces"].to_pylist()):
+            table[unit] = [i for p in pieces for i in model.spell(p)]
+    return table, model
+
+
 def encode_documents(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text",
                      table_units: int = TABLE_UNITS) -> DataFrame:
     """The piece ids of every text: ``doc_id, ids, n_ids``, as the model's own encoder gives them.
@@ -188,9 +207,8 @@ def encode_documents(docs: DataFrame, model: PieceModel, id_col: str = "doc_id",
     spark = docs.sparkSession
     ship_package(spark)
     read = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    cut = segment_units(frequent_units(read, table_units), model).toPandas()
-    table = {u: [i for p in pieces for i in model.spell(p)] for u, pieces in zip(cut["unit"], cut["pieces"])}
-    shared = spark.sparkContext.broadcast((table, model))
+    cut = segment_units(frequent_units(read, table_units), model)
+    shared = spark.sparkContext.broadcast(PackedUnits(cut.toArrow(), model))
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
@@ -223,6 +241,6 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: None if x is None else shared.value.decode(x.tolist()))
+        return ids.map(lambda x: None if x is None else shared.value.decode(list(x)))
 
     return encoded.withColumn("text", decode("ids"))

@@ -130,7 +130,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows))
     rows = (docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
             .join(F.broadcast(chosen), "doc_id").select("text", "toxic").toPandas())
-    return fit([bytes(t) for t in rows["text"]], rows["toxic"].to_numpy(np.int64))
+    return fit(rows["text"].tolist(), rows["toxic"].to_numpy(np.int64))
 
 
 def toxicity_of(docs: DataFrame, model: ToxicityModel, text_col: str, sentence_at: float = 0.5) -> Column:
