@@ -46,11 +46,12 @@ class PieceModel:
         found = self.ids.get(piece)
         return [found] if found is not None else [self.byte_ids[b] for b in piece.encode()]
 
-    def decode(self, ids: list[int]) -> str:
-        first_byte = self.byte_ids[0]
-        data = b"".join([bytes([i - first_byte]) if first_byte <= i < first_byte + 256 else self.pieces[i].encode()
-                         for i in ids])
-        return data.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+    def spellings(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        found = [p.replace(SPACE, " ").encode() for p in self.pieces]
+        for b, i in enumerate(self.byte_ids):
+            found[i] = bytes([b])
+        return found
 
 
 def load_model(path: str) -> PieceModel:
@@ -237,10 +238,11 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     for a space.
     """
     ship_package(encoded.sparkSession)
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    shared = encoded.sparkSession.sparkContext.broadcast(model.spellings())
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: None if x is None else shared.value.decode(list(x)))
+        spelling = shared.value.__getitem__
+        return ids.map(lambda x: None if x is None else b"".join(map(spelling, x)).decode("utf-8", "replace")[1:])
 
     return encoded.withColumn("text", decode("ids"))
