@@ -65,14 +65,15 @@ def main(argv: list[str] | None = None) -> int:
                 spark, catalog.read_catalog(spark, args.root), bindings)
             rows = planning.plan_retraining(spark, args.root, bindings, version, at, args.prefix)
         elif args.job == "retrain":
-            result = training.retrain(spark, args.root, bindings, args.version, at)
+            result = training.retrain(spark, args.root, bindings, args.version, at,
+                                      model_name_prefix=args.prefix)
             rows = result.rows
             if args.out:
                 rows.write.mode("errorifexists").parquet(args.out)
                 args.out = None
             training.check_retraining(result, args.timeout)
         elif args.job == "refresh":
-            result = training.refresh(spark, args.root, at, bindings)
+            result = training.refresh(spark, args.root, at, bindings, args.prefix)
             rows = result.rows
             if args.out:
                 rows.write.mode("errorifexists").parquet(args.out)

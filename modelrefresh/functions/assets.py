@@ -81,12 +81,17 @@ def is_version_stamp(version: Column) -> Column:
 def is_asset_reference(path: Column) -> Column:
     """A run input naming an asset version, as opposed to raw storage."""
     return (path.startswith(REFERENCE_SCHEME) & ~path.startswith(RAW_URI_SCHEME)
-            & F.substring(path, len(REFERENCE_SCHEME) + 1, 1 << 20).contains(":"))
+            & F.substr(path, F.lit(len(REFERENCE_SCHEME) + 1)).contains(":"))
+
+
+def reference_body(path: Column) -> Column:
+    """A reference without its scheme, if it has one."""
+    return F.when(path.startswith(REFERENCE_SCHEME), F.substr(path, F.lit(len(REFERENCE_SCHEME) + 1))).otherwise(path)
 
 
 def reference_name(path: Column) -> Column:
     """Asset name of an ``azureml:<name>:<version>`` reference: split at the last ``:``."""
-    body = F.substring(path, len(REFERENCE_SCHEME) + 1, 1 << 20)
+    body = F.substr(path, F.lit(len(REFERENCE_SCHEME) + 1))
     return F.regexp_extract(body, r"(?s)^(.*):[^:]*$", 1)
 
 

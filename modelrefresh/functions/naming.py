@@ -36,9 +36,17 @@ def run_name_pattern(model_name_prefix: str | None = None) -> str:
     return "^" + group + "_[0-9]{14}_.*$"
 
 
-def matches_name_rule(display_name: Column, pattern: str) -> Column:
+def run_name_patterns(model_name_prefix: Column) -> Column:
+    """As :func:`run_name_pattern`, for a column of checked group lists."""
+    group = F.coalesce(F.concat(F.lit("("), F.replace(model_name_prefix, F.lit(","), F.lit("|")), F.lit(")")),
+                       F.lit(DEFAULT_GROUP_PATTERN))
+    return F.concat(F.lit("^"), group, F.lit("_[0-9]{14}_.*$"))
+
+
+def matches_name_rule(display_name: Column, pattern: str | Column) -> Column:
     """True when the name is non-null and wholly matches ``pattern``; never null."""
-    return F.coalesce(display_name.rlike(_UNIX_LINES + pattern), F.lit(False))
+    given = F.lit(pattern) if isinstance(pattern, str) else pattern
+    return F.coalesce(F.rlike(display_name, F.concat(F.lit(_UNIX_LINES), given)), F.lit(False))
 
 
 def group_part(display_name: Column) -> Column:

@@ -123,7 +123,7 @@ def latest_common_version(catalog: DataFrame, names: DataFrame, n_names: int) ->
 
 def rows_at_version(catalog: DataFrame, names: DataFrame, version: DataFrame) -> DataFrame:
     """Each binding's distinct catalog rows at the version in ``version`` (one row)."""
-    rows = catalog.select("name", "version", "kind", "source_path", "as_of").dropDuplicates()
+    rows = catalog.dropDuplicates().select("name", "version", "kind", "source_path", "as_of")
     return (names.join(rows, "name").join(version, "version")
             .select("slot", "name", "version", "kind", "source_path", "as_of"))
 

@@ -195,7 +195,7 @@ def resolve_given(spark: SparkSession, catalog: DataFrame,
                   bindings: Sequence[tuple[str, str]], version: str) -> DataFrame:
     """Each watched asset's rows at ``version``; a binding lacking it gets one row of nulls."""
     names = C.watched(spark, bindings).withColumn("version", F.lit(version))
-    rows = catalog.select("name", "version", "kind", "source_path", "as_of").dropDuplicates()
+    rows = catalog.dropDuplicates().select("name", "version", "kind", "source_path", "as_of")
     return (names.join(rows, ["name", "version"], "left")
             .select("slot", "name", "version", "kind", "source_path", "as_of"))
 

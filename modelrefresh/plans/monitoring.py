@@ -64,9 +64,7 @@ def wave_outcomes_by_config(spark: SparkSession, root: str) -> DataFrame:
     return (settings.join(judged.select("wave_id", "outcome", "settled_tick", "settled_at",
                                         "n_failed"), "wave_id", "left")
             .select("wave_id", "config_id",
-                    F.when(F.col("valid"), F.col("timeout_s")).alias("timeout_s"),
-                    F.when(F.col("valid"), F.col("delay_s")).alias("delay_s"),
-                    "n_runs",
+                    "timeout_s", "delay_s", "n_runs",
                     F.coalesce(F.col("outcome"), F.lit("Invalid")).alias("outcome"),
                     "settled_tick", "settled_at", "n_failed"))
 
@@ -208,13 +206,12 @@ def failure_causes(spark: SparkSession, root: str) -> DataFrame:
     """Why retraining runs fail: failed status events by error class.
 
     The error class is the text of an event's detail before its first ``:``
-    (``unknown`` without detail). Per class: distinct failed events, distinct
+    (the whole text without one, ``unknown`` without detail). Per class: distinct failed events, distinct
     runs, and the first and last time it was seen. Redeliveries count once.
     """
     failed = S.distinct_events(read_table(spark, root, "status_events")).where(
         F.col("status") == S.FAILED)
-    cause = F.coalesce(F.nullif(F.substring_index(F.col("detail"), ":", 1), F.col("detail")),
-                       F.lit("unknown"))
+    cause = F.coalesce(F.substring_index(F.col("detail"), ":", 1), F.lit("unknown"))
     return (failed.withColumn("error_class", cause).groupBy("error_class")
             .agg(F.count("*").alias("n_events"), F.count_distinct("run_name").alias("n_runs"),
                  F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelrefresh.errors import NoJobsInScope
-from modelrefresh.functions.naming import group_part, matches_name_rule, run_name_pattern
+from modelrefresh.functions.naming import group_part, matches_name_rule, run_name_pattern, run_name_patterns
 from modelrefresh.functions.parsing import whole_seconds
 from modelrefresh.operators import planning as P
-from modelrefresh.plans.settings import (DEFAULT_BINDINGS, MAX_CONFIGS, SCHEDULED_AT,
-                                         SCHEDULED_VERSION, bindings_of)
+from modelrefresh.plans.settings import DEFAULT_BINDINGS, SCHEDULED_AT, SCHEDULED_VERSION
 from modelrefresh.session import job_dir
 from modelrefresh.sources.store import write_once
 from modelrefresh.sources.tables import read_table
@@ -181,62 +180,60 @@ def validate_retrain_configs(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
-def runnable_configs(spark: SparkSession, root: str) -> list:
-    """The valid configurations as rows for the driver.
+def runnable_configs(spark: SparkSession, root: str) -> DataFrame:
+    """The valid configurations."""
+    return (validated_configs(read_table(spark, root, "retrain_configs")).where("valid")
+            .select("config_id", "data_assets", "model_name_prefix", "timeout_s", "delay_s"))
 
-    Configurations are a small control table; they become literal predicates
-    of one plan, so their number is checked first.
-    """
-    valid = validated_configs(read_table(spark, root, "retrain_configs")).where("valid")
-    rows = valid.select("config_id", "data_assets", "model_name_prefix", "timeout_s",
-                        "delay_s").limit(MAX_CONFIGS + 1).collect()
-    if len(rows) > MAX_CONFIGS:
-        raise ValueError(f"more than {MAX_CONFIGS} retraining configurations in one pass")
-    return rows
+
+def config_bindings(configs: DataFrame) -> DataFrame:
+    """One row per watched slot of each configuration; one empty slot where it watches none."""
+    none = F.array(F.struct(F.lit("").alias("name"), F.lit("").alias("value")))
+    assets = F.when(F.size("data_assets") == 0, none).otherwise(F.col("data_assets"))
+    return (configs.select("config_id", F.greatest(F.size("data_assets"), F.lit(1)).alias("n_bindings"),
+                           F.explode(assets).alias("b"))
+            .select("config_id", "n_bindings", F.col("b.name").alias("slot"), F.col("b.value").alias("value")))
 
 
-def scope_per_config(runs: DataFrame, configs: list) -> DataFrame:
-    """Runs paired with every configuration that has them in scope, in one scan.
+def scope_per_config(runs: DataFrame, configs: DataFrame) -> DataFrame:
+    """Runs paired with every configuration that has them in scope.
 
-    Each configuration is a literal predicate; a run carries the array of
-    matching configuration ids, which is exploded, so no run is compared
-    with configurations by a join.
+    A run's input paths are cut to the lengths that watched values of their
+    slot have, so both sides meet on equal slots and prefixes. A configuration
+    has the run in scope if all its bindings are met.
     """
-    hits = []
-    for c in configs:
-        pred = (matches_name_rule(F.col("display_name"), run_name_pattern(c["model_name_prefix"]))
-                & P.inputs_in_scope(bindings_of(c["data_assets"])))
-        hits.append(F.when(pred, F.lit(c["config_id"])))
-    if not hits:
-        return P.with_name_parts(runs.limit(0).withColumn("config_id", F.lit(None).cast("bigint")))
-    return P.with_name_parts(
-        runs.withColumn("config_id", F.explode(F.array_compact(F.array(*hits)))))
-
-
-def rebound_per_config(configs: list, version_col) -> F.Column:
-    """The rebind expression, choosing each configuration's bindings by its id."""
-    expr = None
-    for c in configs:
-        rebound = P.rebound_inputs(bindings_of(c["data_assets"]), version_col)
-        cond = F.col("config_id") == F.lit(c["config_id"])
-        expr = F.when(cond, rebound) if expr is None else expr.when(cond, rebound)
-    return expr.otherwise(F.col("inputs")) if expr is not None else F.col("inputs")
-
-
-def plan_all_configs(runs: DataFrame, configs: list, version_col, at: datetime) -> DataFrame:
+    bindings = config_bindings(configs)
+    lengths = bindings.select("slot", F.length("value").alias("length")).distinct()
+    slots = F.concat(F.map_entries(F.coalesce("inputs", F.create_map().cast("map<string,string>"))),
+                     F.array(F.struct(F.lit("").alias("key"), F.lit("").alias("value"))))
+    prefixes = (runs.select("name", F.explode(slots).alias("i"))
+                .select("name", F.col("i.key").alias("slot"), F.col("i.value").alias("path"))
+                .join(lengths, "slot")
+                .select("name", "slot", F.substring("path", F.lit(1), F.col("length")).alias("value")))
+    met = (prefixes.join(bindings, ["slot", "value"])
+           .groupBy("name", "config_id", "n_bindings").agg(F.count_distinct("slot").alias("n"))
+           .where(F.col("n") == F.col("n_bindings")).select("name", "config_id"))
+    scoped = runs.join(met, "name").join(configs.select("config_id", "data_assets", "model_name_prefix"), "config_id")
+    return P.with_name_parts(scoped.where(
+        matches_name_rule(F.col("display_name"), run_name_patterns(F.col("model_name_prefix")))))
+
+
+def plan_all_configs(runs: DataFrame, configs: DataFrame, version_col: F.Column, at: datetime) -> DataFrame:
     """Plans of several configurations over one run history, keyed by ``config_id``.
 
     New run names hash in the configuration, so they are unique across the
     whole output even when two configurations plan the same group.
     """
-    scoped = scope_per_config(runs, configs)
-    templates = P.latest_per_group(scoped, "config_id")
+    templates = P.latest_per_group(scope_per_config(runs, configs), "config_id")
     cols = P.new_run_columns(at, version_col, scope=F.col("config_id").cast("string"))
+    values = F.map_from_entries("data_assets")
+    rebound = F.transform_values("inputs", lambda slot, path: F.coalesce(
+        F.concat(F.try_element_at(values, slot), F.lit(":"), version_col), path))
     return templates.select(
         "config_id", "group_name", "training_timestamp",
         cols["base_name"].alias("base_name"), cols["name"].alias("name"),
         cols["display_name"].alias("display_name"), cols["status"].alias("status"),
-        rebound_per_config(configs, version_col).alias("inputs"), *P.INHERITED)
+        rebound.alias("inputs"), *P.INHERITED)
 
 
 def plan_retraining_all_configs(spark: SparkSession, root: str,

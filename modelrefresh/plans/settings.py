@@ -34,8 +34,6 @@ LATE_AFTER_S = 3600
 # Allowed lateness of the status-event stream.
 STREAM_LATENESS_S = 6 * 24 * 3600
 
-# Upper bound on the configurations evaluated in one pass; they become literals in one plan.
-MAX_CONFIGS = 10_000
 
 
 def bindings_of(rows) -> tuple[tuple[str, str], ...]:

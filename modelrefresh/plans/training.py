@@ -25,8 +25,7 @@ from modelrefresh.operators import snapshot as SN
 from modelrefresh.operators import training as T
 from modelrefresh.plans.catalog import register, resolve_version
 from modelrefresh.plans.planning import runnable_configs, scope_per_config, written_plan
-from modelrefresh.plans.settings import (DEFAULT_BINDINGS, DEFAULT_TIMEOUT_S, SCHEDULED_AT,
-                                         bindings_of)
+from modelrefresh.plans.settings import (DEFAULT_BINDINGS, DEFAULT_TIMEOUT_S, SCHEDULED_AT)
 from modelrefresh.plans.snapshots import lookup_asset, table_asset_rows
 from modelrefresh.session import job_dir, ship_package
 from modelrefresh.sources.schemas import JOB_RUNS
@@ -56,7 +55,7 @@ def retrain_groups_least_squares(spark: SparkSession, root: str,
     """Retrain every planned group on the pinned version with the built-in least-squares fit."""
     catalog = read_table(spark, root, "asset_versions")
     version = resolve_version(spark, catalog, bindings)
-    plan = written_plan(spark, root, bindings, version, at)
+    plan = written_plan(spark, root, bindings, version, at, model_name_prefix)
     asset = lookup_asset(catalog, f"{A.strip_scheme(training_value(bindings))}:{version}",
                          A.TABLE_KIND)
     return _fit(plan, table_asset_rows(spark, root, asset)).select(
@@ -76,7 +75,7 @@ def retrain_groups_custom_trainer(spark: SparkSession, root: str, trainer=None,
     ship_package(spark)
     catalog = read_table(spark, root, "asset_versions")
     version = resolve_version(spark, catalog, bindings)
-    plan = written_plan(spark, root, bindings, version, at)
+    plan = written_plan(spark, root, bindings, version, at, model_name_prefix)
     asset = lookup_asset(catalog, f"{A.strip_scheme(training_value(bindings))}:{version}",
                          A.TABLE_KIND)
     return T.train_with(table_asset_rows(spark, root, asset), plan, trainer)
@@ -105,20 +104,24 @@ def new_runs(trained: DataFrame, at: datetime) -> DataFrame:
 def retrain(spark: SparkSession, root: str,
             bindings: Sequence[tuple[str, str]] = DEFAULT_BINDINGS,
             version: str | None = None, at: datetime = SCHEDULED_AT,
-            catalog: DataFrame | None = None, stop_after: str | None = None) -> Retraining:
+            catalog: DataFrame | None = None, stop_after: str | None = None,
+            model_name_prefix: str | None = None) -> Retraining:
     """Resolve, plan, train and record; see the module docstring.
 
+    ``model_name_prefix`` limits retraining to a comma-separated list of groups.
+
     ``stop_after`` (``"plan"`` or ``"training"``) ends the job after that
     step with :class:`Stopped`, as a lost driver would.
     """
     catalog = catalog if catalog is not None else read_table(spark, root, "asset_versions")
     version = version or resolve_version(spark, catalog, bindings)
-    plan = written_plan(spark, root, bindings, version, at)
+    plan = written_plan(spark, root, bindings, version, at, model_name_prefix)
     if stop_after == "plan":
         raise Stopped("stopped after writing the plan")
     asset = lookup_asset(catalog, f"{A.strip_scheme(training_value(bindings))}:{version}",
                          A.TABLE_KIND)
-    key = (root, tuple(bindings), version, A.utc(at).isoformat(), asset.source_path, asset.as_of)
+    key = (root, tuple(bindings), version, A.utc(at).isoformat(), asset.source_path, asset.as_of,
+           model_name_prefix)
     start = time.monotonic()
     trained, _ = write_once(spark, job_dir(spark, "trained", *key),
                             lambda: _fit(plan, table_asset_rows(spark, root, asset)))
@@ -171,7 +174,8 @@ def run_retrain_models(spark: SparkSession, root: str,
 
 
 def refresh(spark: SparkSession, root: str, at: datetime = SCHEDULED_AT,
-            bindings: Sequence[tuple[str, str]] = DEFAULT_BINDINGS) -> Retraining:
+            bindings: Sequence[tuple[str, str]] = DEFAULT_BINDINGS,
+            model_name_prefix: str | None = None) -> Retraining:
     """Register a new data version at ``at``, then retrain on exactly that version."""
     reg = register(spark, root, at)
     watched_names = sorted({A.strip_scheme(v) for _, v in bindings})
@@ -180,7 +184,8 @@ def refresh(spark: SparkSession, root: str, at: datetime = SCHEDULED_AT,
     if reg.version is None or set(watched_names) - accepted:
         raise RejectedSource(f"watched assets {sorted(set(watched_names) - accepted)}; "
                              "no version is passed to retraining")
-    return retrain(spark, root, bindings, reg.version, at, catalog=reg.catalog)
+    return retrain(spark, root, bindings, reg.version, at, catalog=reg.catalog,
+                   model_name_prefix=model_name_prefix)
 
 
 def refresh_and_retrain(spark: SparkSession, root: str, at: datetime = SCHEDULED_AT) -> DataFrame:
@@ -217,22 +222,19 @@ def resume_retraining_after_stop(spark: SparkSession, root: str,
     return result.rows
 
 
-def config_versions(spark: SparkSession, root: str, configs: list) -> DataFrame:
+def config_versions(spark: SparkSession, root: str, configs: DataFrame) -> DataFrame:
     """Per configuration: newest common version of its watched assets and its training pin.
 
     One plan over all configurations: their watched names are joined with
     the catalog, versions that every name of a configuration has are kept,
     and the greatest wins. A configuration without one drops out.
     """
-    rows = []
-    for c in configs:
-        binds = bindings_of(c["data_assets"])
-        if not any(slot == TRAINING_SLOT for slot, _ in binds):
-            continue
-        train = A.strip_scheme(training_value(binds))
-        names = sorted({A.strip_scheme(v) for _, v in binds})
-        rows += [(c["config_id"], n, len(names), train) for n in names]
-    watched = spark.createDataFrame(rows, "config_id long, name string, n_names int, train string")
+    bound = (configs.select("config_id", F.explode("data_assets").alias("b"))
+             .select("config_id", F.col("b.name").alias("slot"), A.reference_body(F.col("b.value")).alias("name")))
+    trains = bound.where(F.col("slot") == TRAINING_SLOT).select("config_id", F.col("name").alias("train"))
+    names = bound.select("config_id", "name").distinct()
+    sizes = names.groupBy("config_id").agg(F.count("*").alias("n_names"))
+    watched = names.join(sizes, "config_id").join(trains, "config_id")
     catalog = read_table(spark, root, "asset_versions")
     stamped = catalog.where(A.is_version_stamp(F.col("version"))).select("name", "version").distinct()
     common = (watched.join(stamped, "name")

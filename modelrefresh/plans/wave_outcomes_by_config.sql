@@ -46,7 +46,5 @@ WITH wc AS (
   LEFT JOIN counts c ON c.wave_id = s.wave_id AND c.tick = s.settled_tick
 )
 SELECT cfg.wave_id, cfg.config_id,
-       CASE WHEN cfg.valid THEN cfg.timeout_s END AS timeout_s,
-       CASE WHEN cfg.valid THEN cfg.delay_s END AS delay_s,
-       cfg.n_runs, coalesce(j.outcome, 'Invalid') AS outcome, j.settled_tick, j.settled_at, j.n_failed
+       cfg.timeout_s, cfg.delay_s, cfg.n_runs, coalesce(j.outcome, 'Invalid') AS outcome, j.settled_tick, j.settled_at, j.n_failed
 FROM cfg LEFT JOIN judged j USING (wave_id)

@@ -28,6 +28,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def committed_attempts(spark: SparkSession, base: str) -> list[str]:
     """Committed attempt folders under ``base``, oldest name first."""
     fs, hpath = _fs(spark, base)

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from modelrefresh.plans.settings import STREAM_LATENESS_S
 from modelrefresh.session import job_dir
 from modelrefresh.sources.schemas import STATUS_EVENTS
-from modelrefresh.sources.store import committed_children, exists, write_once
+from modelrefresh.sources.store import committed_children, is_folder, write_once
 
 EVENT_COLUMNS = [f.name for f in STATUS_EVENTS.fields]
 
@@ -28,14 +28,16 @@ def stream_table(spark: SparkSession, root: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` under ``root`` as a file stream with its declared schema.
 
-    ``root`` may also hold the table as a folder of files ``<root>/<name>/``,
-    as a landing folder does; new files are picked up as they arrive.
+    The table is one file, or a folder of part files ``<root>/<name>.parquet/``
+    or ``<root>/<name>/``, as a landing folder is; new files are picked up as
+    they arrive.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if exists(spark, f"{root}/{name}") and not exists(spark, f"{root}/{name}.parquet"):
-        return reader.parquet(f"{root}/{name}")
+    for folder in (f"{root}/{name}.parquet", f"{root}/{name}"):
+        if is_folder(spark, folder):
+            return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 

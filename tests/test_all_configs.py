@@ -42,7 +42,7 @@ def test_all_configs_equal_each_config_alone(spark):
     for r in together.collect():
         got.setdefault(r.config_id, {})[r.group_name] = (r.n_rows, r.slope, r.intercept, r.status)
     want = {}
-    for config in runnable_configs(spark, root):
+    for config in runnable_configs(spark, root).collect():
         fits = one_config(spark, root, config)
         if fits:
             want[config["config_id"]] = fits
