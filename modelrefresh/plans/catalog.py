@@ -15,10 +15,10 @@ from modelrefresh.functions.naming import group_part, matches_name_rule, run_nam
 from modelrefresh.operators import catalog as C
 from modelrefresh.operators import planning as P
 from modelrefresh.plans.settings import DEFAULT_BINDINGS, SCHEDULED_AT
-from modelrefresh.session import job_dir
+from modelrefresh.session import job_dir, state_dir
 from modelrefresh.sources.schemas import ASSET_VERSIONS, CATALOG_COLUMNS
-from modelrefresh.sources.store import committed_attempts, write_once
-from modelrefresh.sources.tables import read_table
+from modelrefresh.sources.store import committed_attempts, committed_children, write_once
+from modelrefresh.sources.tables import input_identity, read_table
 
 # A legacy version the example lookup by explicit version asks for.
 EXAMPLE_GIVEN_VERSION = "2"
@@ -37,7 +37,7 @@ def validate_sources(spark: SparkSession, root: str) -> DataFrame:
     """
     sources = read_table(spark, root, "data_sources")
     checked = C.source_problems(sources)
-    write_once(spark, job_dir(spark, "source-quarantine", root),
+    write_once(spark, job_dir(spark, "source-quarantine", root, input_identity(spark, root, "data_sources")),
                lambda: sources.join(checked.where(~F.col("valid")), "source_id"))
     return checked
 
@@ -58,6 +58,15 @@ def read_catalog(spark: SparkSession, root: str, catalog_path: str | None = None
     return spark.read.schema(ASSET_VERSIONS).parquet(catalog_path).select(CATALOG_COLUMNS)
 
 
+def current_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The exported catalog with the rows of every registration over ``root`` so far."""
+    exported = read_table(spark, root, "asset_versions")
+    written = committed_children(spark, state_dir(spark, "registered", root))
+    if not written:
+        return exported
+    return C.upsert(exported, spark.read.schema(ASSET_VERSIONS).parquet(*written).dropDuplicates())
+
+
 def register(spark: SparkSession, root: str, at: datetime = SCHEDULED_AT,
              catalog_path: str | None = None, publish: bool = True) -> Registration:
     """Register every clean source at ``at`` and publish the version.
@@ -75,6 +84,8 @@ def register(spark: SparkSession, root: str, at: datetime = SCHEDULED_AT,
     base = job_dir(spark, "register", root, catalog_path, A.utc(at).isoformat())
     catalog, _ = write_once(spark, f"{base}/catalog", lambda: C.upsert(old, accepted))
     path = committed_attempts(spark, f"{base}/catalog")[0]
+    # What this registration added, where later jobs look versions up.
+    write_once(spark, f"{state_dir(spark, 'registered', root)}/{A.version_of(at)}", lambda: accepted)
     version = None
     if publish:
         published, _ = write_once(

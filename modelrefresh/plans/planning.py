@@ -20,7 +20,7 @@ from modelrefresh.operators import planning as P
 from modelrefresh.plans.settings import DEFAULT_BINDINGS, SCHEDULED_AT, SCHEDULED_VERSION
 from modelrefresh.session import job_dir
 from modelrefresh.sources.store import write_once
-from modelrefresh.sources.tables import read_table
+from modelrefresh.sources.tables import input_identity, read_table
 
 # The group list the prefix-narrowed example plan retrains.
 EXAMPLE_PREFIX = "fleetwear,Fleetwear"
@@ -36,7 +36,7 @@ def ingest_run_history(spark: SparkSession, root: str, fmt: str = "parquet") ->
     """
     def build() -> DataFrame:
         return P.distinct_runs(read_table(spark, root, "job_runs", fmt))
-    runs, _ = write_once(spark, job_dir(spark, "runs", root, fmt), build)
+    runs, _ = write_once(spark, job_dir(spark, "runs", root, input_identity(spark, root, "job_runs", fmt=fmt)), build)
     return runs
 
 
@@ -54,7 +54,7 @@ def written_plan(spark: SparkSession, root: str, bindings: Sequence[tuple[str, s
     run_name_pattern(model_name_prefix)  # reject a bad prefix before reading anything
     runs = read_table(spark, root, "job_runs")
     plan = P.plan_retraining(runs, bindings, version, at, model_name_prefix)
-    return _write_plan(spark, plan, root, tuple(bindings), version, at, model_name_prefix)
+    return _write_plan(spark, plan, root, input_identity(spark, root, "job_runs"), tuple(bindings), version, at, model_name_prefix)
 
 
 def plan_retraining(spark: SparkSession, root: str,
@@ -175,7 +175,7 @@ def validate_retrain_configs(spark: SparkSession, root: str) -> DataFrame:
     """
     configs = validated_configs(read_table(spark, root, "retrain_configs"))
     result = configs.select("config_id", "timeout_s", "delay_s", "n_bindings", "valid")
-    write_once(spark, job_dir(spark, "config-quarantine", root),
+    write_once(spark, job_dir(spark, "config-quarantine", root, input_identity(spark, root, "retrain_configs")),
                lambda: configs.where(~F.col("valid")))
     return result
 
@@ -247,5 +247,6 @@ def plan_retraining_all_configs(spark: SparkSession, root: str,
     configs = runnable_configs(spark, root)
     runs = read_table(spark, root, "job_runs")
     plan = plan_all_configs(runs, configs, F.lit(version), at)
-    written, _ = write_once(spark, job_dir(spark, "plan-all", root, version, at), lambda: plan)
+    written, _ = write_once(spark, job_dir(
+        spark, "plan-all", root, input_identity(spark, root, "job_runs", "retrain_configs"), version, at), lambda: plan)
     return written.select("config_id", *P.PLAN_COLUMNS)

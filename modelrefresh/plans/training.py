@@ -10,10 +10,11 @@ appends each new run exactly once.
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +24,16 @@ from modelrefresh.functions import assets as A
 from modelrefresh.operators import planning as P
 from modelrefresh.operators import snapshot as SN
 from modelrefresh.operators import training as T
-from modelrefresh.plans.catalog import register, resolve_version
+from modelrefresh.plans.catalog import current_catalog, register, resolve_version
 from modelrefresh.plans.planning import runnable_configs, scope_per_config, written_plan
-from modelrefresh.plans.settings import (DEFAULT_BINDINGS, DEFAULT_TIMEOUT_S, SCHEDULED_AT)
+from modelrefresh.plans.settings import DEFAULT_BINDINGS, DEFAULT_TIMEOUT_S, SCHEDULED_AT, SCHEDULED_VERSION
 from modelrefresh.plans.snapshots import lookup_asset, table_asset_rows
-from modelrefresh.session import job_dir, ship_package
+from modelrefresh.session import job_dir, ship_package, state_dir
 from modelrefresh.sources.schemas import JOB_RUNS
 from modelrefresh.sources.store import committed_attempts, committed_children, write_once
-from modelrefresh.sources.tables import read_table
+from modelrefresh.sources.tables import input_identity, read_table
+
+log = logging.getLogger(__name__)
 
 TRAINING_SLOT = "training_data"
 RESULT_COLUMNS = ["group_name", "training_timestamp", "base_name", "name", "display_name",
@@ -55,7 +58,7 @@ def retrain_groups_least_squares(spark: SparkSession, root: str,
     """Retrain every planned group on the pinned version with the built-in least-squares fit."""
     catalog = read_table(spark, root, "asset_versions")
     version = resolve_version(spark, catalog, bindings)
-    plan = written_plan(spark, root, bindings, version, at, model_name_prefix)
+    plan = written_plan(spark, root, bindings, version, at)
     asset = lookup_asset(catalog, f"{A.strip_scheme(training_value(bindings))}:{version}",
                          A.TABLE_KIND)
     return _fit(plan, table_asset_rows(spark, root, asset)).select(
@@ -75,7 +78,7 @@ def retrain_groups_custom_trainer(spark: SparkSession, root: str, trainer=None,
     ship_package(spark)
     catalog = read_table(spark, root, "asset_versions")
     version = resolve_version(spark, catalog, bindings)
-    plan = written_plan(spark, root, bindings, version, at, model_name_prefix)
+    plan = written_plan(spark, root, bindings, version, at)
     asset = lookup_asset(catalog, f"{A.strip_scheme(training_value(bindings))}:{version}",
                          A.TABLE_KIND)
     return T.train_with(table_asset_rows(spark, root, asset), plan, trainer)
@@ -94,11 +97,11 @@ class Retraining:
     history_path: str
 
 
-def new_runs(trained: DataFrame, at: datetime) -> DataFrame:
-    """The trained runs as run-history rows, listed before every older run."""
+def new_runs(trained: DataFrame, at: datetime, before: int = 0) -> DataFrame:
+    """The trained runs as run-history rows, each listed before position ``before``."""
     return trained.select(
-        "name", F.lit(-1).cast("bigint").alias("list_pos"), "display_name", "experiment_name",
-        "status", F.lit(A.utc(at)).alias("created_at"), "compute", "inputs", "tags")
+        "name", (F.lit(before - 1) - F.monotonically_increasing_id()).alias("list_pos"), "display_name",
+        "experiment_name", "status", F.lit(A.utc(at)).alias("created_at"), "compute", "inputs", "tags", "base_name")
 
 
 def retrain(spark: SparkSession, root: str,
@@ -113,14 +116,15 @@ def retrain(spark: SparkSession, root: str,
     ``stop_after`` (``"plan"`` or ``"training"``) ends the job after that
     step with :class:`Stopped`, as a lost driver would.
     """
-    catalog = catalog if catalog is not None else read_table(spark, root, "asset_versions")
+    if catalog is None:
+        catalog = current_catalog(spark, root) if version else read_table(spark, root, "asset_versions")
     version = version or resolve_version(spark, catalog, bindings)
     plan = written_plan(spark, root, bindings, version, at, model_name_prefix)
     if stop_after == "plan":
         raise Stopped("stopped after writing the plan")
     asset = lookup_asset(catalog, f"{A.strip_scheme(training_value(bindings))}:{version}",
                          A.TABLE_KIND)
-    key = (root, tuple(bindings), version, A.utc(at).isoformat(), asset.source_path, asset.as_of,
+    key = (root, input_identity(spark, root, "job_runs", "feature_log"), tuple(bindings), version, A.utc(at).isoformat(), asset.source_path, asset.as_of,
            model_name_prefix)
     start = time.monotonic()
     trained, _ = write_once(spark, job_dir(spark, "trained", *key),
@@ -128,8 +132,9 @@ def retrain(spark: SparkSession, root: str,
     elapsed = time.monotonic() - start
     if stop_after == "training":
         raise Stopped("stopped after training, before recording the new runs")
-    history = f"{job_dir(spark, 'run-history', root)}/{job_dir(spark, 'run', *key).rsplit('/', 1)[1]}"
-    write_once(spark, history, lambda: new_runs(trained, at))
+    history = f"{state_dir(spark, 'run-history', root)}/{job_dir(spark, 'run', *key).rsplit('/', 1)[1]}"
+    write_once(spark, history, lambda: new_runs(
+        trained, at, run_history(spark, root).agg(F.min("list_pos")).first()[0] or 0))
     return Retraining(trained.select(RESULT_COLUMNS), version, elapsed, history)
 
 
@@ -137,20 +142,45 @@ def check_retraining(result: Retraining, timeout_s: int = DEFAULT_TIMEOUT_S) ->
     """End the job as the scheduler expects: time out, fail on a failed group, or return."""
     if result.elapsed_s > timeout_s:
         raise TimeoutReached()
-    if not result.rows.where(F.col("status") == T.FAILED).isEmpty():
+    failed = result.rows.where(F.col("status") == T.FAILED)
+    if not failed.isEmpty():
+        for run in failed.select("display_name").toLocalIterator():
+            log.error("Run failed: %s", run["display_name"])
         raise SomeJobsFailed()
 
 
 def run_history(spark: SparkSession, root: str) -> DataFrame:
     """The listed runs plus every run recorded by retraining jobs over ``root``."""
     listed = P.distinct_runs(read_table(spark, root, "job_runs"))
-    base = job_dir(spark, "run-history", root)
+    base = state_dir(spark, "run-history", root)
     recorded = committed_children(spark, base)
     if not recorded:
         return listed
     return listed.unionByName(spark.read.schema(JOB_RUNS).parquet(*recorded))
 
 
+def retrain_history_after_append(spark: SparkSession, root: str, at: datetime = SCHEDULED_AT,
+                                 next_at: datetime = SCHEDULED_AT + timedelta(days=7)) -> DataFrame:
+    """The run history with one retraining's new runs, marking the next retraining's templates.
+
+    New runs name the template they were cloned from. The next retraining
+    plans from this history, so it clones them in turn.
+    """
+    result = retrain(spark, root, at=at)
+    recorded = committed_attempts(spark, result.history_path)[0]
+
+    def extended() -> DataFrame:
+        listed = P.distinct_runs(read_table(spark, root, "job_runs"))
+        return listed.unionByName(spark.read.parquet(recorded), allowMissingColumns=True)
+
+    history, _ = write_once(spark, f"{result.history_path}-extended", extended)
+    plan = P.plan_retraining(history, DEFAULT_BINDINGS, SCHEDULED_VERSION, next_at)
+    chosen = plan.select(F.col("base_name").alias("name"), F.lit(True).alias("next_template"))
+    return history.join(chosen, "name", "left").select(
+        *[f.name for f in JOB_RUNS.fields], "base_name",
+        F.coalesce("next_template", F.lit(False)).alias("next_template"))
+
+
 def retrain_models(spark: SparkSession, root: str,
                    bindings: Sequence[tuple[str, str]] = DEFAULT_BINDINGS,
                    version: str | None = None, at: datetime = SCHEDULED_AT) -> DataFrame:
@@ -280,7 +310,8 @@ def retrain_all_configs(spark: SparkSession, root: str, at: datetime = SCHEDULED
     stats = T.least_squares_stats(snap, ("path", "as_of", "model_group"))
     fitted = T.fit_plan(plan, stats, [("path", "path"), ("as_of", "as_of"),
                                       ("group_name", "model_group")])
-    written, _ = write_once(spark, job_dir(spark, "trained-all", root, A.utc(at).isoformat()),
+    written, _ = write_once(spark, job_dir(spark, "trained-all", root, input_identity(
+        spark, root, "job_runs", "feature_log", "retrain_configs", "asset_versions"), A.utc(at).isoformat()),
                             lambda: fitted.select("config_id", "group_name", "name", "n_rows",
                                                   "slope", "intercept", "status"))
     return written

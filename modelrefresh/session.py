@@ -79,8 +79,12 @@ def job_dir(spark: SparkSession, job: str, *key_parts: object) -> str:
     earlier output. The session setting ``modelrefresh.namespace`` (default
     ``default``) separates environments sharing one checkpoint folder.
     """
-    parts = (definition_fingerprint(),) + key_parts
-    digest = hashlib.sha1("\x1f".join(str(p) for p in parts).encode()).hexdigest()[:20]
+    return state_dir(spark, job, definition_fingerprint(), *key_parts)
+
+
+def state_dir(spark: SparkSession, job: str, *key_parts: object) -> str:
+    """As :func:`job_dir`, for records that later versions of the code go on reading."""
+    digest = hashlib.sha1("\x1f".join(str(p) for p in key_parts).encode()).hexdigest()[:20]
     namespace = spark.conf.get(NAMESPACE_CONF, "default")
     return f"{checkpoint_root(spark)}/{APP_DIR}/{namespace}/{job}/{digest}"
 

@@ -47,3 +47,19 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     if fmt == "json":
         return spark.read.schema(declared).option("mode", "FAILFAST").json(path)
     return spark.read.schema(declared).format(fmt).load(path)
+
+
+def input_identity(spark: SparkSession, root: str, *names: str, fmt: str = "parquet") -> tuple:
+    """What tells one state of stored tables from another: their sizes, file counts and change times.
+
+    Written results are kept under it, so that a replaced table is processed
+    anew while a restart on unchanged tables finds the earlier output.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name, fmt))
+        fs = path.getFileSystem(conf)
+        summary = fs.getContentSummary(path)
+        found.append((name, summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(found)
