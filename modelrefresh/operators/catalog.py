@@ -87,20 +87,16 @@ def source_problems(sources: DataFrame) -> DataFrame:
     c, p = F.col("container_name"), F.col("container_path")
     named = sources.withColumns({"mltable_name": A.table_asset_name(c, p),
                                  "_slug": A.path_slug(p)})
-    clean = named.where(no_null_field()).select(
-        F.col("source_id").alias("_other"), F.col("container_name").alias("_c"),
-        F.col("_slug").alias("_s"), *[F.col(f).alias("_o_" + f) for f in IDENTITY_FIELDS])
-    same_name = (named.join(clean, (named.container_name == clean._c) & (named._slug == clean._s)
-                            & (named.source_id != clean._other)))
-    differs = F.lit(False)
-    for f in IDENTITY_FIELDS:
-        differs = differs | ~F.col(f).eqNullSafe(F.col("_o_" + f))
-    conflicts = (same_name.where(differs).select("source_id").distinct()
-                 .withColumn("_conflict", F.lit(True)))
+    location = F.struct(*IDENTITY_FIELDS)
+    # A source differs from some clean source of its name if it differs from the least or the greatest.
+    locations = (named.where(no_null_field()).groupBy("container_name", "_slug")
+                 .agg(F.min(location).alias("_least"), F.max(location).alias("_greatest")))
+    conflict = F.col("_least").isNotNull() & ~(
+        location.eqNullSafe(F.col("_least")) & location.eqNullSafe(F.col("_greatest")))
     problems = F.array_compact(F.array(
         F.when(~no_null_field(), F.lit("null_field")),
-        F.when(F.col("_conflict"), F.lit("name_conflict"))))
-    return (named.join(conflicts, "source_id", "left")
+        F.when(conflict, F.lit("name_conflict"))))
+    return (named.join(locations, ["container_name", "_slug"], "left")
             .select("source_id", "mltable_name", (F.size(problems) == 0).alias("valid"),
                     problems.alias("problems")))
 

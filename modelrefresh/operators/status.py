@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelrefresh.functions.assets import utc
+from modelrefresh.sources.store import materialize
 
 NOT_STARTED = "NotStarted"
 COMPLETED = "Completed"
@@ -45,46 +46,57 @@ def status_as_of(events: DataFrame, at: datetime) -> DataFrame:
                     F.col("last.ts").alias("since")))
 
 
-# Events per chunk when a run's history is cut into ordered chunks.
-CHUNK_EVENTS = 100_000
+# A run is busy with more events than this, and than this fraction of all events.
+BUSY_EVENTS = 100_000
+MOST_BUSY_RUNS = 2_000
+# The history of a busy run is cut at so many quantiles of its event times.
+CUTS = 100
 
 
-def status_intervals(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFrame:
+def busy_runs(events: DataFrame, busy_events: int = BUSY_EVENTS) -> DataFrame:
+    """Runs whose events are too many for one task: ``run_name, n_events, least``.
+
+    ``least`` is the number of events above which a run is busy. It grows with
+    all events, so there are never more than ``MOST_BUSY_RUNS`` such runs and
+    the result can be broadcast at any scale.
+    """
+    least = F.lit(max(busy_events, events.count() // MOST_BUSY_RUNS))
+    return (events.groupBy("run_name").agg(F.count("*").alias("n_events"))
+            .where(F.col("n_events") > least).withColumn("least", least))
+
+
+def status_intervals(events: DataFrame, busy_events: int = BUSY_EVENTS) -> DataFrame:
     """Each run's timeline as intervals of unchanged status.
 
     Consecutive events with one status merge, so heartbeats vanish. A run
-    may hold any share of all events, so no step sorts a whole run in one
-    task: each run's history is cut into time chunks of about
-    ``chunk_events`` events, islands of one status are numbered inside each
-    chunk, and per-run offsets over the (few) chunks stitch them together,
-    joining an island that continues the previous chunk's last one. An
-    interval ends where its last island's last event is followed by another
-    status, inside the chunk or at the next chunk's first event.
+    may hold any share of all events, so no step sorts a busy run in one
+    task: its history is cut into chunks at quantiles of its event times,
+    which hold about as many events each. Islands of one status are numbered
+    inside each chunk and written, one row per island; per-run offsets over
+    the (few) chunks then stitch them together, joining an island that
+    continues the previous chunk's last one.
     """
     ev = distinct_events(events).select("run_name", "status", "ts", "seq", "event_id")
-    ts_us = F.unix_micros("ts")
-    spans = ev.groupBy("run_name").agg(F.count("*").alias("_n"), F.min(ts_us).alias("_t0"),
-                                       F.max(ts_us).alias("_t1"))
-    n_chunks = F.ceil(F.col("_n") / F.lit(chunk_events))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) / n_chunks)).cast("bigint")
-    chunked = (ev.join(spans, "run_name")
-               # Any chunking monotone in time keeps each chunk a contiguous stretch.
-               .withColumn("chunk", F.floor((F.unix_micros("ts") - F.col("_t0")) / width)))
+    busy = F.broadcast(busy_runs(events, busy_events).select("run_name"))
+    cuts = (events.join(busy, "run_name", "left_semi").groupBy("run_name")
+            .agg(F.percentile_approx(F.unix_micros("ts"), [i / CUTS for i in range(1, CUTS)]).alias("cuts")))
+    earlier = F.filter("cuts", lambda cut: cut < F.unix_micros("ts"))
+    chunked = (ev.join(F.broadcast(cuts), "run_name", "left")
+               .select("run_name", "status", "ts", "seq", "event_id",
+                       F.when(F.col("cuts").isNull(), 0).otherwise(F.size(earlier)).alias("chunk"))
+               .repartition("run_name", "chunk"))
     in_chunk = Window.partitionBy("run_name", "chunk").orderBy("ts", "seq", "event_id")
-    whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    islands = (chunked
-               .withColumn("_new", F.coalesce(F.lag("status").over(in_chunk) != F.col("status"),
-                                              F.lit(True)).cast("int"))
-               .withColumn("local_no", F.sum("_new").over(
-                   in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-               .withColumn("_next_status", F.lead("status").over(in_chunk))
-               .withColumn("_next_ts", F.lead("ts").over(in_chunk))
-               .withColumn("n_local", F.max("local_no").over(whole_chunk))
-               .withColumn("first_status", F.first("status").over(whole_chunk))
-               .withColumn("last_status", F.last("status").over(whole_chunk))
-               .withColumn("first_ts", F.first("ts").over(whole_chunk)))
-    chunks = (islands.select("run_name", "chunk", "n_local", "first_status", "last_status",
-                             "first_ts").distinct())
+    changed = F.coalesce(F.lag("status").over(in_chunk) != F.col("status"), F.lit(True)).cast("int")
+    numbered = chunked.withColumn("_new", changed).withColumn("local_no", F.sum("_new").over(
+        in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    by_island = Window.partitionBy("run_name", "chunk").orderBy("local_no")
+    islands = materialize(
+        numbered.groupBy("run_name", "chunk", "local_no")
+        .agg(F.first("status").alias("status"), F.min("ts").alias("from_ts"), F.count("*").alias("n_events"))
+        .withColumn("next_ts", F.lead("from_ts").over(by_island)), "status-islands")
+    chunks = islands.groupBy("run_name", "chunk").agg(
+        F.max("local_no").alias("n_local"), F.min_by("status", "local_no").alias("first_status"),
+        F.max_by("status", "local_no").alias("last_status"), F.min("from_ts").alias("first_ts"))
     by_chunk = Window.partitionBy("run_name").orderBy("chunk")
     merge = F.coalesce(F.lag("last_status").over(by_chunk) == F.col("first_status"),
                        F.lit(False)).cast("bigint")
@@ -93,20 +105,16 @@ def status_intervals(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> Dat
                    by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                .withColumn("next_first_ts", F.lead("first_ts").over(by_chunk))
                .withColumn("next_merges", F.coalesce(F.lead("merge").over(by_chunk), F.lit(0)))
-               .select("run_name", "chunk", "merge", "offset", "next_first_ts", "next_merges"))
-    # The event that ends an island: inside the chunk the next event has another status;
-    # at the chunk's end the island ends unless the next chunk continues it.
-    ends_inside = F.col("_next_status").isNotNull() & (F.col("_next_status") != F.col("status"))
-    ends_at_edge = F.col("_next_status").isNull() & (F.col("next_merges") == 0)
-    to_ts = (F.when(ends_inside, F.col("_next_ts"))
-             .when(ends_at_edge, F.col("next_first_ts")))
+               .select("run_name", "chunk", "n_local", "merge", "offset", "next_first_ts", "next_merges"))
+    # A chunk's last island ends where the next chunk starts, unless that one continues it.
+    to_ts = (F.when(F.col("local_no") < F.col("n_local"), F.col("next_ts"))
+             .when(F.col("next_merges") == 0, F.col("next_first_ts")))
     return (islands.join(offsets, ["run_name", "chunk"])
             .withColumn("interval_no",
                         (F.col("offset") + F.col("local_no") - F.col("merge")).cast("bigint"))
             .groupBy("run_name", "interval_no")
-            .agg(F.min_by("status", event_order()).alias("status"),
-                 F.min("ts").alias("from_ts"), F.max(to_ts).alias("to_ts"),
-                 F.count("*").alias("n_events"))
+            .agg(F.first("status").alias("status"), F.min("from_ts").alias("from_ts"),
+                 F.max(to_ts).alias("to_ts"), F.sum("n_events").alias("n_events"))
             .select("run_name", "interval_no", "status", "from_ts", "to_ts", "n_events"))
 
 

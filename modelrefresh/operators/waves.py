@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelrefresh.operators.status import COMPLETED, NOT_STARTED
+from modelrefresh.operators.status import COMPLETED, NOT_STARTED, busy_runs
 from modelrefresh.sources.store import materialize
 
 SUCCEEDED, WAVE_FAILED, TIMED_OUT = "Succeeded", "Failed", "TimedOut"
@@ -73,12 +73,19 @@ def run_ticks(members: DataFrame, events: DataFrame) -> DataFrame:
     the event giving the status, and ``done_tick`` is the run's first poll
     showing ``Completed`` (null if none).
 
-    The last event per run and poll is a partial arg-max, so a run sending
-    a flood of heartbeats is cut down on the map side; the windows that
-    follow hold at most one row per run and poll of one wave.
+    The events of a busy run are dealt into slices that meet the run's waves
+    in separate tasks. The last event per run and poll is a partial arg-max,
+    so each slice is cut down before its rows are shuffled by wave; the
+    windows that follow hold at most one row per run and poll of one wave.
     """
-    ev = events.select("run_name", "status", "ts", "seq", "event_id", "detail")
-    j = members.join(ev, "run_name")
+    busy = F.broadcast(busy_runs(events).select(
+        "run_name", F.ceil(F.col("n_events") / F.col("least")).cast("int").alias("slices")))
+    n_slices = F.coalesce("slices", F.lit(1))
+    ev = (events.select("run_name", "status", "ts", "seq", "event_id", "detail").join(busy, "run_name", "left")
+          .withColumn("slice", F.pmod(F.xxhash64("event_id"), n_slices).cast("int")).drop("slices"))
+    sliced = (members.join(busy, "run_name", "left")
+              .withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1))).drop("slices"))
+    j = sliced.join(ev, ["run_name", "slice"])
     diff = F.unix_micros("ts") - F.unix_micros("started_at")
     tick = F.when(diff <= 0, F.lit(0)).otherwise(F.expr(
         "(unix_micros(ts) - unix_micros(started_at) + delay_s * 1000000 - 1) div (delay_s * 1000000)"))
