@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import heapq
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
@@ -19,16 +20,17 @@ from modelrefresh.session import ship_package
 from modelrefresh.sources.store import materialize
 
 SPACE = "▁"
-# No piece goes on after a word into white space, nor holds a line break or tab, so each match
-# is encoded on its own: white space with the word behind it, or one such character.
-UNIT = rf"{SPACE}*[^{SPACE}\n\t]+|{SPACE}+|[\n\t]"
+# No piece goes on after a word into white space, joins letters to other characters, or holds a
+# line break or tab, so each match is encoded on its own: a run of letters or of other characters
+# with the white space before it, or one such break. Raised digits go with the other characters.
+UNIT = rf"{SPACE}*(?:[^\W\d_¹²³]+|(?:(?![{SPACE}\n\t])[\W\d_¹²³])+)|{SPACE}+|[\n\t]"
 # The table of encoded frequent units is sent to every task; it has at most so many rows, each
 # of a unit of at most so many characters.
 TABLE_UNITS = 300_000
 TABLE_CHARS = 60
-COUNTED_UNITS = 1_000_000
+COUNTED_UNITS = 200_000
 # Units cut in a task are remembered up to this number.
-REMEMBERED_UNITS = 200_000
+REMEMBERED_UNITS = 50_000
 QUEUED_CHARS = 100
 
 
@@ -62,7 +64,7 @@ def load_model(path: str) -> PieceModel:
         model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
     ranks = {pieces[i]: -model.get_score(i) for i in plain if len(pieces[i]) > 1}
     if any(len(re.findall(UNIT, p)) > 1 for p in ranks):
-        raise ValueError("the model has pieces that cross words")
+        raise ValueError("the model has pieces that cross units")
     byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
     if byte_ids != list(range(byte_ids[0], byte_ids[0] + 256)):
         raise ValueError("the model has no byte fallback")
@@ -72,12 +74,19 @@ def load_model(path: str) -> PieceModel:
 def count_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How often each unit occurs, summed up in the task before anything is shuffled."""
     split, counts = re.compile(UNIT).findall, Counter()
-    for batch in chain(batches, [None]):
-        for text in batch["text"] if batch is not None else ():
+
+    def summed() -> pd.DataFrame:
+        rows = pd.DataFrame({"unit": list(counts), "count": list(counts.values())})
+        counts.clear()
+        return rows
+
+    for batch in batches:
+        for text in batch["text"]:
             counts.update(split(SPACE + text.replace(" ", SPACE)))
-        if counts and (batch is None or len(counts) > COUNTED_UNITS):
-            yield pd.DataFrame({"unit": list(counts), "count": list(counts.values())})
-            counts.clear()
+            if len(counts) > COUNTED_UNITS:
+                yield summed()
+    if counts:
+        yield summed()
 
 
 def frequent_units(docs: DataFrame, most: int = TABLE_UNITS) -> DataFrame:
@@ -176,22 +185,43 @@ def merge_long_unit(unit: str, ranks: dict[str, float]) -> list[str]:
     return [p for p in parts if p]
 
 
-class PackedUnits:
-    """Cut units on their way to the tasks; there they unpack to a table of ids, and the model."""
+def pack_ids(pieces: list[str], model: PieceModel) -> bytes:
+    """The ids of a unit's pieces as 32-bit numbers."""
+    return array("i", [i for p in pieces for i in model.spell(p)]).tobytes()
 
-    def __init__(self, cut: pa.Table, model: PieceModel) -> None:
-        self.cut, self.model = cut, model
+
+class UnitIds(dict):
+    """The packed ids of every unit; a unit that the table lacks is cut when asked for.
+
+    On its way to the tasks the table is two Arrow columns, ``unit`` and ``ids``.
+    """
+
+    def __init__(self, table: pa.Table, model: PieceModel) -> None:
+        self.table, self.model, self.room = table, model, REMEMBERED_UNITS
 
     def __reduce__(self) -> tuple:
-        return unpack_units, (self.cut, self.model)
+        return unpack_units, (self.table, self.model)
 
+    def __missing__(self, unit: str) -> bytes:
+        found = pack_ids(merge_unit(unit, self.model.ranks), self.model)
+        if self.room and len(unit) <= TABLE_CHARS:
+            self.room -= 1
+            self[unit] = found
+        return found
 
-def unpack_units(cut: pa.Table, model: PieceModel) -> tuple[dict[str, list[int]], PieceModel]:
-    table = {}
-    for batch in cut.to_batches(max_chunksize=10_000):
-        for unit, pieces in zip(batch["unit"].to_pylist(), batch["pieces"].to_pylist()):
-            table[unit] = [i for p in pieces for i in model.spell(p)]
-    return table, model
+
+def unpack_units(table: pa.Table, model: PieceModel) -> UnitIds:
+    units = UnitIds(table.slice(0, 0), model)
+    for batch in table.to_batches(max_chunksize=10_000):
+        units.update(zip(batch["unit"].to_pylist(), batch["ids"].to_pylist()))
+    return units
+
+
+def pack_units(cut: pa.Table, model: PieceModel) -> pa.Table:
+    """Replace the ``pieces`` of each unit by its packed ``ids``."""
+    packed = [pa.array([pack_ids(p, model) for p in batch["pieces"].to_pylist()], pa.binary())
+              for batch in cut.to_batches(max_chunksize=10_000)]
+    return pa.table({"unit": cut["unit"], "ids": pa.chunked_array(packed, pa.binary())})
 
 
 def encode_documents(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text",
@@ -209,24 +239,18 @@ def encode_documents(docs: DataFrame, model: PieceModel, id_col: str = "doc_id",
     ship_package(spark)
     read = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     cut = segment_units(frequent_units(read, table_units), model)
-    shared = spark.sparkContext.broadcast(PackedUnits(cut.toArrow(), model))
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        table, model = shared.value
-        split, remembered = re.compile(UNIT).findall, {}
-
-        def ids(text: str) -> list[int]:
-            out: list[int] = []
-            for unit in split(SPACE + text.replace(" ", SPACE)) if text else ():
-                found = table.get(unit) or remembered.get(unit)
-                if found is None:
-                    found = [i for p in merge_unit(unit, model.ranks) for i in model.spell(p)]
-                    if len(remembered) < REMEMBERED_UNITS and len(unit) <= TABLE_CHARS:
-                        remembered[unit] = found
-                out += found
-            return out
-        return texts.map(ids)
+    shared = spark.sparkContext.broadcast(UnitIds(pack_units(cut.toArrow(), model), model))
+
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        ids_of, split = shared.value.__getitem__, re.compile(UNIT).findall
+
+        def ids(text: str) -> bytes:
+            return b"".join(map(ids_of, split(SPACE + text.replace(" ", SPACE)))) if text else b""
+        # Arrow takes the packed numbers as they are; no id becomes a Python object.
+        packed = [ids(text.as_py()) for text in texts]
+        ends = np.cumsum([0, *map(len, packed)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
     return read.select("doc_id", encode("text").alias("ids")).withColumn("n_ids", F.size("ids"))
 
@@ -240,9 +264,14 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     ship_package(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(model.spellings())
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
         spelling = shared.value.__getitem__
-        return ids.map(lambda x: None if x is None else b"".join(map(spelling, x)).decode("utf-8", "replace")[1:])
+
+        def text(found: pa.Array | None) -> str | None:
+            if found is None:
+                return None
+            return b"".join(map(spelling, found.to_numpy().tolist())).decode("utf-8", "replace")[1:]
+        return pa.array((text(row.values) for row in ids), pa.string())
 
     return encoded.withColumn("text", decode("ids"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from modelrefresh.llm import (exact_dedup, extraction, line_rules, mixing, pieces, resampling, simhash,
                               toxicity, url_filter, warc)
+from modelrefresh.sources.store import materialize
 
 URL_RULES = [
     url_filter.Rule("allow", "com"),
@@ -50,8 +51,9 @@ def piece_model(folder: str | None = None) -> pieces.PieceModel:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document, and decode the ids again to compare."""
     docs, model = _read(spark, root, "documents"), piece_model()
-    spelled = pieces.decode_documents(pieces.encode_documents(docs, model), model)
-    return spelled.select("doc_id", "ids", "n_ids", F.sha2("text", 256).alias("decoded_sha256"))
+    # Written first: in one plan with the decoding, every text would be encoded twice.
+    encoded = materialize(pieces.encode_documents(docs, model), "encoded-documents")
+    return pieces.decode_documents(encoded, model).select("doc_id", "ids", "n_ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def judged_urls(spark: SparkSession, root: str) -> DataFrame:
