@@ -64,6 +64,14 @@ def append_only_as_of(log: DataFrame, as_of: datetime, arrival_col: str) -> Data
     return log.where(F.col(arrival_col) <= F.lit(utc(as_of)))
 
 
+def same_values(old: Column, new: Column, compare: Sequence[str]) -> Column:
+    """Whether two row structs agree in every compared field; null equals null, NaN equals NaN."""
+    same = F.lit(True)
+    for c in compare:
+        same = same & old[c].eqNullSafe(new[c])
+    return same
+
+
 def changes_between(log: DataFrame, old_as_of: datetime, new_as_of: datetime,
                     compare: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """Keys added, removed or changed between the snapshots at two times.
@@ -80,9 +88,7 @@ def changes_between(log: DataFrame, old_as_of: datetime, new_as_of: datetime,
                 F.max_by(vals, _order()).alias("n")))
     in_old = F.col("o").isNotNull() & (F.col("o.op") != DELETE)
     in_new = F.col("n").isNotNull() & (F.col("n.op") != DELETE)
-    same = F.lit(True)
-    for c in compare:
-        same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
+    same = same_values(F.col("o"), F.col("n"), compare)
     change = (F.when(in_new & ~in_old, F.lit("added"))
               .when(in_old & ~in_new, F.lit("removed"))
               .when(in_old & in_new & ~same, F.lit("changed")))
@@ -108,6 +114,54 @@ def _bucket_lookup(pins: DataFrame) -> DataFrame:
                              F.to_date("as_of"))).alias("day"))
 
 
+def _placed(changes: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Every change with the bucket ``b`` of the first pin of its path that sees it, null if none does."""
+    first_day = lookup.select("path", "first_day").distinct()
+    keyed = (changes.join(first_day, "path", "left")
+             .withColumn("day", F.greatest(F.to_date("commit_ts"), F.col("first_day"))).drop("first_day").alias("c"))
+    buckets = lookup.select("path", "day", "b", "lo", "hi").alias("l")
+    sees = ((F.col("c.path") == F.col("l.path")) & (F.col("c.day") == F.col("l.day"))
+            & (F.col("lo").isNull() | (F.col("commit_ts") > F.col("lo"))) & (F.col("commit_ts") <= F.col("hi")))
+    return keyed.join(buckets, sees, "left").select("c.*", "b").drop("day")
+
+
+def pin_numbers(pins: DataFrame) -> DataFrame:
+    """``path, as_of, pin``: each path's distinct pins, numbered from the oldest."""
+    w = Window.partitionBy("path").orderBy("as_of")
+    return pins.select("path", "as_of").distinct().withColumn("pin", F.row_number().over(w))
+
+
+def row_versions(changes: DataFrame, pins: DataFrame) -> DataFrame:
+    """The states of every row that some pin of its path shows, each once.
+
+    ``first_pin`` and ``last_pin`` number the pins (see :func:`pin_numbers`)
+    between which the row stands as given. Every change is read and placed
+    once, and only the last one per key and pin interval is kept, however
+    many pins a path has.
+    """
+    values = F.struct(*[F.col(c) for c in changes.columns if c not in ("path", "entity_id")])
+    last = (_placed(changes, _bucket_lookup(pins)).where(F.col("b").isNotNull())
+            .groupBy("path", "entity_id", "b").agg(F.max_by(values, _order()).alias("s")))
+    newest = pin_numbers(pins).groupBy("path").agg(F.max("pin").alias("newest"))
+    following = F.lead("b").over(Window.partitionBy("path", "entity_id").orderBy("b"))
+    return (last.withColumn("next", following).where(F.col("s.op") != DELETE).join(newest, "path")
+            .select("path", "entity_id", F.col("b").alias("first_pin"),
+                    F.coalesce(F.col("next") - 1, F.col("newest")).alias("last_pin"), "s.*"))
+
+
+def needed_changes(changes: DataFrame, pins: DataFrame) -> DataFrame:
+    """The changes that reads at the pins of their path, or at any later time, depend on.
+
+    That is each key's last change per pin interval, every change after the
+    newest pin, and every change of a path without pins. Repeated rows count
+    once. One aggregation, partial before the shuffle.
+    """
+    row = F.struct(*[F.col(c) for c in changes.columns if c != "path"])
+    own = F.when(F.col("b").isNull(), F.col("commit_seq"))
+    return (_placed(changes, _bucket_lookup(pins)).groupBy("path", "entity_id", "b", own.alias("own"))
+            .agg(F.max_by(row, _order()).alias("r")).select("r.*"))
+
+
 def live_counts_per_pin(changes: DataFrame, pins: DataFrame) -> DataFrame:
     """Per ``(path, as_of)`` pin: live keys, keys with a label, and distinct groups.
 
@@ -121,12 +175,7 @@ def live_counts_per_pin(changes: DataFrame, pins: DataFrame) -> DataFrame:
     buckets.
     """
     lookup = _bucket_lookup(pins)
-    first_day = lookup.select("path", "first_day").distinct()
-    keyed = (changes.join(first_day, "path")
-             .withColumn("day", F.greatest(F.to_date("commit_ts"), F.col("first_day"))))
-    placed = (keyed.join(lookup.drop("first_day"), ["path", "day"])
-              .where((F.col("lo").isNull() | (F.col("commit_ts") > F.col("lo")))
-                     & (F.col("commit_ts") <= F.col("hi"))))
+    placed = _placed(changes, lookup).where(F.col("b").isNotNull())
     state = F.struct((F.col("op") != DELETE).alias("alive"),
                      F.col("label").isNotNull().alias("labelled"), F.col("model_group").alias("g"))
     per_bucket = (placed.groupBy("path", "entity_id", "b")

@@ -33,16 +33,23 @@ def usable(label: str = "label", feature: str = "f_load") -> Column:
             & F.col(feature).isNotNull() & ~F.isnan(feature))
 
 
+def fit_aggregates(label: Column, feature: Column) -> list[Column]:
+    """Aggregates of one group's usable rows: count, least-squares fit and whether it exists.
+
+    A fit needs two rows or more and a feature that takes two values or more.
+    """
+    ok = label.isNotNull() & ~F.isnan(label) & feature.isNotNull() & ~F.isnan(feature)
+    y, x = F.when(ok, label), F.when(ok, feature)
+    fit_ok = F.coalesce((F.count(x) >= 2) & (F.min(x) != F.max(x)), F.lit(False))
+    return [F.count(x).alias("n_rows"), F.when(fit_ok, F.regr_slope(y, x)).alias("slope"),
+            F.when(fit_ok, F.regr_intercept(y, x)).alias("intercept"), fit_ok.alias("fit_ok")]
+
+
 def least_squares_stats(rows: DataFrame, group_cols: Sequence[str] = ("model_group",),
                         label: str = "label", feature: str = "f_load") -> DataFrame:
     """Per group: usable rows, and the fit when the feature takes two values or more."""
-    fit_ok = (F.count("*") >= 2) & (F.min(feature) != F.max(feature))
-    return (rows.where(usable(label, feature))
-            .groupBy(*group_cols)
-            .agg(F.count("*").alias("n_rows"),
-                 F.when(fit_ok, F.regr_slope(label, feature)).alias("slope"),
-                 F.when(fit_ok, F.regr_intercept(label, feature)).alias("intercept"),
-                 fit_ok.alias("fit_ok")))
+    return (rows.where(usable(label, feature)).groupBy(*group_cols)
+            .agg(*fit_aggregates(F.col(label), F.col(feature))))
 
 
 def fit_plan(plan: DataFrame, stats: DataFrame, on: Sequence[tuple[str, str]]) -> DataFrame:

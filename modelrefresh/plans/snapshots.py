@@ -14,8 +14,9 @@ from modelrefresh.functions import assets as A
 from modelrefresh.operators import snapshot as SN
 from modelrefresh.plans.catalog import resolve_version
 from modelrefresh.plans.settings import DEFAULT_BINDINGS, SNAPSHOT_AT
-from modelrefresh.sources.store import materialize
-from modelrefresh.sources.tables import read_table
+from modelrefresh.session import job_dir
+from modelrefresh.sources.store import materialize, write_once
+from modelrefresh.sources.tables import input_identity, read_table
 
 SNAPSHOT_COLUMNS = ["entity_id", "source_id", "model_group", "commit_ts", "commit_seq",
                     "event_time", "f_temp", "f_load", "f_speed", "f_vib", "label"]
@@ -122,6 +123,30 @@ def snapshot_row_counts_per_version(spark: SparkSession, root: str) -> DataFrame
             .select("name", "version", "source_path", "as_of", "n_rows", "n_groups", "n_labelled"))
 
 
+def logged_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The change log with the source path of each change, null where the source has none."""
+    paths = read_table(spark, root, "data_sources").select(
+        "source_id", A.source_path(F.col("container_name"), F.col("container_path")).alias("path"))
+    return read_table(spark, root, "feature_log").join(paths, "source_id", "left")
+
+
+def compact_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """The change log without the changes that no registered or future version needs.
+
+    Every registered table version, and any snapshot later than a path's
+    newest pin, reads the same rows from the compacted log. It is written to
+    a folder of its own; the log being read stays as it is.
+    """
+    pins = (read_table(spark, root, "asset_versions")
+            .where((F.col("kind") == A.TABLE_KIND) & F.col("as_of").isNotNull())
+            .select(F.col("source_path").alias("path"), "as_of").distinct())
+    columns = read_table(spark, root, "feature_log").columns
+    state = input_identity(spark, root, "feature_log", "asset_versions", "data_sources")
+    written, _ = write_once(spark, job_dir(spark, "compacted-log", root, state), lambda: SN.needed_changes(
+        logged_paths(spark, root), pins).select(columns))
+    return written
+
+
 def snapshot_changes_between_versions(spark: SparkSession, root: str,
                                       name: str = "fleet-lake-wear-daily-mltable",
                                       old_bound: str = EXAMPLE_OLD_VERSION_BOUND) -> DataFrame:
@@ -146,9 +171,7 @@ def snapshot_changes_between_versions(spark: SparkSession, root: str,
     o = table_asset_rows(spark, root, old).select("entity_id", F.struct(*SN.VALUE_COLUMNS).alias("o"))
     n = table_asset_rows(spark, root, new).select("entity_id", F.struct(*SN.VALUE_COLUMNS).alias("n"))
     j = o.join(n, "entity_id", "full")
-    same = F.lit(True)
-    for c in SN.VALUE_COLUMNS:
-        same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
+    same = SN.same_values(F.col("o"), F.col("n"), SN.VALUE_COLUMNS)
     change = (F.when(F.col("o").isNull(), F.lit("added")).when(F.col("n").isNull(), F.lit("removed"))
               .when(~same, F.lit("changed")))
     return j.select("entity_id", change.alias("change")).where(F.col("change").isNotNull())

@@ -10,13 +10,13 @@ appends each new run exactly once.
 
 from __future__ import annotations
 
+import functools
 import logging
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelrefresh.errors import RejectedSource, SomeJobsFailed, TimeoutReached
@@ -24,13 +24,14 @@ from modelrefresh.functions import assets as A
 from modelrefresh.operators import planning as P
 from modelrefresh.operators import snapshot as SN
 from modelrefresh.operators import training as T
+from modelrefresh.operators.status import COMPLETED, NOT_STARTED
 from modelrefresh.plans.catalog import current_catalog, register, resolve_version
 from modelrefresh.plans.planning import runnable_configs, scope_per_config, written_plan
 from modelrefresh.plans.settings import DEFAULT_BINDINGS, DEFAULT_TIMEOUT_S, SCHEDULED_AT, SCHEDULED_VERSION
-from modelrefresh.plans.snapshots import lookup_asset, table_asset_rows
+from modelrefresh.plans.snapshots import logged_paths, lookup_asset, table_asset_rows
 from modelrefresh.session import job_dir, ship_package, state_dir
 from modelrefresh.sources.schemas import JOB_RUNS
-from modelrefresh.sources.store import committed_attempts, committed_children, write_once
+from modelrefresh.sources.store import committed_attempts, committed_children, materialize, write_once
 from modelrefresh.sources.tables import input_identity, read_table
 
 log = logging.getLogger(__name__)
@@ -108,13 +109,17 @@ def retrain(spark: SparkSession, root: str,
             bindings: Sequence[tuple[str, str]] = DEFAULT_BINDINGS,
             version: str | None = None, at: datetime = SCHEDULED_AT,
             catalog: DataFrame | None = None, stop_after: str | None = None,
-            model_name_prefix: str | None = None) -> Retraining:
+            model_name_prefix: str | None = None, batches: int = 1) -> Retraining:
     """Resolve, plan, train and record; see the module docstring.
 
     ``model_name_prefix`` limits retraining to a comma-separated list of groups.
+    Groups are trained in ``batches``, each one pass over the training table
+    that is written once, so a stop loses at most the batch in progress. The
+    time spent counts from the first start of training, whatever stops came
+    between.
 
-    ``stop_after`` (``"plan"`` or ``"training"``) ends the job after that
-    step with :class:`Stopped`, as a lost driver would.
+    ``stop_after`` (``"plan"``, ``"batch"`` or ``"training"``) ends the job
+    after that step with :class:`Stopped`, as a lost driver would.
     """
     if catalog is None:
         catalog = current_catalog(spark, root) if version else read_table(spark, root, "asset_versions")
@@ -126,16 +131,40 @@ def retrain(spark: SparkSession, root: str,
                          A.TABLE_KIND)
     key = (root, input_identity(spark, root, "job_runs", "feature_log"), tuple(bindings), version, A.utc(at).isoformat(), asset.source_path, asset.as_of,
            model_name_prefix)
-    start = time.monotonic()
-    trained, _ = write_once(spark, job_dir(spark, "trained", *key),
-                            lambda: _fit(plan, table_asset_rows(spark, root, asset)))
-    elapsed = time.monotonic() - start
+    base = job_dir(spark, "trained", *key, batches)
+    started = _clock(spark, f"{base}/started")
+    rows = table_asset_rows(spark, root, asset)
+    parts = []
+    for i in range(batches):
+        def fit_batch(i: int = i) -> DataFrame:
+            if batches == 1:
+                return _fit(plan, rows)
+            def in_batch(group: str) -> Column:
+                return F.pmod(F.xxhash64(group), F.lit(batches)) == i
+            return _fit(plan.where(in_batch("group_name")), rows.where(in_batch("model_group")))
+        part, _ = write_once(spark, f"{base}/batch-{i}", fit_batch)
+        parts.append(part)
+        if stop_after == "batch":
+            raise Stopped("stopped after training some of the groups")
+    trained = functools.reduce(DataFrame.unionByName, parts)
+    elapsed = (_clock(spark, f"{base}/finished") - started).total_seconds()
     if stop_after == "training":
         raise Stopped("stopped after training, before recording the new runs")
     history = f"{state_dir(spark, 'run-history', root)}/{job_dir(spark, 'run', *key).rsplit('/', 1)[1]}"
+    record_runs(spark, root, history, trained, at)
+    return Retraining(trained.select(RESULT_COLUMNS), version, elapsed, history)
+
+
+def _clock(spark: SparkSession, base: str) -> datetime:
+    """The time at which a step was first reached, the same after every restart."""
+    reached, _ = write_once(spark, base, lambda: spark.range(1).select(F.current_timestamp().alias("at")))
+    return reached.first()["at"]
+
+
+def record_runs(spark: SparkSession, root: str, history: str, trained: DataFrame, at: datetime) -> None:
+    """Append trained runs to the run history, once per ``history`` folder."""
     write_once(spark, history, lambda: new_runs(
         trained, at, run_history(spark, root).agg(F.min("list_pos")).first()[0] or 0))
-    return Retraining(trained.select(RESULT_COLUMNS), version, elapsed, history)
 
 
 def check_retraining(result: Retraining, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
@@ -233,25 +262,181 @@ def run_refresh_and_retrain(spark: SparkSession, root: str, at: datetime = SCHED
 
 def resume_retraining_after_stop(spark: SparkSession, root: str,
                                  at: datetime = SCHEDULED_AT) -> DataFrame:
-    """Retrain with a stop after the plan and one after training, restarting each time.
+    """Retrain in two batches, stopped after the plan, the first batch and the second.
 
     Every restart reuses what was written; the final rows equal those of one
     uninterrupted run and the run history gains each new run exactly once.
     """
-    for step in ("plan", "training"):
+    for step in ("plan", "batch", "training"):
         try:
-            retrain(spark, root, at=at, stop_after=step)
+            retrain(spark, root, at=at, stop_after=step, batches=2)
         except Stopped:
             pass
-    result = retrain(spark, root, at=at)
-    again = retrain(spark, root, at=at)
+    result = retrain(spark, root, at=at, batches=2)
     recorded = spark.read.parquet(committed_attempts(spark, result.history_path)[0])
-    if recorded.count() != recorded.select("name").distinct().count() or \
-            recorded.count() != result.rows.count() or again.history_path != result.history_path:
+    n, n_names = recorded.agg(F.count("*"), F.count_distinct("name")).first()
+    if not n == n_names == result.rows.count():
         raise AssertionError("a restart duplicated or lost new runs")
     return result.rows
 
 
+def resolved_tables(catalog: DataFrame) -> DataFrame:
+    """``asset, version, path, as_of`` of every table version that names one path and one pin."""
+    pin = F.struct(F.col("source_path").alias("path"), "as_of")
+    return (catalog.where(F.col("kind") == A.TABLE_KIND).groupBy(F.col("name").alias("asset"), "version")
+            .agg(F.count_distinct(pin).alias("n"), F.min(pin).alias("pin"))
+            .where((F.col("n") == 1) & F.col("pin.as_of").isNotNull()).select("asset", "version", "pin.*"))
+
+
+def with_training_reference(runs: DataFrame) -> DataFrame:
+    """Runs with the ``asset`` and ``version`` of their training table, null if they name none."""
+    path = P.slot_path(TRAINING_SLOT)
+    named = A.is_asset_reference(path)
+    return runs.withColumns({"asset": F.when(named, A.reference_name(path)),
+                             "version": F.when(named, A.reference_version(path))})
+
+
+# A group's rows meet the versions asked for in so many tasks, so that a hot group is split.
+SLICES = 64
+
+
+def rows_asked_for(spark: SparkSession, root: str, asked: DataFrame) -> DataFrame:
+    """The live rows of single groups at single pins, for many groups and pins in one pass.
+
+    ``asked`` has ``group_name, path, as_of`` and any columns to keep; a row of
+    the result is a live row of that group, as it stood at that pin.
+    """
+    pins = asked.select("path", "as_of").distinct()
+    changes = logged_paths(spark, root).join(pins.select("path").distinct(), "path", "left_semi")
+    rows = (SN.row_versions(changes.drop("source_id", "event_time"), pins)
+            .withColumn("slice", F.pmod(F.xxhash64("entity_id"), F.lit(SLICES)).cast("int")).alias("r"))
+    wanted = (asked.join(SN.pin_numbers(pins), ["path", "as_of"])
+              .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1)))).alias("a"))
+    shown = ((F.col("r.path") == F.col("a.path")) & (F.col("r.model_group") == F.col("a.group_name"))
+             & (F.col("r.slice") == F.col("a.slice")) & F.col("a.pin").between(F.col("first_pin"), F.col("last_pin")))
+    kept = [F.col(f"a.{c}") for c in asked.columns if c not in ("path", "as_of")]
+    return rows.join(wanted, shown).select(*kept, "r.entity_id", *[f"r.{c}" for c in FEATURES])
+
+
+FEATURES = ["f_temp", "f_load", "f_speed", "f_vib", "label"]
+
+
+def _clones(templates: DataFrame, at: datetime, version: str = "version") -> DataFrame:
+    """New runs of ``templates`` that train on their ``asset`` at ``version``; the rest is inherited."""
+    names = P.new_run_columns(at, F.col(version))
+    reference = F.concat(F.lit(A.REFERENCE_SCHEME), "asset", F.lit(":"), version)
+    inputs = F.transform_values("inputs", lambda slot, path: F.when(slot == TRAINING_SLOT, reference).otherwise(path))
+    return templates.select(names["base_name"].alias("base_name"), names["name"].alias("name"),
+                            names["display_name"].alias("display_name"), inputs.alias("inputs"), "status", *P.INHERITED)
+
+
+def _record_clones(spark: SparkSession, root: str, job: str, state: tuple, retrained: DataFrame,
+                   at: datetime, version: str = "version") -> None:
+    """Append the runs that retrained a group to the run history; ``status`` is the training's."""
+    runs = read_table(spark, root, "job_runs").dropDuplicates(["name"]).select("name", "inputs", *P.INHERITED)
+    folder = job_dir(spark, job, root, state, A.utc(at).isoformat()).rsplit("/", 1)[1]
+    record_runs(spark, root, f"{state_dir(spark, 'run-history', root)}/{folder}",
+                _clones(retrained.join(runs, "name"), at, version), at)
+
+
+def retrain_models_with_new_data(spark: SparkSession, root: str, at: datetime = SCHEDULED_AT) -> DataFrame:
+    """Retrain only the groups whose training rows changed since their newest run's version.
+
+    Each group's rows at the version its newest run read are compared with
+    those at the newest version of the same asset. A group whose run names no
+    version that can be read is ``unknown``, one without differences is
+    ``current``, and every other group is fitted on the newest version. One
+    pass over the change log serves all groups and versions.
+    """
+    catalog = read_table(spark, root, "asset_versions")
+    tables = resolved_tables(catalog)
+    newest = (catalog.where((F.col("kind") == A.TABLE_KIND) & A.is_version_stamp(F.col("version")))
+              .groupBy(F.col("name").alias("asset")).agg(F.max("version").alias("new_version")))
+    groups = with_training_reference(P.latest_per_group(P.in_scope(read_table(spark, root, "job_runs"), ()))).select(
+        "group_name", "name", "asset", F.col("version").alias("old_version"))
+    old = tables.select("asset", F.col("version").alias("old_version"), F.struct("path", "as_of").alias("old"))
+    new = tables.select("asset", F.col("version").alias("new_version"), F.struct("path", "as_of").alias("new"))
+    known = (groups.join(old, ["asset", "old_version"]).join(newest, "asset").join(new, ["asset", "new_version"]))
+
+    def build() -> DataFrame:
+        sides = F.array(F.struct(F.lit(False).alias("is_new"), F.col("old").alias("pin")),
+                        F.struct(F.lit(True).alias("is_new"), F.col("new").alias("pin")))
+        asked = known.select("group_name", F.explode(sides).alias("s")).select("group_name", "s.is_new", "s.pin.*")
+        row = F.struct(*FEATURES)
+        pairs = rows_asked_for(spark, root, asked).groupBy("group_name", "entity_id").agg(
+            F.max(F.when(~F.col("is_new"), row)).alias("o"), F.max(F.when(F.col("is_new"), row)).alias("n"))
+        o, n = F.col("o"), F.col("n")
+        compared = pairs.groupBy("group_name").agg(
+            F.count_if(o.isNull()).alias("n_added"), F.count_if(n.isNull()).alias("n_removed"),
+            F.count_if(o.isNotNull() & n.isNotNull() & ~SN.same_values(o, n, FEATURES)).alias("n_changed"),
+            *T.fit_aggregates(n["label"], n["f_load"]))
+        counts = {c: F.when(F.col("new_version").isNotNull(), F.coalesce(c, F.lit(0)))
+                  for c in ("n_added", "n_removed", "n_changed")}
+        judged = (groups.select("group_name", "name", "asset")
+                  .join(known.select("group_name", "old_version", "new_version"), "group_name", "left")
+                  .join(compared, "group_name", "left").withColumns(counts)
+                  .withColumn("decision", F.when(F.col("new_version").isNull(), "unknown")
+                              .when(F.col("n_added") + F.col("n_removed") + F.col("n_changed") == 0, "current")
+                              .otherwise("retrain")))
+        again = F.col("decision") == "retrain"
+        fit_ok = F.coalesce("fit_ok", F.lit(False))
+        return judged.withColumns({
+            "n_rows": F.when(again, F.coalesce("n_rows", F.lit(0))),
+            "slope": F.when(again, F.col("slope")), "intercept": F.when(again, F.col("intercept")),
+            "status": F.when(again, F.when(fit_ok, T.COMPLETED).otherwise(T.FAILED))}).drop("fit_ok")
+
+    state = input_identity(spark, root, "job_runs", "asset_versions", "data_sources", "feature_log")
+    done, _ = write_once(spark, job_dir(spark, "trained-new-data", root, state, A.utc(at).isoformat()), build)
+    _record_clones(spark, root, "new-data", state, done.where(F.col("decision") == "retrain").select(
+        "group_name", "name", "asset", "new_version", "status"), at, "new_version")
+    return done.select("group_name", F.col("name").alias("base_name"), "old_version", "new_version", "n_added", "n_removed",
+                       "n_changed", "decision", "n_rows", "slope", "intercept", "status")
+
+
+def unfinished_groups(waves: DataFrame, events: DataFrame) -> DataFrame:
+    """Groups whose last wave run has no ``Completed`` event, with that run and its last status.
+
+    A group's last wave run started last; ties go to the smaller wave id,
+    then run name.
+    """
+    newest_first = Window.partitionBy("group_name").orderBy(F.col("started_at").desc(), "wave_id", "run_name")
+    last = (waves.select("group_name", "wave_id", "run_name", "started_at")
+            .withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1"))
+    reached = events.groupBy("run_name").agg(
+        F.max_by("status", F.struct("ts", "seq")).alias("last_status"),
+        F.bool_or(F.col("status") == COMPLETED).alias("completed"))
+    return (last.join(reached, "run_name", "left").where(~F.coalesce("completed", F.lit(False)))
+            .select("group_name", "wave_id", "run_name", F.coalesce("last_status", F.lit(NOT_STARTED)).alias("last_status")))
+
+
+def retry_unfinished_groups(spark: SparkSession, root: str, at: datetime = SCHEDULED_AT) -> DataFrame:
+    """Retrain the groups whose last wave run never completed, on the version that run was given.
+
+    Every unfinished run is named in the log. A group whose run is not listed,
+    or names no version that can be read, fails alone.
+    """
+    def build() -> DataFrame:
+        unfinished = unfinished_groups(read_table(spark, root, "wave_runs"), read_table(spark, root, "status_events"))
+        runs = with_training_reference(read_table(spark, root, "job_runs").dropDuplicates(["name"])).select(
+            F.col("name").alias("run_name"), "asset", "version")
+        tables = resolved_tables(read_table(spark, root, "asset_versions"))
+        # Read by the search for training rows and by the result, so found once.
+        found = materialize(unfinished.join(runs, "run_name", "left").join(tables, ["asset", "version"], "left"),
+                            "unfinished-groups")
+        asked = found.where(F.col("path").isNotNull()).select("group_name", "path", "as_of")
+        stats = T.least_squares_stats(rows_asked_for(spark, root, asked), ("group_name",))
+        return T.fit_plan(found, stats, [("group_name", "group_name")])
+
+    state = input_identity(spark, root, "wave_runs", "status_events", "job_runs", "asset_versions", "data_sources", "feature_log")
+    done, wrote = write_once(spark, job_dir(spark, "trained-again", root, state, A.utc(at).isoformat()), build)
+    if wrote:
+        for run in done.select("run_name", "last_status").toLocalIterator():
+            log.warning("Run never completed: %s (%s)", run["run_name"], run["last_status"])
+    _record_clones(spark, root, "retry", state, done.where(F.col("path").isNotNull()).select(
+        "group_name", F.col("run_name").alias("name"), "asset", "version", "status"), at)
+    return done.select("group_name", "wave_id", "run_name", "last_status", "n_rows", "slope", "intercept", "status")
+
+
 def config_versions(spark: SparkSession, root: str, configs: DataFrame) -> DataFrame:
     """Per configuration: newest common version of its watched assets and its training pin.
 
@@ -282,9 +467,9 @@ def retrain_all_configs(spark: SparkSession, root: str, at: datetime = SCHEDULED
     """Retrain, for every valid configuration at once, its groups on its own newest version.
 
     All configurations share one scan of the run history and one pass over
-    the change log: each change is paired with the pins of its folder that
-    it precedes (at most one per configuration), the last change per pin
-    and entity is kept, and the fits are aggregated per pin and group before
+    the change log: each change is placed once in the interval between two
+    pins of its folder, and the last state per interval and entity serves
+    every pin that shows it. The fits are aggregated per pin and group before
     meeting the plans. A configuration without a version or without runs in
     scope gives no rows and never affects the others.
     """
@@ -298,16 +483,12 @@ def retrain_all_configs(spark: SparkSession, root: str, at: datetime = SCHEDULED
     plan = templates.select("config_id", "group_name", cols["name"].alias("name"),
                             "version").join(versions.select("config_id", "path", "as_of"),
                                             "config_id")
-    sources = read_table(spark, root, "data_sources").select(
-        "source_id", A.source_path(F.col("container_name"), F.col("container_path")).alias("path"))
     pins = versions.select("path", "as_of").distinct()
-    changes = (read_table(spark, root, "feature_log")
-               .join(sources.join(pins.select("path").distinct(), "path", "left_semi"), "source_id")
-               .join(pins, "path")
-               .where(F.col("commit_ts") <= F.col("as_of")))
-    snap = SN.latest_changes(changes.drop("source_id"), ("path", "as_of", "entity_id")).where(
-        F.col("op") != SN.DELETE)
-    stats = T.least_squares_stats(snap, ("path", "as_of", "model_group"))
+    changes = logged_paths(spark, root).join(pins.select("path").distinct(), "path", "left_semi")
+    rows = SN.row_versions(changes.drop("source_id", "event_time"), pins).where(T.usable())
+    shown = rows.withColumn("pin", F.explode(F.sequence("first_pin", "last_pin")))
+    stats = (T.least_squares_stats(shown, ("path", "pin", "model_group"))
+             .join(SN.pin_numbers(pins), ["path", "pin"]).drop("pin"))
     fitted = T.fit_plan(plan, stats, [("path", "path"), ("as_of", "as_of"),
                                       ("group_name", "model_group")])
     written, _ = write_once(spark, job_dir(spark, "trained-all", root, input_identity(
