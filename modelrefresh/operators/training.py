@@ -8,11 +8,11 @@ aggregated per group first and only then joined with the plan, which has
 one row per group, so the large side is never shuffled by a skewed key.
 
 A custom trainer follows a mergeable protocol instead of receiving a whole
-group at once: ``partial`` summarises one chunk of a group's rows and
-``finish`` turns a group's partial summaries into a model. Chunks are
-formed by ``mapInPandas`` over the data as it is partitioned, so no task
-holds a whole group. A failure in one group marks that group ``Failed``
-and never touches another group's row.
+group at once: ``partial`` summarises a chunk of a group's rows, ``merge``
+turns several summaries into one, and ``finish`` makes the model from the
+last. Each task keeps one summary per group, and summaries are merged in two
+steps, so no call gets a whole group or a summary of every task. A failure in
+one group marks that group ``Failed`` and never touches another group's row.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,12 +81,12 @@ def _and(conds):
 
 
 class LinearTrainer:
-    """Least squares on several features, from per-chunk sufficient statistics.
+    """Least squares on several features, from mergeable sufficient statistics.
 
-    ``partial`` returns the chunk's ``X'X`` and ``X'y`` (with an intercept
-    column) and row count; ``finish`` sums them and solves the normal
-    equations. A singular system (too few rows, a constant feature) fails
-    the group.
+    ``partial`` returns a chunk's ``X'X`` and ``X'y`` (with an intercept
+    column) and row count, ``merge`` adds them up and ``finish`` solves the
+    normal equations. A singular system (too few rows, a constant feature)
+    fails the group.
     """
 
     def __init__(self, features: Sequence[str] = ("f_temp", "f_load", "f_speed", "f_vib"),
@@ -98,69 +99,99 @@ class LinearTrainer:
         return self.features + [self.label]
 
     def partial(self, pdf: pd.DataFrame) -> dict:
-        import numpy as np
         data = pdf[self.columns].astype("float64").dropna()
         x = np.column_stack([np.ones(len(data))] + [data[c].to_numpy() for c in self.features])
         y = data[self.label].to_numpy()
         return {"n": int(len(data)), "xtx": (x.T @ x).tolist(), "xty": (x.T @ y).tolist()}
 
-    def finish(self, partials: list[dict]) -> dict:
-        import numpy as np
-        n = sum(p["n"] for p in partials)
-        k = len(self.features) + 1
-        xtx = sum((np.asarray(p["xtx"]) for p in partials), np.zeros((k, k)))
-        xty = sum((np.asarray(p["xty"]) for p in partials), np.zeros(k))
+    def merge(self, partials: list[dict]) -> dict:
+        return {"n": sum(p["n"] for p in partials),
+                "xtx": np.sum([p["xtx"] for p in partials], axis=0).tolist(),
+                "xty": np.sum([p["xty"] for p in partials], axis=0).tolist()}
+
+    def finish(self, total: dict) -> dict:
+        n, xtx, k = total["n"], np.asarray(total["xtx"]), len(self.features) + 1
         if n < k or np.linalg.matrix_rank(xtx) < k:
             raise ValueError(f"singular fit: {n} usable rows for {k} coefficients")
-        coef = np.linalg.solve(xtx, xty)
+        coef = np.linalg.solve(xtx, np.asarray(total["xty"]))
         return {"n_rows": n,
                 "coefficients": dict(zip(["intercept"] + self.features, map(float, coef)))}
 
 
+# Summaries of one group that meet in one merge: the tasks' are first merged in so many sets.
+MERGE_SETS = 256
+# A task passes its summaries on when it holds this many groups.
+HELD_GROUPS = 10_000
+SUMMARY_SCHEMA = "g string, n long, partial string, error string"
+
+
 def train_with(rows: DataFrame, plan: DataFrame, trainer, group_col: str = "model_group",
                plan_group_col: str = "group_name", keep: Sequence[str] = ("name",)) -> DataFrame:
     """Train every planned group with a mergeable ``trainer``; one row per plan row.
 
-    Output columns: ``keep``, ``group_name``, ``n_rows``, ``coefficients``
-    (a map of names to values), ``status`` and ``error``.
+    Only planned groups reach Python. Output columns: ``keep``, ``group_name``,
+    ``n_rows`` (the usable rows if the trainer counts them as ``n``),
+    ``coefficients`` (a map of names to values), ``status`` and ``error``.
     """
-    cols = [group_col] + [c for c in trainer.columns if c != group_col]
-    partial_schema = "g string, g_null boolean, n long, partial string, error string"
+    def merged(summaries: list[tuple]) -> tuple:
+        """One summary ``(n, partial, error)`` of several; an error fails them all."""
+        n = sum(s[0] for s in summaries)
+        errors = [s[2] for s in summaries if s[2] is not None]
+        if errors or len(summaries) == 1:
+            return n, None if errors else summaries[0][1], errors[0] if errors else None
+        try:
+            return n, trainer.merge([s[1] for s in summaries]), None
+        except Exception as exc:  # isolate the group: it fails, others go on
+            return n, None, repr(exc)
+
+    def summaries_of(pdf: pd.DataFrame) -> list[tuple]:
+        return [(int(n), json.loads(p) if isinstance(p, str) else None, e if isinstance(e, str) else None)
+                for n, p, e in zip(pdf["n"], pdf["partial"], pdf["error"])]
+
+    def table(found: dict) -> pd.DataFrame:
+        return pd.DataFrame([(g, n, None if p is None else json.dumps(p), e) for g, (n, p, e) in found.items()],
+                            columns=["g", "n", "partial", "error"])
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict = {}
         for pdf in batches:
-            out = []
             for g, sub in pdf.groupby(group_col, dropna=False, sort=False):
-                is_null = g is None or (isinstance(g, float) and pd.isna(g))
+                g = None if pd.isna(g) else g
                 try:
-                    out.append((None if is_null else g, is_null, len(sub),
-                                json.dumps(trainer.partial(sub)), None))
+                    new = (len(sub), trainer.partial(sub), None)
                 except Exception as exc:  # isolate the group: it fails, others go on
-                    out.append((None if is_null else g, is_null, len(sub), None, repr(exc)))
-            if out:
-                yield pd.DataFrame(out, columns=["g", "g_null", "n", "partial", "error"])
+                    new = (len(sub), None, repr(exc))
+                held[g] = merged([held[g], new]) if g in held else new
+            if len(held) > HELD_GROUPS:
+                yield table(held)
+                held = {}
+        if held:
+            yield table(held)
 
-    partials = rows.select(*cols).mapInPandas(summarise, partial_schema)
-    planned = plan.select(F.col(plan_group_col).alias("g")).distinct()
-    partials = partials.join(planned, partials.g.eqNullSafe(planned.g), "left_semi")
-    result_schema = "g string, n_rows long, coefficients map<string,double>, status string, error string"
+    def merge_set(pdf: pd.DataFrame) -> pd.DataFrame:
+        return table({pdf["g"].iloc[0]: merged(summaries_of(pdf))})
 
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        g = pdf["g"].iloc[0]
-        errors = [e for e in pdf["error"] if isinstance(e, str)]
-        n_rows = int(pdf["n"].sum())
-        try:
-            if errors:
-                raise RuntimeError(errors[0])
-            partials = [json.loads(p) for p in pdf["partial"]]
-            n_rows = sum(int(p.get("n", 0)) for p in partials)   # the rows the trainer could use
-            model = trainer.finish(partials)
-            row = (g, int(model["n_rows"]), model["coefficients"], COMPLETED, None)
-        except Exception as exc:  # the group fails alone
-            row = (g, n_rows, None, FAILED, repr(exc))
-        return pd.DataFrame([row], columns=["g", "n_rows", "coefficients", "status", "error"])
-
-    models = partials.groupBy("g").applyInPandas(finish, result_schema)
+        n_rows, total, error = merged(summaries_of(pdf))
+        coefficients = None
+        if error is None:
+            n_rows = int(total.get("n", n_rows))
+            try:
+                model = trainer.finish(total)
+                n_rows, coefficients = int(model["n_rows"]), model["coefficients"]
+            except Exception as exc:  # the group fails alone
+                error = repr(exc)
+        return pd.DataFrame([(pdf["g"].iloc[0], n_rows, coefficients, FAILED if error else COMPLETED, error)],
+                            columns=["g", "n_rows", "coefficients", "status", "error"])
+
+    planned = plan.select(F.col(plan_group_col).alias("g")).distinct()
+    needed = rows.select(group_col, *[c for c in trainer.columns if c != group_col])
+    models = (needed.join(planned, needed[group_col].eqNullSafe(planned["g"]), "left_semi")
+              .mapInPandas(summarise, SUMMARY_SCHEMA)
+              .withColumn("set", F.spark_partition_id() % MERGE_SETS)
+              .groupBy("g", "set").applyInPandas(merge_set, SUMMARY_SCHEMA)
+              .groupBy("g").applyInPandas(
+                  finish, "g string, n_rows long, coefficients map<string,double>, status string, error string"))
     wanted = plan.select(*keep, plan_group_col)
     joined = wanted.join(models, wanted[plan_group_col].eqNullSafe(models.g), "left")
     return joined.select(

@@ -66,6 +66,12 @@ def poll_time(started_at: Column, tick: Column, delay_s: Column) -> Column:
     return F.timestamp_micros(F.unix_micros(started_at) + tick * delay_s * F.lit(_MICROS))
 
 
+def first_poll() -> Column:
+    """The first poll that sees an event, from its ``ts`` and the wave's ``started_at`` and ``delay_s``."""
+    return F.expr("""CASE WHEN ts <= started_at THEN 0L ELSE
+        (unix_micros(ts) - unix_micros(started_at) + delay_s * 1000000 - 1) div (delay_s * 1000000) END""")
+
+
 def run_ticks(members: DataFrame, events: DataFrame) -> DataFrame:
     """Per wave, run and poll with an event: the run's status from that poll on.
 
@@ -86,10 +92,7 @@ def run_ticks(members: DataFrame, events: DataFrame) -> DataFrame:
     sliced = (members.join(busy, "run_name", "left")
               .withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1))).drop("slices"))
     j = sliced.join(ev, ["run_name", "slice"])
-    diff = F.unix_micros("ts") - F.unix_micros("started_at")
-    tick = F.when(diff <= 0, F.lit(0)).otherwise(F.expr(
-        "(unix_micros(ts) - unix_micros(started_at) + delay_s * 1000000 - 1) div (delay_s * 1000000)"))
-    j = j.withColumn("tick", tick.cast("bigint")).where(F.col("tick") <= F.col("last_tick"))
+    j = j.withColumn("tick", first_poll()).where(F.col("tick") <= F.col("last_tick"))
     last = F.max_by(F.struct("status", "detail"), F.struct("ts", "seq", "event_id"))
     per_tick = (j.groupBy("wave_id", "run_name", "started_at", "timeout_s", "delay_s", "last_tick",
                           "tick")

@@ -19,6 +19,8 @@ from modelrefresh.sources.tables import read_table
 
 OUTCOME_COLUMNS = ["wave_id", "started_at", "n_runs", "outcome", "settled_tick", "settled_at",
                    "n_failed"]
+# The outcome of a wave whose configuration is missing or cannot be used.
+INVALID = "Invalid"
 # The error each wave outcome ends the retraining job with; "ok" means none.
 VERDICTS = {W.SUCCEEDED: "ok", W.WAVE_FAILED: "Some jobs failed.", W.TIMED_OUT: "Timeout reached"}
 
@@ -43,6 +45,14 @@ def wave_outcomes_cancel_final(spark: SparkSession, root: str, **kwargs) -> Data
     return wave_outcomes(spark, root, failed_statuses=("Failed", "Canceled"), **kwargs)
 
 
+def wave_settings(waves: DataFrame, configs: DataFrame) -> DataFrame:
+    """One small row per wave: its run count, configuration, wait settings and whether they are valid."""
+    return (waves.groupBy("wave_id")
+            .agg(F.min("config_id").alias("config_id"), F.count_distinct("run_name").alias("n_runs"))
+            .join(configs.select("config_id", "timeout_s", "delay_s", "valid"), "config_id", "left")
+            .withColumn("valid", F.coalesce(F.col("valid"), F.lit(False))))
+
+
 def wave_outcomes_by_config(spark: SparkSession, root: str) -> DataFrame:
     """Judge every wave with the timeout and delay of the configuration that launched it.
 
@@ -50,14 +60,7 @@ def wave_outcomes_by_config(spark: SparkSession, root: str) -> DataFrame:
     outcome is ``Invalid``.
     """
     waves, events = _inputs(spark, root)
-    configs = validated_configs(read_table(spark, root, "retrain_configs")).select(
-        "config_id", "timeout_s", "delay_s", "valid")
-    # One small row per wave: its configuration, settings and run count.
-    settings = (waves.groupBy("wave_id")
-                .agg(F.min("config_id").alias("config_id"),
-                     F.count_distinct("run_name").alias("n_runs"))
-                .join(configs, "config_id", "left")
-                .withColumn("valid", F.coalesce(F.col("valid"), F.lit(False))))
+    settings = wave_settings(waves, validated_configs(read_table(spark, root, "retrain_configs")))
     judged_waves = waves.drop("config_id").join(
         settings.where("valid").select("wave_id", "timeout_s", "delay_s"), "wave_id")
     judged = W.wave_outcomes(judged_waves, events, F.col("timeout_s"), F.col("delay_s"))
@@ -65,7 +68,7 @@ def wave_outcomes_by_config(spark: SparkSession, root: str) -> DataFrame:
                                         "n_failed"), "wave_id", "left")
             .select("wave_id", "config_id",
                     "timeout_s", "delay_s", "n_runs",
-                    F.coalesce(F.col("outcome"), F.lit("Invalid")).alias("outcome"),
+                    F.coalesce(F.col("outcome"), F.lit(INVALID)).alias("outcome"),
                     "settled_tick", "settled_at", "n_failed"))
 
 
@@ -196,7 +199,7 @@ def wave_settle_stats_by_config(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("outcome") == W.SUCCEEDED).alias("n_succeeded"),
         F.count_if(F.col("outcome") == W.WAVE_FAILED).alias("n_failed"),
         F.count_if(F.col("outcome") == W.TIMED_OUT).alias("n_timed_out"),
-        F.count_if(F.col("outcome") == "Invalid").alias("n_invalid"),
+        F.count_if(F.col("outcome") == INVALID).alias("n_invalid"),
         F.avg(seconds).alias("mean_settle_s"),
         F.max(seconds).alias("max_settle_s"))
 

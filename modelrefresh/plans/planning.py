@@ -20,7 +20,7 @@ from modelrefresh.operators import planning as P
 from modelrefresh.plans.settings import DEFAULT_BINDINGS, SCHEDULED_AT, SCHEDULED_VERSION
 from modelrefresh.session import job_dir
 from modelrefresh.sources.store import write_once
-from modelrefresh.sources.tables import input_identity, read_table
+from modelrefresh.sources.tables import check_part_files, input_identity, read_table
 
 # The group list the prefix-narrowed example plan retrains.
 EXAMPLE_PREFIX = "fleetwear,Fleetwear"
@@ -35,6 +35,8 @@ def ingest_run_history(spark: SparkSession, root: str, fmt: str = "parquet") ->
     names and null paths are kept: planning treats them as out of scope.
     """
     def build() -> DataFrame:
+        if fmt == "parquet":
+            check_part_files(spark, root, "job_runs")
         return P.distinct_runs(read_table(spark, root, "job_runs", fmt))
     runs, _ = write_once(spark, job_dir(spark, "runs", root, input_identity(spark, root, "job_runs", fmt=fmt)), build)
     return runs

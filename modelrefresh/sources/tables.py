@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -49,6 +51,18 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     return spark.read.schema(declared).format(fmt).load(path)
 
 
+def check_part_files(spark: SparkSession, root: str, name: str) -> None:
+    """Raise unless every Parquet part file of table ``name`` has the declared columns and types.
+
+    Spark infers a folder's schema from one file and reads columns that others
+    lack as nulls. Only footers are read, several files at a time.
+    """
+    files = spark.read.parquet(table_path(root, name)).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        for file, found in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+            check_schema(found, TABLES[name], file)
+
+
 def input_identity(spark: SparkSession, root: str, *names: str, fmt: str = "parquet") -> tuple:
     """What tells one state of stored tables from another: their sizes, file counts and change times.
 

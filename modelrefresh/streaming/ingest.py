@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from modelrefresh.plans.settings import STREAM_LATENESS_S
-from modelrefresh.session import job_dir
+from modelrefresh.session import state_dir
 from modelrefresh.sources.schemas import STATUS_EVENTS
 from modelrefresh.sources.store import committed_children, is_folder, write_once
 
@@ -59,7 +59,7 @@ def start_ingest(events: DataFrame, table: str, checkpoint: str, available_now:
 
 
 def _paths(spark: SparkSession, root: str, job: str, *params) -> tuple[str, str]:
-    base = job_dir(spark, job, root, *params)
+    base = state_dir(spark, job, root, *params)
     return f"{base}/table", f"{base}/checkpoint"
 
 
@@ -141,7 +141,7 @@ def latest_run_status_stream(spark: SparkSession, root: str,
     updated rows are written once, and the table view takes each run's row
     from the latest batch.
     """
-    base = job_dir(spark, "current-status", root, lateness_s)
+    base = state_dir(spark, "current-status", root, lateness_s)
     table, checkpoint = f"{base}/table", f"{base}/checkpoint"
     events = stream_table(spark, root, "status_events", STATUS_EVENTS)
     (current_status(events, lateness_s).writeStream.outputMode("update")

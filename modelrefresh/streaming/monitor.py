@@ -2,32 +2,33 @@
 
 The monitor applies the wait-loop rules of
 :mod:`modelrefresh.operators.waves` to a stream, per wave, with
-``applyInPandasWithState``. Two streams feed it:
+``applyInPandasWithState``. Every wave has its own timeout and poll delay.
+Three feeds meet:
 
-* the job service's status events, joined with the static wave membership
-  (which runs belong to which wave);
-* a control feed written by the retraining side: one ``start`` record per
-  wave run when a wave is submitted, and ``clock`` records that move event
-  time forward when no events flow (a finite replay ends with one beyond
-  every deadline plus the lateness).
+* the job service's status events, joined with the static wave membership,
+  which also gives each event its first poll; events past the wave's last
+  poll are dropped there;
+* one start record per submitted wave, naming its runs and wait settings;
+* clock records that move event time forward when no events flow (a finite
+  replay ends with one beyond every deadline plus the lateness).
 
 A watermark over the events and clock records (the allowed lateness behind
 the greatest event time seen) decides what is final; start records join
-above it, so starts published ahead of their events never move it: an event older than the watermark
-is dropped, so a poll at or before the watermark can no longer change. A
-wave is emitted once its settling poll, or its deadline, is behind the
-watermark; a timer at the next poll that could decide it wakes it up when
-no event of its own arrives. After the verdict the wave keeps a marker
+above it, so starts published ahead of their events never move it. An event
+older than the watermark is dropped, so a poll before the watermark can no
+longer change. A wave is emitted once its settling poll, or its deadline, is
+behind the watermark; a timer at the next poll that could decide it wakes it
+up when no event of its own arrives. After the verdict the wave keeps a marker
 until its deadline passes, and later events of the wave are ignored, so a
 verdict is never emitted twice. A wave with no events is closed at its
-deadline by its start records alone. The state of a wave holds at most the
-last event per run and poll up to the deadline, so it stays small.
+deadline by its start record alone, and a wave without valid settings is
+``Invalid`` at once. The state of a wave holds the last event per run and
+poll up to the deadline, so it stays small.
 """
 
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -36,7 +37,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from modelrefresh.operators.status import COMPLETED
+from modelrefresh.operators import waves as W
+from modelrefresh.operators.status import COMPLETED, NOT_STARTED
+from modelrefresh.plans.monitoring import INVALID, wave_settings
+from modelrefresh.plans.planning import validated_configs
 from modelrefresh.plans.settings import (DEFAULT_DELAY_S, DEFAULT_FAILED_STATUSES,
                                          DEFAULT_TIMEOUT_S, STREAM_LATENESS_S)
 from modelrefresh.session import job_dir, ship_package
@@ -45,220 +49,159 @@ from modelrefresh.sources.store import committed_attempts, exists, write_once
 from modelrefresh.sources.tables import read_table
 from modelrefresh.streaming.ingest import stop_midway, stream_table
 
-CONTROL_SCHEMA = "kind string, wave_id string, run_name string, ts timestamp"
+START_SCHEMA = "wave_id string, members array<string>, ts timestamp, timeout_s long, delay_s long"
+CLOCK_SCHEMA = "ts timestamp"
 VERDICT_SCHEMA = ("wave_id string, started_at timestamp, n_runs long, outcome string, "
                   "settled_tick long, settled_at timestamp, n_failed long")
 STATE_SCHEMA = "blob string"
 _US = 1_000_000
 
 
-def _ts_us(v) -> int:
-    return int(pd.Timestamp(v).value // 1000)
+def _us(ts) -> int:
+    return int(pd.Timestamp(ts).value // 1000)
 
 
-def judge(state: dict, final_us: int, timeout_s: int, delay_s: int,
-          failed_statuses) -> tuple[dict | None, int | None]:
-    """Decide a wave from its buffered events if the decision is final.
+def settling_poll(members: list[str], polls: dict, failed: set[str]) -> tuple[int, int] | None:
+    """The first poll where every run is done or failed, and how many are failed there.
 
-    Returns ``(verdict, None)`` when decided, else ``(None, wake_us)``: the
-    earliest time whose passing could decide the wave with the events seen.
-    Polls strictly before ``final_us`` are final.
+    ``polls`` maps a poll to the runs whose status changed by then, each with
+    its last event ``[ts, seq, event_id, status]``.
     """
-    start, members = state["start"], sorted(state["members"])
-    last_tick = timeout_s // delay_s
-    # The last event per run and poll: the run's status from that poll on.
-    per_run: dict[str, dict[int, tuple]] = {m: {} for m in members}
-    for run, ts, seq, eid, status in state["events"]:
-        if run not in per_run:
-            continue
-        diff = ts - start
-        tick = 0 if diff <= 0 else -(-diff // (delay_s * _US))
-        if tick > last_tick:
-            continue
-        cur = per_run[run].get(tick)
-        if cur is None or (ts, seq, eid) > cur[:3]:
-            per_run[run][tick] = (ts, seq, eid, status)
-    changes = sorted({t for ticks in per_run.values() for t in ticks})
-    status_now = {m: "NotStarted" for m in members}
+    status = dict.fromkeys(members, NOT_STARTED)
     done: set[str] = set()
-    settled = None
-    for tick in changes:
-        for m in members:
-            hit = per_run[m].get(tick)
-            if hit is not None:
-                status_now[m] = hit[3]
-                if hit[3] == COMPLETED:
-                    done.add(m)
-        if all(m in done or status_now[m] in failed_statuses for m in members):
-            settled = tick
-            break
-    n_runs = len(members)
-    if settled is not None:
-        at_us = start + settled * delay_s * _US
-        if at_us < final_us:
-            n_failed = sum(1 for m in members if m not in done)
-            outcome = "Succeeded" if n_failed == 0 else "Failed"
-            return {"outcome": outcome, "settled_tick": settled, "settled_at": at_us,
-                    "n_failed": n_failed, "n_runs": n_runs}, None
-        return None, at_us
-    deadline_us = start + last_tick * delay_s * _US
-    if deadline_us < final_us:
-        return {"outcome": "TimedOut", "settled_tick": None, "settled_at": None,
-                "n_failed": None, "n_runs": n_runs}, None
-    return None, deadline_us
-
-
-def compact(state: dict, timeout_s: int, delay_s: int) -> list:
-    """Keep only the last event per run and poll, and none after the deadline."""
-    start, last_tick = state["start"], timeout_s // delay_s
-    best: dict[tuple, tuple] = {}
-    for ev in state["events"]:
-        run, ts, seq, eid, _ = ev
-        diff = ts - start
-        tick = 0 if diff <= 0 else -(-diff // (delay_s * _US))
-        if tick > last_tick:
-            continue
-        cur = best.get((run, tick))
-        if cur is None or (ts, seq, eid) > tuple(cur[1:4]):
-            best[(run, tick)] = ev
-    return list(best.values())
-
-
-def wave_judge(timeout_s: int, delay_s: int, failed_statuses):
+    for poll in sorted(polls):
+        for run, event in polls[poll].items():
+            status[run] = event[3]
+            if event[3] == COMPLETED:
+                done.add(run)
+        if all(m in done or status[m] in failed for m in members):
+            return poll, len(members) - len(done)
+    return None
+
+
+def wave_judge(lateness_s: int, failed_statuses):
     """The per-wave state function for ``applyInPandasWithState``."""
     failed = set(failed_statuses)
-    last_tick = timeout_s // delay_s
 
-    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    def take(st: dict, pdf: pd.DataFrame) -> None:
+        for row in pdf.itertuples(index=False):
+            if row.members is not None:
+                st.update(start=_us(row.ts), members=sorted(row.members),
+                          timeout=None if pd.isna(row.timeout_s) else int(row.timeout_s),
+                          delay=None if pd.isna(row.delay_s) else int(row.delay_s))
+            elif not st["emitted"]:
+                event = [_us(row.ts), int(row.seq), int(row.event_id), row.status]
+                st["seen"] = max(st["seen"], event[0])
+                runs = st["polls"].setdefault(int(row.tick), {})
+                if row.run_name not in runs or event[:3] > runs[row.run_name][:3]:
+                    runs[row.run_name] = event
+
+    def verdict(wave_id: str, st: dict, outcome: str, poll=None, n_failed=None) -> pd.DataFrame:
+        at = None if poll is None else pd.Timestamp((st["start"] + poll * st["delay"] * _US) * 1000, tz="UTC")
+        return pd.DataFrame([{
+            "wave_id": wave_id, "started_at": pd.Timestamp(st["start"] * 1000, tz="UTC"),
+            "n_runs": len(st["members"]), "outcome": outcome, "settled_tick": poll, "settled_at": at,
+            "n_failed": n_failed}]).astype({"settled_tick": "Int64", "n_failed": "Int64"})
+
+    def judge(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         wave_id = key[0]
-        if wave_id is None:
+        if wave_id is None:                                   # clock records
             for _ in pdfs:
                 pass
             return
         st = json.loads(state.get[0]) if state.exists else {
-            "start": None, "members": [], "events": [], "emitted": False, "max_ts": 0}
+            "start": None, "members": [], "polls": {}, "emitted": False, "seen": 0}
+        st["polls"] = {int(poll): runs for poll, runs in st["polls"].items()}
         if not state.hasTimedOut:
-            members = set(st["members"])
             for pdf in pdfs:
-                for kind, run, ts, seq, eid, status in zip(
-                        pdf["kind"], pdf["run_name"], pdf["ts"], pdf["seq"], pdf["event_id"],
-                        pdf["status"]):
-                    t = _ts_us(ts)
-                    st["max_ts"] = max(st["max_ts"], t)
-                    if kind == "start":
-                        members.add(run)
-                        st["start"] = t if st["start"] is None else min(st["start"], t)
-                    elif not st["emitted"]:
-                        st["events"].append((run, t, int(seq), int(eid), status))
-            st["members"] = sorted(members)
-        watermark_us = state.getCurrentWatermarkMs() * 1000
+                take(st, pdf)
+        watermark = state.getCurrentWatermarkMs() * 1000
+
+        def wait_until(us: int) -> None:
+            state.update((json.dumps(st),))
+            state.setTimeoutTimestamp(max(us, watermark) // 1000 + 1)
+
         if st["start"] is None:
             # Events of a wave whose start is not known yet are held for the lateness.
             if state.hasTimedOut:
                 state.remove()
             else:
-                state.update((json.dumps(st),))
-                state.setTimeoutTimestamp(max(st["max_ts"] // 1000, watermark_us // 1000) + 1
-                                          + STREAM_LATENESS_S * 1000)
-            return
-        st["events"] = compact(st, timeout_s, delay_s)
-        deadline_us = st["start"] + last_tick * delay_s * _US
-        if st["emitted"]:
-            if watermark_us > deadline_us:
-                state.remove()
-            else:
-                state.update((json.dumps(st),))
-                state.setTimeoutTimestamp(deadline_us // 1000 + 1)
+                wait_until(max(st["seen"], watermark) + lateness_s * _US)
             return
-        verdict, wake_us = judge(st, watermark_us, timeout_s, delay_s, failed)
-        if verdict is None:
-            state.update((json.dumps(st),))
-            state.setTimeoutTimestamp(max(wake_us // 1000 + 1, watermark_us // 1000 + 1))
+        if st["delay"] is None:
+            yield verdict(wave_id, st, INVALID)
+            state.remove()
             return
-        st["emitted"], st["events"] = True, []
-        if watermark_us > deadline_us:
+        deadline = st["start"] + st["timeout"] // st["delay"] * st["delay"] * _US
+        if not st["emitted"]:
+            settled = settling_poll(st["members"], st["polls"], failed)
+            decided_at = deadline if settled is None else st["start"] + settled[0] * st["delay"] * _US
+            if decided_at >= watermark:
+                wait_until(decided_at)
+                return
+            st.update(emitted=True, polls={})
+            if settled is None:
+                yield verdict(wave_id, st, W.TIMED_OUT)
+            else:
+                yield verdict(wave_id, st, W.WAVE_FAILED if settled[1] else W.SUCCEEDED, *settled)
+        if watermark > deadline:
             state.remove()
         else:
-            state.update((json.dumps(st),))
-            state.setTimeoutTimestamp(deadline_us // 1000 + 1)
-        settled_at = verdict["settled_at"]
-        yield pd.DataFrame([{
-            "wave_id": wave_id,
-            "started_at": pd.Timestamp(st["start"] * 1000, tz="UTC"),
-            "n_runs": verdict["n_runs"],
-            "outcome": verdict["outcome"],
-            "settled_tick": verdict["settled_tick"],
-            "settled_at": None if settled_at is None else pd.Timestamp(settled_at * 1000, tz="UTC"),
-            "n_failed": verdict["n_failed"],
-        }]).astype({"settled_tick": "Int64", "n_failed": "Int64"})
+            wait_until(deadline)
 
-    return fn
+    return judge
 
 
 def verdict_stream(events: DataFrame, clock: DataFrame, starts: DataFrame, members: DataFrame,
-                   timeout_s: int = DEFAULT_TIMEOUT_S, delay_s: int = DEFAULT_DELAY_S,
                    lateness_s: int = STREAM_LATENESS_S,
                    failed_statuses=DEFAULT_FAILED_STATUSES) -> DataFrame:
     """Streaming verdicts, one row per wave.
 
-    ``clock`` and ``starts`` are two readers of the control feed. Status
-    events and clock records define the watermark; start records join above
-    it, so publishing the starts of many waves at once never moves event
+    ``members`` is the static table of :func:`modelrefresh.operators.waves.wave_members`.
+    Status events and clock records define the watermark; start records join
+    above it, so publishing the starts of many waves at once never moves event
     time ahead of the events still to come.
     """
-    def control_rows(df: DataFrame, kind: str) -> DataFrame:
-        return df.where(F.col("kind") == kind).select(
-            "kind", "wave_id", "run_name", "ts", F.lit(0).cast("bigint").alias("seq"),
-            F.lit(0).cast("bigint").alias("event_id"), F.lit(None).cast("string").alias("status"))
-
-    statuses = (events.select("run_name", "status", "ts", "seq", "event_id")
-                .join(members, "run_name")
-                .select(F.lit("status").alias("kind"), "wave_id", "run_name", "ts", "seq",
-                        "event_id", "status"))
-    # Clock records keep a null wave id and form one group the judge ignores.
-    timed = (statuses.unionByName(control_rows(clock, "clock"))
+    timed = (events.select("run_name", "status", "ts", "seq", "event_id")
+             .unionByName(clock.select("ts"), allowMissingColumns=True)
              .withWatermark("ts", f"{lateness_s} seconds"))
-    feed = timed.unionByName(control_rows(starts, "start"))
+    # Clock records have no run and keep a null wave, whose group the judge ignores.
+    statuses = (timed.join(members, "run_name", "left").withColumn("tick", W.first_poll())
+                .where(F.col("run_name").isNull() | (F.col("tick") <= F.col("last_tick")))
+                .select("wave_id", "ts", "run_name", "seq", "event_id", "status", "tick"))
+    feed = statuses.unionByName(starts.select("wave_id", "ts", "members", "timeout_s", "delay_s"),
+                                allowMissingColumns=True)
     return feed.groupBy("wave_id").applyInPandasWithState(
-        wave_judge(timeout_s, delay_s, failed_statuses), VERDICT_SCHEMA, STATE_SCHEMA,
+        wave_judge(lateness_s, failed_statuses), VERDICT_SCHEMA, STATE_SCHEMA,
         "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def control_stream(spark: SparkSession, control_dir: str) -> DataFrame:
-    """A reader of the control feed."""
-    return spark.readStream.schema(CONTROL_SCHEMA).parquet(control_dir)
-
-
-def wave_membership(wave_runs: DataFrame) -> DataFrame:
-    """Static membership: which runs belong to which wave."""
-    return wave_runs.select("wave_id", "run_name").distinct()
+def start_rows(members: DataFrame) -> DataFrame:
+    """A start record per wave."""
+    return members.groupBy("wave_id").agg(
+        F.collect_set("run_name").alias("members"), F.min("started_at").alias("ts"),
+        F.min("timeout_s").alias("timeout_s"), F.min("delay_s").alias("delay_s"))
 
 
-def start_rows(wave_runs: DataFrame) -> DataFrame:
-    """A ``start`` record per wave run."""
-    return wave_runs.select(F.lit("start").alias("kind"), "wave_id", "run_name",
-                            F.col("started_at").alias("ts")).distinct()
+def publish_wave_starts(members: DataFrame, folder: str) -> None:
+    """Append a start record per wave to the feed of starts."""
+    start_rows(members).write.mode("append").parquet(folder)
 
 
-def publish_wave_starts(wave_runs: DataFrame, control_dir: str) -> None:
-    """Write a ``start`` record per wave run to the control feed."""
-    start_rows(wave_runs).write.mode("append").parquet(control_dir)
+def publish_clock(spark: SparkSession, folder: str, at_us: int) -> None:
+    """Append a clock record that moves the monitor's event time to ``at_us``."""
+    (spark.range(1).select(F.timestamp_micros(F.lit(at_us)).alias("ts"))
+     .write.mode("append").parquet(folder))
 
 
-def publish_clock(spark: SparkSession, control_dir: str, at_us: int) -> None:
-    """Write a ``clock`` record that moves the monitor's event time to ``at``."""
-    clock_rows(spark, at_us).write.mode("append").parquet(control_dir)
-
-
-def start_monitor(spark: SparkSession, root: str, control_dir: str, out: str, checkpoint: str,
-                  timeout_s: int, delay_s: int, lateness_s: int, failed_statuses,
-                  available_now: bool = True) -> StreamingQuery:
+def start_monitor(spark: SparkSession, events: DataFrame, starts_dir: str, clock_dir: str, members: DataFrame,
+                  out: str, checkpoint: str, lateness_s: int = STREAM_LATENESS_S,
+                  failed_statuses=DEFAULT_FAILED_STATUSES, available_now: bool = True) -> StreamingQuery:
+    """Start the monitor; it appends verdicts to the Parquet table at ``out``."""
     ship_package(spark)
-    events = stream_table(spark, root, "status_events", STATUS_EVENTS)
-    members = wave_membership(read_table(spark, root, "wave_runs"))
-    writer = (verdict_stream(events, control_stream(spark, control_dir),
-                             control_stream(spark, control_dir), members, timeout_s, delay_s,
-                             lateness_s, failed_statuses)
+    clock = spark.readStream.schema(CLOCK_SCHEMA).parquet(clock_dir)
+    starts = spark.readStream.schema(START_SCHEMA).parquet(starts_dir)
+    writer = (verdict_stream(events, clock, starts, members, lateness_s, failed_statuses)
               .writeStream.format("parquet").outputMode("append")
               .option("path", out).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -266,52 +209,36 @@ def start_monitor(spark: SparkSession, root: str, control_dir: str, out: str, ch
     return writer.start()
 
 
-def replay_end_us(waves: DataFrame, timeout_s: int, lateness_s: int) -> int:
-    """Event time that closes a finite history: past every deadline plus the lateness.
-
-    Later events cannot change a wave once event time is past its deadline,
-    so the waves' start times alone place the clock; no pass over the events
-    is needed.
-    """
-    last_start = waves.agg(F.max(F.unix_micros("started_at"))).first()[0] or 0
-    return last_start + (timeout_s + lateness_s + 1) * _US
-
-
-def clock_rows(spark: SparkSession, at_us: int) -> DataFrame:
-    row = pd.DataFrame({"kind": ["clock"], "wave_id": [None], "run_name": [None],
-                        "ts": [pd.Timestamp(at_us * 1000, tz="UTC")]})
-    return spark.createDataFrame(row, CONTROL_SCHEMA)
-
-
-def _replay(spark: SparkSession, root: str, job: str, stop_first: bool, timeout_s: int,
-            delay_s: int, lateness_s: int, failed_statuses) -> DataFrame:
+def replay(spark: SparkSession, root: str, base: str, members: DataFrame, lateness_s: int = STREAM_LATENESS_S,
+           failed_statuses=DEFAULT_FAILED_STATUSES, stop_first: bool = False,
+           files_per_batch: int | None = None) -> DataFrame:
     """Monitor a finite history to its end; optionally stop the first run midway.
 
-    The whole history is read in the first micro-batch, so the clock record
-    that closes it can be published with the wave starts: event time moves
-    past every deadline only in the batch after all events were read.
+    The clock that closes the last waves is published only after every event
+    was read, so the verdicts do not depend on how the events are split into
+    micro-batches. ``files_per_batch`` bounds a micro-batch where the events
+    lie in files that follow their arrival.
     """
-    base = job_dir(spark, job, root, timeout_s, delay_s, lateness_s, tuple(failed_statuses))
-    control, out, checkpoint = f"{base}/control", f"{base}/verdicts", f"{base}/checkpoint"
+    clock, out, checkpoint = f"{base}/clock", f"{base}/verdicts", f"{base}/checkpoint"
     if not committed_attempts(spark, f"{base}/done"):
-        waves = read_table(spark, root, "wave_runs")
-        if not exists(spark, control):
-            # The starts and the clock that closes the history go in one write.
-            end_us = replay_end_us(waves, timeout_s, lateness_s)
-            (start_rows(waves).unionByName(clock_rows(spark, int(math.ceil(end_us))))
-             .write.mode("append").parquet(control))
-        args = (spark, root, control, out, checkpoint, timeout_s, delay_s, lateness_s,
-                failed_statuses)
+        write_once(spark, f"{base}/starts", lambda: start_rows(members))
+        starts = committed_attempts(spark, f"{base}/starts")[0]
+        first, last = members.agg(
+            F.min(F.unix_micros("started_at")),
+            F.max(F.unix_micros("started_at") + F.coalesce("timeout_s", F.lit(0)) * _US)).first()
+        if not exists(spark, clock):
+            publish_clock(spark, clock, first or 0)
+
+        def run(available_now: bool = True) -> StreamingQuery:
+            events = stream_table(spark, root, "status_events", STATUS_EVENTS, files_per_batch)
+            return start_monitor(spark, events, starts, clock, members, out, checkpoint, lateness_s,
+                                 failed_statuses, available_now)
+
         if stop_first:
-            stop_midway(start_monitor(*args, available_now=False))
-            # A restarted query recovers the watermark its last planned batch used, not
-            # the one the data it already read would give; a fresh clock record moves
-            # event time again, as the scheduler's periodic clock does in live use.
-            last_clock = (spark.read.schema(CONTROL_SCHEMA).parquet(control)
-                          .where(F.col("kind") == "clock")
-                          .agg(F.max(F.unix_micros("ts"))).first()[0])
-            publish_clock(spark, control, int(last_clock))
-        start_monitor(*args).awaitTermination()
+            stop_midway(run(available_now=False))
+        run().awaitTermination()
+        publish_clock(spark, clock, (last or 0) + (lateness_s + 1) * _US)
+        run().awaitTermination()
         write_once(spark, f"{base}/done",
                    lambda: spark.createDataFrame([(True,)], "done boolean"))
     return spark.read.schema(VERDICT_SCHEMA).parquet(out)
@@ -319,20 +246,35 @@ def _replay(spark: SparkSession, root: str, job: str, stop_first: bool, timeout_
 
 def monitor_waves_stream(spark: SparkSession, root: str, timeout_s: int = DEFAULT_TIMEOUT_S,
                          delay_s: int = DEFAULT_DELAY_S, lateness_s: int = STREAM_LATENESS_S,
-                         failed_statuses=DEFAULT_FAILED_STATUSES) -> DataFrame:
+                         failed_statuses=DEFAULT_FAILED_STATUSES, stop_first: bool = False,
+                         files_per_batch: int | None = None) -> DataFrame:
     """Judge waves live from the status-event stream; return every emitted verdict."""
-    return _replay(spark, root, "monitor", False, timeout_s, delay_s, lateness_s, failed_statuses)
+    base = job_dir(spark, "monitor", root, timeout_s, delay_s, lateness_s, tuple(failed_statuses), stop_first,
+                   files_per_batch)
+    members = W.wave_members(read_table(spark, root, "wave_runs"), timeout_s, delay_s)
+    return replay(spark, root, base, members, lateness_s, failed_statuses, stop_first, files_per_batch)
 
 
-def monitor_waves_stream_restart(spark: SparkSession, root: str,
-                                 timeout_s: int = DEFAULT_TIMEOUT_S,
-                                 delay_s: int = DEFAULT_DELAY_S,
-                                 lateness_s: int = STREAM_LATENESS_S,
-                                 failed_statuses=DEFAULT_FAILED_STATUSES) -> DataFrame:
+def monitor_waves_stream_restart(spark: SparkSession, root: str, **kwargs) -> DataFrame:
     """Stop the monitor midway, restart it from its checkpoint; each verdict appears once."""
-    verdicts = _replay(spark, root, "monitor-restart", True, timeout_s, delay_s, lateness_s,
-                       failed_statuses)
+    verdicts = monitor_waves_stream(spark, root, stop_first=True, **kwargs)
     n, n_waves = verdicts.agg(F.count("*"), F.count_distinct("wave_id")).first()
     if n != n_waves:
         raise AssertionError(f"{n - n_waves} wave verdicts were emitted twice")
     return verdicts
+
+
+def wave_outcomes_stream_by_config(spark: SparkSession, root: str, lateness_s: int = STREAM_LATENESS_S,
+                                   stop_first: bool = False, files_per_batch: int | None = None) -> DataFrame:
+    """Judge waves live, each with the timeout and delay of the configuration that launched it.
+
+    Waves whose configuration is missing or invalid are ``Invalid`` from the start.
+    """
+    waves = read_table(spark, root, "wave_runs")
+    settings = wave_settings(waves, validated_configs(read_table(spark, root, "retrain_configs")))
+    own = settings.select("wave_id", *[F.when(F.col("valid"), F.col(c)).alias(c) for c in ("timeout_s", "delay_s")])
+    members = W.wave_members(waves.join(own, "wave_id"), F.col("timeout_s"), F.col("delay_s"))
+    base = job_dir(spark, "monitor-by-config", root, lateness_s, stop_first, files_per_batch)
+    verdicts = replay(spark, root, base, members, lateness_s, stop_first=stop_first, files_per_batch=files_per_batch)
+    return verdicts.drop("n_runs", "started_at").join(settings, "wave_id").select(
+        "wave_id", "config_id", "timeout_s", "delay_s", "n_runs", "outcome", "settled_tick", "settled_at", "n_failed")

@@ -1,4 +1,4 @@
-"""Registration into the asset catalog on small made-up sources."""
+"""Registration into the asset catalog, from storage sources made up for the tests."""
 
 from __future__ import annotations
 
@@ -7,55 +7,45 @@ from datetime import datetime, timezone
 from modelrefresh.operators import catalog as C
 from modelrefresh.sources.schemas import ASSET_VERSIONS, DATA_SOURCES
 
-AT = datetime(2023, 11, 15, 12, 0, 0, tzinfo=timezone.utc)
-
-
-def source(i, container, path, sub="test-sub", account="teststorage"):
-    return (i, sub, "test-rg", "test-workspace", account, container, path)
-
-
-def test_describe_register_and_replay(spark):
-    sources = spark.createDataFrame([
-        source(1, "test-container", "data/training/path"),
-        source(2, "container", "/leading/middle/trailing/"),
-        source(3, "c", "a/b"), source(4, "c", "a-b"),            # slugs collide: both rejected
-        source(5, "test-container", "data/training/path", account="other"),  # same location twice
-        source(6, None, "x"),                                    # null field: no rows
-    ], DATA_SOURCES)
-    described = C.describe(sources, AT)
-    assert described.where("source_id = 6").isEmpty()
-    table = described.where("source_id = 1 and kind = 'mltable'").first()
-    assert table.name == "test-container-data-training-path-mltable"
-    assert table.version == "20231115120000" and table.datastore == "test_container"
-    assert table.uri == ("azureml://subscriptions/test-sub/resourcegroups/test-rg/workspaces/"
-                         "test-workspace/datastores/test_container/paths/data/training/path")
-    assert described.where("source_id = 1 and kind = 'uri_folder'").first().as_of is None
-    accepted = C.accepted_rows(described)
-    names = sorted(r.name for r in accepted.collect())
-    assert "c-a-b-mltable" not in names
-    assert names.count("test-container-data-training-path-mltable") == 1
-    old = spark.createDataFrame([
-        ("container-leading-middle-trailing-mltable", "v1", "mltable", "container",
-         "container//leading/middle/trailing/", None, None, AT),
-        ("test-container-data-training-path-uri", "20231115120000", "uri_folder", "x", "y", None,
-         None, AT),
-    ], ASSET_VERSIONS)
-    once = C.upsert(old, accepted)
-    twice = C.upsert(once, accepted)
-    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
-    assert once.where("version = 'v1'").count() == 1            # older versions stay
-    replaced = once.where("name = 'test-container-data-training-path-uri'").collect()
-    assert len(replaced) == 1 and replaced[0].datastore == "test_container"
-
-
-def test_source_problems(spark):
-    sources = spark.createDataFrame([
-        source(1, "c", "a/b"), source(2, "c", "a-b"),
-        source(3, "d", "p"), source(4, "d", "p", account="other"),
-        source(5, "e", "p", sub=None), source(6, "e", "p"),
-    ], DATA_SOURCES)
-    got = {r.source_id: (r.valid, r.problems) for r in C.source_problems(sources).collect()}
-    assert got[1] == (False, ["name_conflict"]) and got[2] == (False, ["name_conflict"])
-    assert got[3] == (True, []) and got[4] == (True, [])
-    assert got[5] == (False, ["null_field", "name_conflict"])
-    assert got[6] == (True, [])
+MONDAY = datetime(2026, 3, 2, 8, 0, 0, 250_000, tzinfo=timezone.utc)
+VERSION = "20260302080000"
+
+
+def sources(spark, *places, **fields):
+    """Sources at ``(container, path)``, numbered from 1; ``fields`` overrides the rest for all."""
+    rest = {"subscription": "s1", "group": "g1", "workspace": "w1", "account": "a1"} | fields
+    return spark.createDataFrame([(i, *rest.values(), *place) for i, place in enumerate(places, 1)], DATA_SOURCES)
+
+
+def test_a_source_gives_a_pinned_table_and_a_live_folder(spark):
+    rows = {r.kind: r for r in C.describe(sources(spark, ("depot-lake", "//Brakes/2026/")), MONDAY).collect()}
+    table, folder = rows["mltable"], rows["uri_folder"]
+    assert (table.name, folder.name) == ("depot-lake-Brakes-2026-mltable", "depot-lake-Brakes-2026-uri")
+    assert {(r.version, r.datastore, r.source_path) for r in rows.values()} == {
+        (VERSION, "depot_lake", "depot-lake///Brakes/2026/")}
+    assert table.uri == "azureml://subscriptions/s1/resourcegroups/g1/workspaces/w1/datastores/depot_lake/paths///Brakes/2026/"
+    assert table.as_of.microsecond == 0 and folder.as_of is None
+
+
+def test_conflicting_names_are_rejected_and_equal_rows_kept_once(spark):
+    found = C.accepted_rows(C.describe(sources(
+        spark, ("lake", "doors/left"), ("lake", "doors-left"), ("lake", "lamps"), ("lake", "lamps"), ("lake", None)), MONDAY))
+    assert sorted(r.name for r in found.collect()) == ["lake-lamps-mltable", "lake-lamps-uri"]
+
+
+def test_registering_replaces_its_own_version_only(spark):
+    new = C.accepted_rows(C.describe(sources(spark, ("lake", "lamps")), MONDAY))
+    stale = ("lake-lamps-uri", VERSION, "uri_folder", "moved", "elsewhere", None, None, MONDAY)
+    legacy = ("lake-lamps-uri", "v3", "uri_folder", "lake", "lake/lamps", None, None, MONDAY)
+    catalog = spark.createDataFrame([stale, legacy, legacy], ASSET_VERSIONS)
+    once = C.upsert(catalog, new)
+    assert sorted((r.name, r.version, r.datastore) for r in once.collect()) == [
+        ("lake-lamps-mltable", VERSION, "lake"), ("lake-lamps-uri", VERSION, "lake"), ("lake-lamps-uri", "v3", "lake")]
+    assert sorted(map(str, C.upsert(once, new).collect())) == sorted(map(str, once.collect()))
+
+
+def test_problems_name_nulls_and_conflicts(spark):
+    places = sources(spark, ("lake", "doors/left"), ("lake", "doors-left"), ("lake", "lamps"), ("depot", None))
+    elsewhere = sources(spark, ("lake", "lamps"), account="a2").selectExpr("source_id + 10 AS source_id", "* EXCEPT (source_id)")
+    got = {r.source_id: r.problems for r in C.source_problems(places.union(elsewhere)).collect()}
+    assert got == {1: ["name_conflict"], 2: ["name_conflict"], 3: [], 4: ["null_field"], 11: []}

@@ -1,91 +1,86 @@
-"""Retrain planning on small hand-built run listings."""
+"""Retrain planning on a small run listing made up for the tests."""
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from modelrefresh.operators import planning as P
 from modelrefresh.sources.schemas import JOB_RUNS
+from modelrefresh.sources.tables import SchemaMismatch
+from modelrefresh.plans.planning import ingest_run_history
 
-AT = datetime(2023, 11, 16, 9, 0, 0, tzinfo=timezone.utc)
-CREATED = datetime(2023, 11, 15, tzinfo=timezone.utc)
-BINDINGS = [("training_data", "azureml://datastores/data/paths/train"),
-            ("validation_data", "azureml://datastores/data/paths/val")]
-
-
-def run(name, display, pos, train="azureml://datastores/data/paths/train:v1",
-        val="azureml://datastores/data/paths/val:v1", extra=None, status="Running"):
-    inputs = {}
-    if train is not ...:
-        inputs["training_data"] = train
-    if val is not ...:
-        inputs["validation_data"] = val
-    inputs.update(extra or {})
-    return (name, pos, display, "exp", status, CREATED, "cpu", inputs, {})
-
-
-@pytest.fixture()
-def runs(spark):
-    rows = [
-        run("a1", "model_20231115120000_abc", 3),
-        run("a2", "model_20231115130000_def", 2),                       # newer: the template
-        run("a3", "model_20231115140000_ghi", 1, train="azureml://wrong/path:v1"),  # newest, out of scope
-        run("b1", "other_20231115120000_x", 5),
-        run("b2", "other_20231115120000_y", 4),                         # tie: first listed wins
-        run("c1", "Upper_20231115120000_x", 6),                         # name rule rejects
-        run("d1", None, 7),                                             # null name: out of scope
-        run("e1", "edge_20231115120000_x", 8, val=None),                # null path: out of scope
-        run("f1", "fine_20231115120000_x", 9, val=...),                 # missing slot
-        run("g1", "keep_20231115120000_x", 10, extra={"config": "cfg.yaml"}),
-        run("g1", "keep_20231115120000_x", 10, extra={"config": "cfg.yaml"}),  # repeated listing
-    ]
-    return spark.createDataFrame(rows, JOB_RUNS)
-
-
-def test_plan(runs):
-    plan = {r.group_name: r for r in P.plan_retraining(runs, BINDINGS, "v2", AT).collect()}
-    assert set(plan) == {"model", "other", "keep"}
-    assert plan["model"].base_name == "a2"                 # the newest in-scope run
-    assert plan["model"].training_timestamp == "20231115130000"
-    assert plan["other"].base_name == "b2"                 # ties go to the smaller list_pos
-    assert plan["model"].inputs == {"training_data": "azureml://datastores/data/paths/train:v2",
-                                    "validation_data": "azureml://datastores/data/paths/val:v2"}
-    assert plan["keep"].inputs["config"] == "cfg.yaml"     # unbound slots are untouched
-    for r in plan.values():
-        assert r.status == "NotStarted"
-        assert r.display_name.startswith(f"{r.group_name}_20231116090000_")
-        suffix = r.display_name.rsplit("_", 1)[1]
-        assert len(suffix) == 6 and suffix.isalnum() and suffix.isascii()
-    assert len({r.name for r in plan.values()}) == 3
-
-
-def test_plan_is_stable_across_reruns_and_partitionings(runs):
-    a = P.plan_retraining(runs, BINDINGS, "v2", AT)
-    b = P.plan_retraining(runs.repartition(7, "name"), BINDINGS, "v2", AT)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
-
-
-def test_prefix_narrows_groups(runs):
-    plan = P.plan_retraining(runs, BINDINGS, "v2", AT, model_name_prefix="other")
-    assert [r.group_name for r in plan.collect()] == ["other"]
-
-
-def test_empty_bindings_keep_every_named_run(runs):
-    plan = P.plan_retraining(runs, [], "v2", AT)
-    groups = {r.group_name: r.base_name for r in plan.collect()}
-    assert groups["model"] == "a3"                         # the newest run, now in scope
-    assert {"edge", "fine"} <= set(groups)
-
-
-def test_asset_prefix_has_no_boundary(spark):
-    rows = [run("x1", "model_20231115120000_abc", 1, train="azureml://datastores/data/paths/train-old:1")]
-    plan = P.plan_retraining(spark.createDataFrame(rows, JOB_RUNS), BINDINGS, "v2", AT).collect()
-    assert plan[0].inputs["training_data"] == "azureml://datastores/data/paths/train:v2"
-
-
-def test_no_runs_in_scope(spark, runs):
-    empty = P.plan_retraining(runs.where(F.lit(False)), BINDINGS, "v2", AT)
-    assert empty.isEmpty()
+MONDAY = datetime(2026, 3, 2, 8, tzinfo=timezone.utc)
+WEAR, CHECK = "azureml:depot-brakes-mltable", "azureml:depot-brakes-uri"
+WATCHED = (("training_data", WEAR), ("validation_data", CHECK))
+
+
+def listing(spark, *runs):
+    """Runs given as ``(name, display name, inputs)``, listed in this order."""
+    return spark.createDataFrame(
+        [(name, pos, display, f"exp-{name}", "Completed", MONDAY, "pool", inputs, {"owner": name})
+         for pos, (name, display, inputs) in enumerate(runs)], JOB_RUNS)
+
+
+def reads(version, **other):
+    return {"training_data": f"{WEAR}:{version}", "validation_data": f"{CHECK}:{version}", **other}
+
+
+def templates(plan):
+    return {r.group_name: r.base_name for r in plan.collect()}
+
+
+def test_a_group_falls_back_to_its_newest_run_in_scope(spark):
+    runs = listing(spark,
+                   ("raw", "brakes_20260223080000_k", reads(7) | {"training_data": "azureml://datastores/depot/paths/x"}),
+                   ("half", "brakes_20260216080000_k", {"training_data": f"{WEAR}:6"}),
+                   ("nopath", "brakes_20260209080000_k", reads(5) | {"validation_data": None}),
+                   ("good", "brakes_20260202080000_k", reads(4)),
+                   ("older", "brakes_20260126080000_k", reads(3)))
+    assert templates(P.plan_retraining(runs, WATCHED, "9", MONDAY)) == {"brakes": "good"}
+    assert templates(P.plan_retraining(runs, (), "9", MONDAY)) == {"brakes": "raw"}
+
+
+def test_equal_stamps_go_to_the_run_listed_first(spark):
+    runs = listing(spark, ("second", "doors_20260202080000_b", reads(1)), ("third", "doors_20260202080000_a", reads(1)))
+    assert templates(P.plan_retraining(runs, WATCHED, "9", MONDAY)) == {"doors": "second"}
+    assert templates(P.plan_retraining(runs.union(runs), WATCHED, "9", MONDAY)) == {"doors": "second"}
+
+
+@pytest.mark.parametrize("display", [None, "Doors_20260202080000_b", "doors_202602020800_b", "doors_20260202080000",
+                                     " doors_20260202080000_b", "d_20260202080000_b"])
+def test_names_outside_the_rule_are_never_planned(spark, display):
+    assert P.plan_retraining(listing(spark, ("x", display, reads(1))), WATCHED, "9", MONDAY).isEmpty()
+
+
+def test_a_new_run_changes_only_what_it_must(spark):
+    run = P.plan_retraining(listing(spark, ("t", "lamps_20260202080000_b", reads("old", settings="lamps.yaml"))),
+                            WATCHED, "20260302080000", MONDAY).first()
+    assert run.inputs == reads("20260302080000", settings="lamps.yaml")
+    assert (run.experiment_name, run.tags, run.status) == ("exp-t", {"owner": "t"}, "NotStarted")
+    group, stamp, suffix = run.display_name.split("_")
+    assert (group, stamp, len(suffix)) == ("lamps", "20260302080000", 6)
+
+
+def test_a_watched_value_is_a_plain_prefix(spark):
+    lookalike = reads(1) | {"training_data": f"{WEAR}-old:3"}
+    plan = P.plan_retraining(listing(spark, ("t", "lamps_20260202080000_b", lookalike)), WATCHED, "9", MONDAY)
+    assert plan.first().inputs == reads(9)
+
+
+def test_plans_repeat_and_can_be_narrowed(spark):
+    runs = listing(spark, *[(f"r{i}", f"{g}_2026020{i}080000_b", reads(1)) for i, g in enumerate(["aa", "ab", "aa2"], 1)])
+    first, again = (sorted(map(str, P.plan_retraining(r, WATCHED, "9", MONDAY).collect()))
+                    for r in (runs, runs.repartition(5)))
+    assert first == again and len(first) == 3
+    assert templates(P.plan_retraining(runs, WATCHED, "9", MONDAY, "aa,ab")) == {"aa": "r1", "ab": "r2"}
+
+
+def test_a_part_file_lacking_columns_rejects_the_listing(spark, tmp_path):
+    runs, path = listing(spark, ("t", "lamps_20260202080000_b", reads(1))).coalesce(1), f"{tmp_path}/job_runs.parquet"
+    runs.write.parquet(path)
+    assert ingest_run_history(spark, str(tmp_path)).count() == 1
+    runs.drop("tags", "compute").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        ingest_run_history(spark, str(tmp_path))

@@ -2,65 +2,54 @@
 
 from __future__ import annotations
 
+import pytest
+from conftest import data_dir
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from modelrefresh.operators import waves as W
-from modelrefresh.sources.schemas import STATUS_EVENTS, WAVE_RUNS
+from modelrefresh.plans import monitoring
+from modelrefresh.sources.schemas import STATUS_EVENTS
 from modelrefresh.sources.tables import read_table
-from modelrefresh.session import ship_package
 from modelrefresh.streaming import ingest as I
 from modelrefresh.streaming import monitor as M
 
 
-def land_in_pieces(spark, root, tmp_path, pieces=6):
-    """Copy the events into a landing folder as several files, in arrival order."""
-    landing = tmp_path / "tables"
+@pytest.fixture(scope="module")
+def landing(spark, tmp_path_factory):
+    """The tables with the events in four files that follow their arrival."""
+    folder, root = str(tmp_path_factory.mktemp("landing")), data_dir("0.01")
     events = read_table(spark, root, "status_events")
-    ranked = events.withColumn("piece", F.ntile(pieces).over(Window.orderBy("received_at", "event_id")))
-    for i in range(1, pieces + 1):
+    ranked = events.withColumn("piece", F.ntile(4).over(Window.orderBy("received_at", "event_id")))
+    for i in range(1, 5):
         (ranked.where(F.col("piece") == i).drop("piece").coalesce(1)
-         .write.parquet(str(landing / "status_events" / f"part{i:02d}")))
-    read_table(spark, root, "wave_runs").write.parquet(str(landing / "wave_runs.parquet"))
-    return str(landing)
+         .write.mode("append").parquet(f"{folder}/status_events.parquet"))
+    for name in ("wave_runs", "retrain_configs"):
+        read_table(spark, root, name).write.parquet(f"{folder}/{name}.parquet")
+    return folder
 
 
-def test_monitor_over_many_micro_batches_equals_batch(spark, tmp_path):
-    ship_package(spark)
-    root = data_dir("0.01")
-    landing = land_in_pieces(spark, root, tmp_path)
-    events = (spark.readStream.schema(STATUS_EVENTS).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", "true").parquet(f"{landing}/status_events"))
-    control = str(tmp_path / "control")
-    waves = spark.read.schema(WAVE_RUNS).parquet(f"{landing}/wave_runs.parquet")
-    M.publish_wave_starts(waves, control)
-    out, ck = str(tmp_path / "verdicts"), str(tmp_path / "ck")
+@pytest.mark.parametrize("live, batch, stop_first", [
+    (M.monitor_waves_stream, monitoring.wave_outcomes, False),
+    (M.wave_outcomes_stream_by_config, monitoring.wave_outcomes_by_config, True)])
+def test_monitor_by_the_file_equals_batch(spark, landing, live, batch, stop_first):
+    got = live(spark, landing, files_per_batch=1, stop_first=stop_first)
+    want = batch(spark, data_dir("0.01")).select(got.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
 
-    def run():
-        q = (M.verdict_stream(events, M.control_stream(spark, control), M.control_stream(spark, control),
-                              M.wave_membership(waves)).writeStream
-             .format("parquet").option("path", out).option("checkpointLocation", ck)
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
-        return q
+def test_settling_poll():
+    def event(status):
+        return [0, 0, 0, status]
 
-    q = run()
-    assert len(q.recentProgress) >= 6                        # one file per micro-batch
-    M.publish_clock(spark, control, 1_900_000_000_000_000)     # a time in 2030
-    run()
-    got = spark.read.schema(M.VERDICT_SCHEMA).parquet(out)
-    want = W.wave_outcomes(read_table(spark, root, "wave_runs"),
-                           read_table(spark, root, "status_events"), 2700, 10)
-    cols = ["wave_id", "started_at", "n_runs", "outcome", "settled_tick", "settled_at", "n_failed"]
-    assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
+    polls = {3: {"a": event("Failed")}, 5: {"b": event("Completed")}, 9: {"a": event("Completed")}}
+    assert M.settling_poll(["a", "b"], polls, {"Failed"}) == (5, 1)      # a is failed when b is done
+    assert M.settling_poll(["a", "b"], polls, set()) == (9, 0)           # waits for a to recover
+    assert M.settling_poll(["a", "b", "c"], polls, {"Failed"}) is None   # c never starts
 
 
-def test_ingest_and_current_status_over_many_micro_batches(spark, tmp_path):
+def test_ingest_and_current_status_over_many_micro_batches(spark, landing, tmp_path):
     root = data_dir("0.01")
-    landing = land_in_pieces(spark, root, tmp_path)
-    stream = (spark.readStream.schema(STATUS_EVENTS).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", "true").parquet(f"{landing}/status_events"))
+    stream = (spark.readStream.schema(STATUS_EVENTS).option("maxFilesPerTrigger", 1).parquet(f"{landing}/status_events.parquet"))
     table, ck = str(tmp_path / "events"), str(tmp_path / "ck")
     I.start_ingest(stream, table, ck).awaitTermination()
     got = spark.read.schema(STATUS_EVENTS).parquet(table)
