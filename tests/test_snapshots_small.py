@@ -94,3 +94,26 @@ def test_changes_between_match_two_snapshots(spark):
         elif (old[e][2], old[e][7:]) != (new[e][2], new[e][7:]):
             want[e] = "changed"
     assert got == want
+
+
+def test_pins_read_the_same_from_a_compacted_log(spark):
+    rows = random_log(11)
+    times = sorted(r[4] for r in rows)
+    kept_pins = [times[i] for i in (40, 41, 200, 300)]
+    pins = spark.createDataFrame([("p", at) for at in kept_pins], "path string, as_of timestamp")
+    log = spark.createDataFrame([("p", *r) for r in rows + rows[:50]], f"path string, {LOG}")
+    compacted = [tuple(r) for r in SN.needed_changes(log, pins).collect()]
+    compacted = [tuple(v.replace(tzinfo=timezone.utc) if isinstance(v, datetime) else v for v in r) for r in compacted]
+    assert len(compacted) < len(rows)
+    for at in [*kept_pins, times[350], times[-1]]:
+        assert replay(compacted, at) == replay(rows, at)
+    again = spark.createDataFrame([("p", *r) for r in compacted], f"path string, {LOG}")
+    assert SN.needed_changes(again, pins).count() == len(compacted)
+    unpinned = SN.needed_changes(log.withColumn("path", F.lit(None).cast("string")), pins)
+    assert unpinned.count() == len(rows)                            # repeated rows count once
+
+    numbers = {r["as_of"].replace(tzinfo=timezone.utc): r["pin"] for r in SN.pin_numbers(pins).collect()}
+    states = SN.row_versions(log, pins).collect()
+    for at, pin in numbers.items():
+        shown = {r.entity_id: r.commit_seq for r in states if r.first_pin <= pin <= r.last_pin}
+        assert shown == {k: r[5] for k, r in replay(rows, at).items()}

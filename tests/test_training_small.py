@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from modelrefresh.operators import training as T
@@ -70,3 +71,13 @@ def test_custom_trainer_matches_numpy_and_isolates_failures(spark):
     assert got["small"].status == "Completed"
     assert got["const"].status == "Failed"                          # singular: constant feature
     assert got["none"].status == "Failed" and got["none"].n_rows == 0
+
+
+def test_merged_summaries_equal_one_summary():
+    trainer = T.LinearTrainer()
+    frame = pd.DataFrame([r for r in make_rows(9) if r[0] == "hot"], columns=["g", *trainer.columns])
+    parts = [trainer.partial(frame.iloc[i::7]) for i in range(7)]
+    merged = trainer.merge([trainer.merge(parts[:3]), trainer.merge(parts[3:])])
+    whole, stepwise = trainer.finish(trainer.partial(frame)), trainer.finish(merged)
+    assert stepwise["n_rows"] == whole["n_rows"]
+    assert stepwise["coefficients"] == pytest.approx(whole["coefficients"])
