@@ -14,13 +14,14 @@ import functools
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelrefresh.errors import RejectedSource, SomeJobsFailed, TimeoutReached
 from modelrefresh.functions import assets as A
+from modelrefresh.operators import catalog as C
 from modelrefresh.operators import planning as P
 from modelrefresh.operators import snapshot as SN
 from modelrefresh.operators import training as T
@@ -37,6 +38,8 @@ from modelrefresh.sources.tables import input_identity, read_table
 log = logging.getLogger(__name__)
 
 TRAINING_SLOT = "training_data"
+# The first week of the half-year backfill.
+FIRST_MONDAY = datetime(2026, 1, 12, 8, tzinfo=timezone.utc)
 RESULT_COLUMNS = ["group_name", "training_timestamp", "base_name", "name", "display_name",
                   "inputs", "n_rows", "slope", "intercept", "status"]
 
@@ -463,6 +466,15 @@ def config_versions(spark: SparkSession, root: str, configs: DataFrame) -> DataF
     return common.join(pins, ["train", "version"]).select("config_id", "version", "path", "as_of")
 
 
+def fits_per_pin(spark: SparkSession, root: str, pins: DataFrame) -> DataFrame:
+    """The least-squares fit of every group at every pin ``(path, as_of)``, in one pass over the change log."""
+    changes = logged_paths(spark, root).join(pins.select("path").distinct(), "path", "left_semi")
+    rows = SN.row_versions(changes.drop("source_id", "event_time"), pins).where(T.usable())
+    shown = rows.withColumn("pin", F.explode(F.sequence("first_pin", "last_pin")))
+    return (T.least_squares_stats(shown, ("path", "pin", "model_group"))
+            .join(SN.pin_numbers(pins), ["path", "pin"]).drop("pin"))
+
+
 def retrain_all_configs(spark: SparkSession, root: str, at: datetime = SCHEDULED_AT) -> DataFrame:
     """Retrain, for every valid configuration at once, its groups on its own newest version.
 
@@ -484,11 +496,7 @@ def retrain_all_configs(spark: SparkSession, root: str, at: datetime = SCHEDULED
                             "version").join(versions.select("config_id", "path", "as_of"),
                                             "config_id")
     pins = versions.select("path", "as_of").distinct()
-    changes = logged_paths(spark, root).join(pins.select("path").distinct(), "path", "left_semi")
-    rows = SN.row_versions(changes.drop("source_id", "event_time"), pins).where(T.usable())
-    shown = rows.withColumn("pin", F.explode(F.sequence("first_pin", "last_pin")))
-    stats = (T.least_squares_stats(shown, ("path", "pin", "model_group"))
-             .join(SN.pin_numbers(pins), ["path", "pin"]).drop("pin"))
+    stats = fits_per_pin(spark, root, pins)
     fitted = T.fit_plan(plan, stats, [("path", "path"), ("as_of", "as_of"),
                                       ("group_name", "model_group")])
     written, _ = write_once(spark, job_dir(spark, "trained-all", root, input_identity(
@@ -496,3 +504,57 @@ def retrain_all_configs(spark: SparkSession, root: str, at: datetime = SCHEDULED
                             lambda: fitted.select("config_id", "group_name", "name", "n_rows",
                                                   "slope", "intercept", "status"))
     return written
+
+
+def backfill_weekly_refreshes(spark: SparkSession, root: str, first: datetime = FIRST_MONDAY,
+                              last: datetime = SCHEDULED_AT) -> DataFrame:
+    """Register a version every week and retrain each configuration's groups on it.
+
+    A week's templates are the runs listed by then and the configuration's own
+    new runs of the weeks before. A new run is in scope again and the newest of
+    its group's own, so every week's template follows from the listing alone
+    and all weeks are planned and trained in one pass.
+    """
+    weeks = [first + timedelta(days=7 * i) for i in range((last - first).days // 7 + 1)]
+    state = input_identity(spark, root, "data_sources", "asset_versions", "retrain_configs", "job_runs", "feature_log")
+    base = job_dir(spark, "backfill", root, state, A.utc(first).isoformat(), A.utc(last).isoformat())
+    sources = read_table(spark, root, "data_sources")
+    registered, _ = write_once(spark, f"{base}/registered", lambda: C.accepted_rows(
+        functools.reduce(DataFrame.unionByName, [C.describe(sources, at) for at in weeks])))
+    write_once(spark, f"{base}/catalog", lambda: C.upsert(read_table(spark, root, "asset_versions"), registered))
+
+    configs = runnable_configs(spark, root)
+    names = (configs.select("config_id", F.explode("data_assets").alias("b"))
+             .select("config_id", (F.col("b.name") == TRAINING_SLOT).alias("trains"), A.reference_body(F.col("b.value")).alias("name")))
+    known = registered.select("name").distinct().withColumn("known", F.lit(True))
+    usable = (names.join(known, "name", "left").groupBy("config_id")
+              .agg(F.max(F.when(F.col("trains"), F.col("name"))).alias("name"), F.count_if(F.col("known").isNull()).alias("n_unknown"))
+              .where(F.col("name").isNotNull() & (F.col("n_unknown") == 0)).select("config_id", "name"))
+
+    def build() -> DataFrame:
+        calendar = spark.createDataFrame([(i, A.version_of(at), A.utc(at)) for i, at in enumerate(weeks)],
+                                         "week int, version string, at timestamp")
+        runs = scope_per_config(read_table(spark, root, "job_runs"), configs.join(usable, "config_id", "left_semi"))
+        # The first week that sees a run, and the greatest stamp among the runs each week sees first.
+        since = F.greatest(F.lit(0), F.ceil((F.unix_micros("created_at") - F.lit(int(A.utc(first).timestamp()) * 1_000_000))
+                                            / F.lit(7 * 86_400_000_000)).cast("int"))
+        listed = (runs.withColumn("since", since).where(F.col("since") < len(weeks))
+                  .groupBy("config_id", "group_name", "since").agg(F.max("training_timestamp").alias("stamp")))
+        by_week = Window.partitionBy("config_id", "group_name").orderBy("since")
+        spans = listed.select(
+            "config_id", "group_name", "since", F.max("stamp").over(by_week).alias("stamp"),
+            F.min("since").over(by_week).alias("start"), F.lead("since", 1, len(weeks)).over(by_week).alias("until"))
+        best = spans.select("config_id", "group_name", "stamp", "start",
+                            F.explode(F.sequence("since", F.col("until") - 1)).alias("week"))
+        own = calendar.select((F.col("week") + 1).alias("week"), F.col("version").alias("own_stamp"))
+        from_new = F.coalesce((F.col("week") > F.col("start")) & (F.col("own_stamp") >= F.col("stamp")), F.lit(False))
+        tables = registered.where(F.col("kind") == A.TABLE_KIND).select("name", "version", F.col("source_path").alias("path"), "as_of")
+        plan = (best.join(own, "week", "left").withColumn("from_new_run", from_new)
+                .withColumn("training_timestamp", F.when(F.col("from_new_run"), F.col("own_stamp")).otherwise(F.col("stamp")))
+                .join(calendar.select("week", "version"), "week").join(usable, "config_id").join(tables, ["name", "version"]))
+        pins = tables.join(usable.select("name").distinct(), "name", "left_semi").select("path", "as_of").distinct()
+        return T.fit_plan(plan, fits_per_pin(spark, root, pins), [("path", "path"), ("as_of", "as_of"), ("group_name", "model_group")]).select(
+            "config_id", "version", "group_name", "training_timestamp", "from_new_run", "n_rows", "slope", "intercept", "status")
+
+    done, _ = write_once(spark, f"{base}/trained", build)
+    return done
