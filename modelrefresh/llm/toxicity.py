@@ -20,6 +20,10 @@ TRAIN_ROWS = 8000
 # A word or stem counts if toxic texts hold it this many standard deviations more often than expected.
 MIN_DEVIATIONS = 5.0
 STEPS = 300
+# Log-odds that a sentence's words have to outweigh before it looks toxic.
+BIAS = -10.0
+# The chance that a text is labelled toxic for something other than its words; only used in learning.
+OTHER_CAUSE = 0.1
 REJECT_AT = 0.7
 
 
@@ -44,8 +48,8 @@ class ToxicityModel:
             place, bucket = word_features(found)
             weighty = self.weights[bucket] != 0
             sentence, bucket = once_per_sentence(found.sentence[place[weighty]], bucket[weighty])
-            z = np.bincount(sentence, self.weights[bucket], found.n_sentences) + self.bias
-            yield first, found.owner(), sigmoid(z), found
+            z = np.bincount(sentence, self.weights[bucket], found.n_sentences)
+            yield first, found.owner(), added_chance(z, self.bias), found
 
 
 def once_per_sentence(sentence: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,9 +62,15 @@ def sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
+def added_chance(z: np.ndarray, bias: float) -> np.ndarray:
+    """The chance that its words make a sentence toxic: 0 without weighted words, so that length alone adds nothing."""
+    base = sigmoid(bias)
+    return np.maximum(0, (sigmoid(z + bias) - base) / (1 - base))
+
+
 def noisy_or(owner: np.ndarray, p: np.ndarray, n: int) -> np.ndarray:
     """The chance that at least one of a text's sentences is toxic; 0 for a text without sentences."""
-    return -np.expm1(np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-12)), n))
+    return np.abs(np.expm1(np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-12)), n)))
 
 
 def telling_features(texts: list[bytes], toxic: np.ndarray) -> np.ndarray:
@@ -84,7 +94,7 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> ToxicityModel:
     A text is toxic if any sentence is: the sentences' probabilities are
     combined by noisy-or, and the likelihood of the text labels is climbed
     with per-weight step sizes. A toxic text's gradient goes to the sentences
-    that already look worst.
+    that already look worst. Sentences without telling words count for nothing.
     """
     size = 1 << BUCKET_BITS
     telling = telling_features(texts, toxic)
@@ -98,24 +108,23 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> ToxicityModel:
         sentences.append(sentence + n)
         buckets.append(bucket)
         n += found.n_sentences
-    weights, bias = np.zeros(size), -4.0
+    weights = np.zeros(size)
     if not n:
-        return ToxicityModel(weights.astype(np.float32), -30.0)
+        return ToxicityModel(weights.astype(np.float32), BIAS)
     owner, sentence = np.concatenate(owners), np.concatenate(sentences)
     names, feature = np.unique(np.concatenate(buckets), return_inverse=True)
     label = toxic[owner].astype(bool)
-    w, speed, bias_speed = np.zeros(len(names)), np.full(len(names), 1e-8), 1e-8
+    w, speed = np.zeros(len(names)), np.full(len(names), 1e-8)
     for _ in range(STEPS):
-        p = sigmoid(np.bincount(sentence, w[feature], n) + bias)
-        whole = noisy_or(owner, p, len(texts))[owner]
-        pull = np.where(label, p * (1 - whole) / np.maximum(whole, 1e-9), -p)
+        z = np.bincount(sentence, w[feature], n)
+        p = sigmoid(z + BIAS)
+        whole = (1 - (1 - OTHER_CAUSE) * (1 - noisy_or(owner, added_chance(z, BIAS), len(texts))))[owner]
+        pull = np.where(label, p * (1 - whole) / whole, -p)
         slope = np.bincount(feature, pull[sentence], len(names)) - 0.05 * w
         speed += slope * slope
         w += 0.5 * slope / np.sqrt(speed)
-        bias_speed += pull.sum() ** 2
-        bias += 0.5 * pull.sum() / np.sqrt(bias_speed)
     weights[names] = w
-    return ToxicityModel(weights.astype(np.float32), float(bias))
+    return ToxicityModel(weights.astype(np.float32), BIAS)
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -286,6 +286,10 @@ def test_toxicity_learns_sentences_from_text_labels(spark, no_docs):
     assert all(len(found[i].sentences) == 1 for i, _, t in held_out if t and found[i].score >= 0.7)
     assert found[1000].score == found[1001].score == 0
     assert 1001 in by_id(toxicity.drop_toxic(table, model))
+    # Length alone is harmless, and hides nothing.
+    plain = "A plain line of text. " * 100_000
+    long = spark.createDataFrame([(1, plain), (2, plain + rows[5][1])], "doc_id bigint, text string")
+    assert [r.doc_id for r in toxicity.drop_toxic(long, model).collect()] == [1]
     untaught = toxicity.train(no_docs, table.select("doc_id", "toxic").limit(0))
     assert toxicity.score_documents(table, untaught).filter("score > 0.01").count() == 0
 
