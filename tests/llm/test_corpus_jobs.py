@@ -268,6 +268,22 @@ def test_extraction_keeps_the_article_only(spark):
     assert extraction.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_names_drop_no_part_of_the_article():
+    # Made-up pages: names that only contain the word for a menu or notice, and wrappers that hold the article.
+    body = "<h1>Title</h1><p>A first paragraph that is long enough to be the text of a page.</p>"
+    more = '<section id="related-work"><h2 id="search">Search</h2><p>Others did it.</p></section>'
+    text = "Title\nA first paragraph that is long enough to be the text of a page.\nSearch\nOthers did it."
+    aside = '<div class="related-posts"><p>Read this too.</p></div><div id="cookie-banner">We use cookies.</div>'
+    for wrapper in ("content no-sidebar", "site has-sidebar", "sidebar", "widget main"):
+        for tag in ("article", "main", "div"):
+            page = f'<body><div class="{wrapper}"><{tag}>{body}{more}{aside}</{tag}></div></body>'
+            assert extraction.main_text(page) == text, (wrapper, tag)
+    thread = f'<div class="comments"><article><p>{"A reader wrote a lot. " * 50}</p></article></div>'
+    assert extraction.main_text(f"<div>{body}{more}</div>{thread}") == text
+    cards = '<div class="related"><article><p>One card.</p></article><article><p>Another card.</p></article></div>'
+    assert extraction.main_text(f"<div>{body}{more}</div>{cards}") == text
+
+
 def test_toxicity_learns_sentences_from_text_labels(spark, no_docs):
     # Made-up texts: "badword" and words that start with "nasty" mark the toxic ones.
     rng = np.random.default_rng(1)
