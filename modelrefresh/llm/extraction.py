@@ -198,14 +198,21 @@ def parse(html: str, wrappers: frozenset[int] = frozenset()) -> PageLines:
     return parser
 
 
+def shared_start(paths: list[tuple[int, ...]]) -> tuple[int, ...]:
+    """The longest start that all paths have in common."""
+    first, last = min(paths, default=()), max(paths, default=())
+    n = next((i for i, (a, b) in enumerate(zip(first, last)) if a != b), min(len(first), len(last)))
+    return first[:n]
+
+
 def main_text(html: str) -> str:
     """The article of one page, a line per block.
 
-    Every line outside menus, notices and the like gets the ratio of its
-    unlinked characters to its tags. Smoothed ratios above the threshold (the
-    smaller of their mean and standard deviation) are clusters of content; the
-    containers that hold most of it give the whole region, so that short lines
-    between long ones stay.
+    Pages that mark their article are taken at their word. On others, every
+    line outside menus, notices and the like gets the ratio of its unlinked
+    characters to its tags. Smoothed ratios above the threshold (the smaller of
+    their mean and standard deviation) are clusters of content; the innermost
+    container around all of them is the article, with every line in it.
     """
     parser = parse(html)
     if wrappers := parser.find_wrappers():
@@ -213,20 +220,14 @@ def main_text(html: str) -> str:
     lines = [(line, text) for line in parser.lines if (text := " ".join("".join(line.text).split()))]
     if not lines:
         return ""
-    if parser.main:
-        marked = [(line, text) for line, text in lines if not parser.main.isdisjoint(line.containers)]
-        lines = marked or lines
-    ratios = smooth(np.array([max(0, len(text) - line.linked) / line.tags for line, text in lines]))
-    content = ratios >= min(ratios.mean(), ratios.std() or ratios.mean())
-    mass: dict[int, float] = {}
-    for (line, text), chosen in zip(lines, content):
-        if chosen:
-            home = line.containers[-1] if line.containers else 0
-            mass[home] = mass.get(home, 0) + len(text)
-    regions = {home for home, size in mass.items() if size >= 0.2 * max(mass.values())}
-    if parser.main:
-        regions |= parser.main
-    return "\n".join(text for line, text in lines if not regions.isdisjoint(line.containers or (0,)))
+    marked = [text for line, text in lines if not parser.main.isdisjoint(line.containers)]
+    if marked:
+        return "\n".join(marked)
+    unlinked = np.array([max(0, len(text) - line.linked) for line, text in lines])
+    ratios = smooth(unlinked / np.array([line.tags for line, _ in lines]))
+    content = (ratios >= min(ratios.mean(), ratios.std() or ratios.mean())) & (unlinked > 0)
+    region = shared_start([line.containers for (line, _), chosen in zip(lines, content) if chosen])
+    return "\n".join(text for line, text in lines if line.containers[:len(region)] == region)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

@@ -284,6 +284,18 @@ def test_names_drop_no_part_of_the_article():
     assert extraction.main_text(f"<div>{body}{more}</div>{cards}") == text
 
 
+def test_short_parts_of_an_unmarked_article_stay():
+    # Made-up pages whose article has a container for each part, most of them far shorter than the longest.
+    parts = ["A title", "A long part of the text. " * 40, *[f"Short part {i}." for i in range(12)], "The end."]
+    expected = "\n".join(p.strip() for p in parts)
+    for tag in ("div", "section"):
+        article = "".join(f"<{tag}><p>{p}</p></{tag}>" for p in parts)
+        links = "".join(f'<div><a href="/{i}">Page {i}</a></div>' for i in range(5))
+        assert extraction.main_text(f"<body><div>{links}</div><div>{article}</div></body>") == expected
+    cells = "".join(f"<tr><td>{p}</td></tr>" for p in parts)
+    assert extraction.main_text(f"<body><table>{cells}</table></body>") == expected
+
+
 def test_toxicity_learns_sentences_from_text_labels(spark, no_docs):
     # Made-up texts: "badword" and words that start with "nasty" mark the toxic ones.
     rng = np.random.default_rng(1)
