@@ -12,9 +12,11 @@ WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 SYMBOLS = "[#*$%&|<>]"
-# A line is boilerplate of a host if over this share of its documents, and this many, have it.
-LINE_SHARE = 0.02
+# A line is boilerplate of a host if this many of its documents have it. Shorter lines, such as common headings,
+# also need over this share of its documents.
 LINE_DOCUMENTS = 10
+LONG_LINE_WORDS = 5
+LINE_SHARE = 0.02
 # A document is depleted if fewer words than MIN_WORDS or than this share are left.
 SHARE_LEFT = 0.3
 # A line that most documents share is looked up in so many slices.
@@ -73,13 +75,18 @@ def document_measures(docs: DataFrame, id_col: str, text_col: str, host_col: str
 
 
 def frequent_lines(measures: DataFrame, line_share: float, line_documents: int) -> DataFrame:
-    """Keys of the lines that too many of their host's documents have; copies of a text count once."""
+    """Keys of the lines that too many of their host's documents have; copies of a text count once.
+
+    Long lines have a fixed limit, so that other documents of the host never hide them.
+    """
     hosts = (measures.groupBy(F.xxhash64("host").alias("host_key"))
              .agg(F.count_distinct("text_hash").alias("host_docs")))
-    return (measures.select(F.xxhash64("host").alias("host_key"), "text_hash", F.explode("lines.key").alias("key"))
-            .groupBy("host_key", "key").agg(F.count_distinct("text_hash").alias("line_docs"))
+    return (measures.select(F.xxhash64("host").alias("host_key"), "text_hash", F.explode("lines").alias("line"))
+            .groupBy("host_key", F.col("line.key").alias("key"), F.col("line.words").alias("line_words"))
+            .agg(F.count_distinct("text_hash").alias("line_docs"))
             .filter(F.col("line_docs") >= line_documents)
-            .join(hosts, "host_key").filter(F.col("line_docs") > line_share * F.col("host_docs"))
+            .join(hosts, "host_key")
+            .filter((F.col("line_words") >= LONG_LINE_WORDS) | (F.col("line_docs") > line_share * F.col("host_docs")))
             .select("key"))
 
 

@@ -346,3 +346,7 @@ def test_quality_rules(spark, docs, no_docs):
     assert {r.doc_id for r in line_rules.line_rules(pages).filter("not kept").collect()} == set(range(100, 105))
     cleaned = by_id(line_rules.cleaned_documents(pages))
     assert cleaned[0].text == rows[0][1].split("\n")[0] and cleaned[200].text == rows[-1][1]
+    # Other documents of the host do not hide the notice.
+    others = [(1000 + i, " ".join(f"other{i}x{k}" for k in range(12)), "h") for i in range(2500)]
+    more = pages.union(spark.createDataFrame(others, pages.schema))
+    assert {r.doc_id for r in line_rules.line_rules(more).filter("not kept").collect()} == set(range(100, 105))
