@@ -198,15 +198,21 @@ def refresh_and_retrain(spark: SparkSession, root: str, at: datetime,
     return refresh(spark, root, at, tuple(bindings) if bindings else DEFAULT_BINDINGS).rows
 
 
-def monitor_waves(status_stream: DataFrame, control_clock: DataFrame, control_starts: DataFrame,
-                  wave_runs: DataFrame, timeout_s: int, delay_s: int, lateness_s: int,
-                  failed_statuses: Sequence[str] = ("Failed",)) -> DataFrame:
+def monitor_waves(wave_runs: DataFrame, status_stream: DataFrame, wave_starts: DataFrame, timeout_s: int,
+                  delay_s: int, lateness_s: int, failed_statuses: Sequence[str] = ("Failed",),
+                  clock: DataFrame | None = None) -> DataFrame:
     """Live wave verdicts from a status-event stream: one final row per wave.
 
-    ``control_clock`` and ``control_starts`` are two readers of the control
-    feed (see :mod:`modelrefresh.streaming.monitor`); the result is a
-    streaming DataFrame for an append-mode sink.
+    ``wave_starts`` streams the records that
+    :func:`modelrefresh.streaming.monitor.publish_wave_starts` appends for every
+    submitted wave, and ``clock``, where no events flow for long, those of
+    ``publish_clock``. The result is a streaming DataFrame for an append-mode sink;
+    a wave appears once its verdict can no longer change.
     """
-    from modelrefresh.streaming.monitor import verdict_stream, wave_membership
-    return verdict_stream(status_stream, control_clock, control_starts, wave_membership(wave_runs),
-                          timeout_s, delay_s, lateness_s, failed_statuses)
+    from modelrefresh.session import ship_package
+    from modelrefresh.streaming.monitor import verdict_stream
+    if delay_s <= 0:
+        raise ValueError("the poll delay must be positive")
+    ship_package(status_stream.sparkSession)
+    return verdict_stream(status_stream, wave_starts, W.wave_members(wave_runs, timeout_s, delay_s), clock=clock,
+                          lateness_s=lateness_s, failed_statuses=failed_statuses)

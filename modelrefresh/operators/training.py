@@ -22,7 +22,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 COMPLETED, FAILED = "Completed", "Failed"
@@ -53,6 +53,48 @@ def least_squares_stats(rows: DataFrame, group_cols: Sequence[str] = ("model_gro
             .agg(*fit_aggregates(F.col(label), F.col(feature))))
 
 
+def aligned_runs(first: str, last: str) -> Column:
+    """The positions from ``first`` (1 or more) to ``last`` as runs ``start, width``.
+
+    Widths are powers of two and starts are aligned to them, as in a segment
+    tree: a span of n positions has at most two runs of each width, and spans
+    that overlap share most of theirs.
+    """
+    return F.expr(f"""flatten(transform(sequence(0, length(bin({last} - {first} + 1)) - 1), h -> transform(filter(array(
+        struct(shiftright({first} - 1 + shiftleft(1, h) - 1, h) AS l, shiftright({last}, h) AS r, true AS left),
+        struct(shiftright({first} - 1 + shiftleft(1, h) - 1, h) AS l, shiftright({last}, h) AS r, false AS left)),
+        s -> s.l < s.r AND if(s.left, s.l, s.r) % 2 = 1),
+        s -> struct(shiftleft(if(s.left, s.l, s.r - 1), h) + 1 AS start, shiftleft(1, h) AS width))))""")
+
+
+def least_squares_over_spans(rows: DataFrame, group_cols: Sequence[str], first: str, last: str, at: str,
+                             label: str = "label", feature: str = "f_load") -> DataFrame:
+    """As :func:`least_squares_stats`, at every position ``at`` where rows are present from ``first`` to ``last``.
+
+    A row adds to the few aligned runs of positions that make up its span, not
+    to each position. The moments of a run are centred on its own means, and runs
+    are put together around their common mean, so nothing is ever taken off a
+    sum and a fit is as precise as one over the position's rows.
+    """
+    y, x = F.col(label), F.col(feature)
+    runs = (rows.where(usable(label, feature)).select(*group_cols, label, feature, F.inline(aligned_runs(first, last)))
+            .groupBy(*group_cols, "start", "width")
+            .agg(F.count("*").alias("n"), F.avg(x).alias("mx"), F.avg(y).alias("my"), F.regr_sxx(y, x).alias("sxx"),
+                 F.regr_sxy(y, x).alias("sxy"), F.min(x).alias("low"), F.max(x).alias("high")))
+    shown = runs.withColumn(at, F.explode(F.expr("sequence(start, start + width - 1)")))
+    centre = Window.partitionBy(*group_cols, at)
+    dx = F.col("mx") - F.sum(F.col("n") * F.col("mx")).over(centre) / F.sum("n").over(centre)
+    dy = F.col("my") - F.sum(F.col("n") * F.col("my")).over(centre) / F.sum("n").over(centre)
+    total = (shown.withColumns({"dx": dx, "dy": dy}).groupBy(*group_cols, at)
+             .agg(F.sum("n").alias("n_rows"), (F.sum(F.col("n") * F.col("mx")) / F.sum("n")).alias("mx"),
+                  (F.sum(F.col("n") * F.col("my")) / F.sum("n")).alias("my"),
+                  F.sum(F.expr("sxx + n * dx * dx")).alias("sxx"), F.sum(F.expr("sxy + n * dx * dy")).alias("sxy"),
+                  (F.min("low") != F.max("high")).alias("fit_ok")))
+    slope = F.when(F.col("fit_ok"), F.col("sxy") / F.col("sxx"))
+    return total.select(*group_cols, at, "n_rows", slope.alias("slope"),
+                        (F.col("my") - slope * F.col("mx")).alias("intercept"), "fit_ok")
+
+
 def fit_plan(plan: DataFrame, stats: DataFrame, on: Sequence[tuple[str, str]]) -> DataFrame:
     """Attach each plan row's fit; a group without usable rows fails with ``n_rows`` 0.
 

@@ -197,27 +197,50 @@ def config_bindings(configs: DataFrame) -> DataFrame:
             .select("config_id", "n_bindings", F.col("b.name").alias("slot"), F.col("b.value").alias("value")))
 
 
-def scope_per_config(runs: DataFrame, configs: DataFrame) -> DataFrame:
-    """Runs paired with every configuration that has them in scope.
+def watched_inputs(runs: DataFrame, watched: DataFrame) -> DataFrame:
+    """``name`` and ``met``: the ``(slot, value)`` pairs of ``watched`` that a run's inputs start with.
 
-    A run's input paths are cut to the lengths that watched values of their
-    slot have, so both sides meet on equal slots and prefixes. A configuration
-    has the run in scope if all its bindings are met.
+    Input paths are cut to the lengths that watched values of their slot have,
+    so both sides meet on equal slots and prefixes.
     """
-    bindings = config_bindings(configs)
-    lengths = bindings.select("slot", F.length("value").alias("length")).distinct()
+    lengths = watched.select("slot", F.length("value").alias("length")).distinct()
     slots = F.concat(F.map_entries(F.coalesce("inputs", F.create_map().cast("map<string,string>"))),
                      F.array(F.struct(F.lit("").alias("key"), F.lit("").alias("value"))))
-    prefixes = (runs.select("name", F.explode(slots).alias("i"))
-                .select("name", F.col("i.key").alias("slot"), F.col("i.value").alias("path"))
-                .join(lengths, "slot")
-                .select("name", "slot", F.substring("path", F.lit(1), F.col("length")).alias("value")))
-    met = (prefixes.join(bindings, ["slot", "value"])
-           .groupBy("name", "config_id", "n_bindings").agg(F.count_distinct("slot").alias("n"))
-           .where(F.col("n") == F.col("n_bindings")).select("name", "config_id"))
-    scoped = runs.join(met, "name").join(configs.select("config_id", "data_assets", "model_name_prefix"), "config_id")
-    return P.with_name_parts(scoped.where(
-        matches_name_rule(F.col("display_name"), run_name_patterns(F.col("model_name_prefix")))))
+    return (runs.select("name", F.explode(slots).alias("i"))
+            .select("name", F.col("i.key").alias("slot"), F.col("i.value").alias("path"))
+            .join(lengths, "slot")
+            .select("name", "slot", F.substring("path", F.lit(1), F.col("length")).alias("value"))
+            .join(watched, ["slot", "value"], "left_semi")
+            .groupBy("name").agg(F.array_sort(F.collect_set(F.struct("slot", "value"))).alias("met")))
+
+
+def templates_per_config(runs: DataFrame, configs: DataFrame, *keys: str) -> DataFrame:
+    """The newest run in scope per configuration and group, and per value of the columns ``keys``.
+
+    A configuration has a run in scope if all its bindings are met and the
+    run's name follows its rule. Both are the same for all runs of a group that
+    meet the same watched inputs, so only the newest of them meets the
+    configurations. Names with further ``_`` or line breaks, which a group list
+    may split in another way, stand for themselves.
+    """
+    bindings = config_bindings(configs)
+    ruled = runs.where(matches_name_rule(F.col("display_name"), "_[0-9]{14}_"))
+    plain = F.col("display_name").rlike(r"^[^_\n]*_[0-9]{14}_[^_\n]*$")
+    narrow = P.with_name_parts(ruled).select(
+        "name", "display_name", "group_name", "training_timestamp", "list_pos", *keys,
+        F.when(~plain, F.col("display_name")).alias("own_name"))
+    met = watched_inputs(ruled, bindings.select("slot", "value").distinct())
+    newest = P.latest_per_group(narrow.join(met, "name"), "met", "own_name", *keys)
+    in_scope = (newest.select("name", F.explode("met").alias("m")).select("name", "m.*")
+                .join(bindings, ["slot", "value"])
+                .groupBy("name", "config_id", "n_bindings").agg(F.count_distinct("slot").alias("n"))
+                .where(F.col("n") == F.col("n_bindings")).select("name", "config_id"))
+    named = (newest.drop("met", "own_name").join(in_scope, "name")
+             .join(configs.select("config_id", "data_assets", "model_name_prefix"), "config_id")
+             .where(matches_name_rule(F.col("display_name"), run_name_patterns(F.col("model_name_prefix")))))
+    chosen = P.latest_per_group(named, "config_id", *keys)
+    rest = P.distinct_runs(runs.join(chosen.select("name"), "name", "left_semi")).drop(*[c for c in chosen.columns if c != "name"])
+    return chosen.join(rest, "name")
 
 
 def plan_all_configs(runs: DataFrame, configs: DataFrame, version_col: F.Column, at: datetime) -> DataFrame:
@@ -226,7 +249,7 @@ def plan_all_configs(runs: DataFrame, configs: DataFrame, version_col: F.Column,
     New run names hash in the configuration, so they are unique across the
     whole output even when two configurations plan the same group.
     """
-    templates = P.latest_per_group(scope_per_config(runs, configs), "config_id")
+    templates = templates_per_config(runs, configs)
     cols = P.new_run_columns(at, version_col, scope=F.col("config_id").cast("string"))
     values = F.map_from_entries("data_assets")
     rebound = F.transform_values("inputs", lambda slot, path: F.coalesce(

@@ -27,7 +27,7 @@ from modelrefresh.operators import snapshot as SN
 from modelrefresh.operators import training as T
 from modelrefresh.operators.status import COMPLETED, NOT_STARTED
 from modelrefresh.plans.catalog import current_catalog, register, resolve_version
-from modelrefresh.plans.planning import runnable_configs, scope_per_config, written_plan
+from modelrefresh.plans.planning import runnable_configs, templates_per_config, written_plan
 from modelrefresh.plans.settings import DEFAULT_BINDINGS, DEFAULT_TIMEOUT_S, SCHEDULED_AT, SCHEDULED_VERSION
 from modelrefresh.plans.snapshots import logged_paths, lookup_asset, table_asset_rows
 from modelrefresh.session import job_dir, ship_package, state_dir
@@ -469,9 +469,8 @@ def config_versions(spark: SparkSession, root: str, configs: DataFrame) -> DataF
 def fits_per_pin(spark: SparkSession, root: str, pins: DataFrame) -> DataFrame:
     """The least-squares fit of every group at every pin ``(path, as_of)``, in one pass over the change log."""
     changes = logged_paths(spark, root).join(pins.select("path").distinct(), "path", "left_semi")
-    rows = SN.row_versions(changes.drop("source_id", "event_time"), pins).where(T.usable())
-    shown = rows.withColumn("pin", F.explode(F.sequence("first_pin", "last_pin")))
-    return (T.least_squares_stats(shown, ("path", "pin", "model_group"))
+    rows = SN.row_versions(changes.drop("source_id", "event_time"), pins)
+    return (T.least_squares_over_spans(rows, ("path", "model_group"), "first_pin", "last_pin", "pin")
             .join(SN.pin_numbers(pins), ["path", "pin"]).drop("pin"))
 
 
@@ -488,9 +487,8 @@ def retrain_all_configs(spark: SparkSession, root: str, at: datetime = SCHEDULED
     configs = runnable_configs(spark, root)
     versions = config_versions(spark, root, configs)
     runs = read_table(spark, root, "job_runs")
-    in_scope = scope_per_config(runs, configs).join(
+    templates = templates_per_config(runs, configs.join(versions, "config_id", "left_semi")).join(
         versions.select("config_id", "version"), "config_id")
-    templates = P.latest_per_group(in_scope, "config_id")
     cols = P.new_run_columns(at, F.col("version"), scope=F.col("config_id").cast("string"))
     plan = templates.select("config_id", "group_name", cols["name"].alias("name"),
                             "version").join(versions.select("config_id", "path", "as_of"),
@@ -534,12 +532,12 @@ def backfill_weekly_refreshes(spark: SparkSession, root: str, first: datetime =
     def build() -> DataFrame:
         calendar = spark.createDataFrame([(i, A.version_of(at), A.utc(at)) for i, at in enumerate(weeks)],
                                          "week int, version string, at timestamp")
-        runs = scope_per_config(read_table(spark, root, "job_runs"), configs.join(usable, "config_id", "left_semi"))
         # The first week that sees a run, and the greatest stamp among the runs each week sees first.
         since = F.greatest(F.lit(0), F.ceil((F.unix_micros("created_at") - F.lit(int(A.utc(first).timestamp()) * 1_000_000))
                                             / F.lit(7 * 86_400_000_000)).cast("int"))
-        listed = (runs.withColumn("since", since).where(F.col("since") < len(weeks))
-                  .groupBy("config_id", "group_name", "since").agg(F.max("training_timestamp").alias("stamp")))
+        runs = read_table(spark, root, "job_runs").withColumn("since", since).where(F.col("since") < len(weeks))
+        listed = templates_per_config(runs, configs.join(usable, "config_id", "left_semi"), "since").select(
+            "config_id", "group_name", "since", F.col("training_timestamp").alias("stamp"))
         by_week = Window.partitionBy("config_id", "group_name").orderBy("since")
         spans = listed.select(
             "config_id", "group_name", "since", F.max("stamp").over(by_week).alias("stamp"),

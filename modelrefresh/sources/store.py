@@ -79,6 +79,15 @@ def committed_children(spark: SparkSession, base: str) -> list[str]:
     return sorted(out)
 
 
+def committed_in_children(spark: SparkSession, base: str, name: str) -> list[str]:
+    """The committed tables ``<child>/<name>`` of every sub-folder of ``base``."""
+    fs, hpath = _fs(spark, base)
+    if not fs.exists(hpath):
+        return []
+    return sorted(done[0] for status in fs.listStatus(hpath) if status.isDirectory()
+                  and (done := committed_attempts(spark, f"{status.getPath().toString()}/{name}")))
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to a fresh folder in the shared checkpoint folder and read it back.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from modelrefresh import api
 from modelrefresh.errors import SomeJobsFailed, TimeoutReached
+from modelrefresh.operators import waves as W
 from modelrefresh.plans import monitoring, snapshots
 from modelrefresh.plans.settings import SNAPSHOT_AT
+from modelrefresh.sources.schemas import STATUS_EVENTS, WAVE_RUNS
 from modelrefresh.sources.tables import read_table
+from modelrefresh.streaming import monitor
 
 
 def test_snapshot_as_of_matches_the_job(spark):
@@ -45,6 +48,26 @@ def test_wave_operators(spark):
         monitoring.pending_runs_at_poll(spark, data_dir()).count()
 
 
+def test_monitor_waves_emits_what_can_no_longer_change(spark, tmp_path):
+    def at(seconds):
+        return datetime(2026, 4, 1, 12, tzinfo=timezone.utc) + timedelta(seconds=seconds)
+
+    # Made-up waves: one completes, one fails, one never ends before its deadline, one starts too late to be judged.
+    waves = spark.createDataFrame([(w, r, None, "g", None, at(s), 1) for w, r, s in [
+        ("done", "a", 0), ("done", "b", 0), ("failed", "c", 0), ("slow", "d", 0), ("open", "e", 9_000)]], WAVE_RUNS)
+    events = [("a", "Completed", 35), ("b", "Failed", 5), ("b", "Completed", 31), ("c", "Failed", 20), ("d", "Running", 3),
+              ("e", "Completed", 9_001), ("x", "Running", 10_000)]
+    spark.createDataFrame([(i, r, s, at(t), i, at(t), None) for i, (r, s, t) in enumerate(events)], STATUS_EVENTS).write.parquet(
+        f"{tmp_path}/events")
+    monitor.publish_wave_starts(W.wave_members(waves, 600, 10), f"{tmp_path}/starts")
+    verdicts = api.monitor_waves(
+        waves, spark.readStream.schema(STATUS_EVENTS).parquet(f"{tmp_path}/events"),
+        spark.readStream.schema(monitor.START_SCHEMA).parquet(f"{tmp_path}/starts"), 600, 10, lateness_s=3_600)
+    monitor.start_monitor(verdicts, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    found = {r.wave_id: (r.outcome, r.settled_tick, r.n_failed) for r in spark.read.parquet(f"{tmp_path}/out").collect()}
+    assert found == {"done": ("Succeeded", 4, 0), "failed": ("Failed", 2, 1), "slow": ("TimedOut", None, None)}
+
+
 def test_planning_operators(spark):
     runs = api.load_runs(spark, f"{data_dir()}/job_runs.parquet")
     scoped = api.parse_run_names(api.filter_by_assets(api.filter_by_name(runs), [

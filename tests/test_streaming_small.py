@@ -37,6 +37,32 @@ def test_monitor_by_the_file_equals_batch(spark, landing, live, batch, stop_firs
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
 
+@pytest.mark.parametrize("live, batch", [
+    (M.monitor_waves_stream, monitoring.wave_outcomes),
+    (M.monitor_waves_stream_restart, monitoring.wave_outcomes),
+    (M.wave_outcomes_stream_by_config, monitoring.wave_outcomes_by_config)])
+def test_monitor_judges_waves_that_are_added_later(spark, tmp_path, live, batch):
+    root, folder = data_dir("0.001"), str(tmp_path)
+    read_table(spark, root, "retrain_configs").write.parquet(f"{folder}/retrain_configs.parquet")
+    events = read_table(spark, root, "status_events").withColumn("piece", F.ntile(2).over(
+        Window.orderBy("received_at", "event_id")))
+    # Waves come and go in no order of time, so some have events that were read before they were known.
+    waves = read_table(spark, root, "wave_runs").withColumn("piece", F.pmod(F.xxhash64("wave_id"), F.lit(2)) + 1)
+    seen: dict = {}
+    for piece in (1, 2):
+        for name, rows in (("status_events", events), ("wave_runs", waves)):
+            rows.where(F.col("piece") == piece).drop("piece").coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+        want = {r.wave_id: str(r) for r in batch(spark, folder).collect()}
+        rows = live(spark, folder).select(batch(spark, folder).columns).collect()
+        got = {r.wave_id: str(r) for r in rows}
+        assert len(rows) == len(got) and set(got) == set(want)
+        assert {w: got[w] for w in want if w not in seen} == {w: want[w] for w in want if w not in seen}
+        assert {w: got[w] for w in seen} == seen
+        seen = got
+    again = live(spark, folder).select(batch(spark, folder).columns).collect()
+    assert sorted(map(str, again)) == sorted(seen.values())
+
+
 def test_settling_poll():
     def event(status):
         return [0, 0, 0, status]
