@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelrefresh.llm import (exact_dedup, extraction, line_rules, mixing, pieces, resampling, simhash,
+from modelrefresh.llm import (exact_dedup, extraction, line_rules, mixing, pieces, pii, resampling, simhash,
                               toxicity, url_filter, warc)
 from modelrefresh.sources.store import materialize
 
@@ -96,3 +96,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Repetition counts of every document and whether the quality rules keep it."""
     return line_rules.line_rules(_read(spark, root, "documents")).drop("removed_lines")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data: what is written as such by kind, and all spans."""
+    found = pii.personal_data(_read(spark, root, "documents"))
+    counts = [F.size(F.filter("plain", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(pii.listed(F.col("plain")), 256).alias("base_sha256"),
+                        pii.listed(F.col("spans")).alias("spans"))
