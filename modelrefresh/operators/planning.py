@@ -92,21 +92,23 @@ def rebound_inputs(bindings: Sequence[Binding], version: Column | str) -> Column
     return F.transform_values(F.col("inputs"), rebind)
 
 
-def new_run_columns(at: datetime, version: Column | str, scope: Column | None = None) -> dict[str, Column]:
-    """Name, display name and status of the clone of each template.
+def new_run_columns(at: datetime | Column, version: Column | str, scope: Column | None = None) -> dict[str, Column]:
+    """Name, display name and status of the clone of each template, made at ``at`` (to the second, if a column).
 
     Both names derive from a hash of group, version, time and scope (such as
     the configuration), so a rerun after a stop produces the same new runs.
     """
-    at = utc(at)
+    if isinstance(at, Column):
+        time, stamp = F.date_format(at, "yyyy-MM-dd'T'HH:mm:ss'+00:00'"), F.date_format(at, "yyyyMMddHHmmss")
+    else:
+        time, stamp = F.lit(utc(at).isoformat()), F.lit(version_of(at))
     version_col = F.lit(version) if isinstance(version, str) else version
-    seed = F.concat_ws("\x1f", F.col("group_name"), version_col,
-                       F.lit(at.isoformat()), scope if scope is not None else F.lit(""))
+    seed = F.concat_ws("\x1f", F.col("group_name"), version_col, time, scope if scope is not None else F.lit(""))
     digest = F.sha2(seed, 256)
     return {
         "base_name": F.col("name"),
         "name": F.concat(F.lit("retrain_"), F.substring(digest, 1, 24)),
-        "display_name": F.concat(F.col("group_name"), F.lit("_"), F.lit(version_of(at)),
+        "display_name": F.concat(F.col("group_name"), F.lit("_"), stamp,
                                  F.lit("_"), F.substring(digest, 59, 6)),
         "status": F.lit(NOT_STARTED),
     }

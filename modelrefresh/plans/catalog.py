@@ -58,17 +58,26 @@ def read_catalog(spark: SparkSession, root: str, catalog_path: str | None = None
     return spark.read.schema(ASSET_VERSIONS).parquet(catalog_path).select(CATALOG_COLUMNS)
 
 
-def current_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """The exported catalog with the rows of every registration over ``root`` so far."""
+def registrations(spark: SparkSession, root: str, journal: str | None = None) -> str:
+    """The folder that holds what the jobs over ``root`` registered; see :func:`current_catalog`."""
+    return state_dir(spark, "registered", root, *([journal] if journal else []))
+
+
+def current_catalog(spark: SparkSession, root: str, journal: str | None = None) -> DataFrame:
+    """The exported catalog with the rows of every registration over ``root`` so far.
+
+    A ``journal`` names a chain of jobs that build on each other's work and on
+    no other's; without one, all jobs that name none share their work.
+    """
     exported = read_table(spark, root, "asset_versions")
-    written = committed_children(spark, state_dir(spark, "registered", root))
+    written = committed_children(spark, registrations(spark, root, journal))
     if not written:
         return exported
     return C.upsert(exported, spark.read.schema(ASSET_VERSIONS).parquet(*written).dropDuplicates())
 
 
 def register(spark: SparkSession, root: str, at: datetime = SCHEDULED_AT,
-             catalog_path: str | None = None, publish: bool = True) -> Registration:
+             catalog_path: str | None = None, publish: bool = True, journal: str | None = None) -> Registration:
     """Register every clean source at ``at`` and publish the version.
 
     Table and folder assets of all sources go in one write of the whole new
@@ -85,7 +94,7 @@ def register(spark: SparkSession, root: str, at: datetime = SCHEDULED_AT,
     catalog, _ = write_once(spark, f"{base}/catalog", lambda: C.upsert(old, accepted))
     path = committed_attempts(spark, f"{base}/catalog")[0]
     # What this registration added, where later jobs look versions up.
-    write_once(spark, f"{state_dir(spark, 'registered', root)}/{A.version_of(at)}", lambda: accepted)
+    write_once(spark, f"{registrations(spark, root, journal)}/{A.version_of(at)}", lambda: accepted)
     version = None
     if publish:
         published, _ = write_once(

@@ -51,12 +51,18 @@ def _write_plan(spark: SparkSession, plan: DataFrame, *key) -> DataFrame:
 
 
 def written_plan(spark: SparkSession, root: str, bindings: Sequence[tuple[str, str]],
-                 version: str, at: datetime, model_name_prefix: str | None = None) -> DataFrame:
-    """The plan with the template columns each new run inherits, written once."""
+                 version: str, at: datetime, model_name_prefix: str | None = None,
+                 history: DataFrame | None = None, journal: str | None = None) -> DataFrame:
+    """The plan with the template columns each new run inherits, written once.
+
+    Templates come from the run listing, or from ``history``, the runs that the
+    jobs of ``journal`` know.
+    """
     run_name_pattern(model_name_prefix)  # reject a bad prefix before reading anything
-    runs = read_table(spark, root, "job_runs")
+    runs = read_table(spark, root, "job_runs") if history is None else history
     plan = P.plan_retraining(runs, bindings, version, at, model_name_prefix)
-    return _write_plan(spark, plan, root, input_identity(spark, root, "job_runs"), tuple(bindings), version, at, model_name_prefix)
+    return _write_plan(spark, plan, root, input_identity(spark, root, "job_runs"), tuple(bindings), version, at,
+                       model_name_prefix, journal)
 
 
 def plan_retraining(spark: SparkSession, root: str,
@@ -243,6 +249,13 @@ def templates_per_config(runs: DataFrame, configs: DataFrame, *keys: str) -> Dat
     return chosen.join(rest, "name")
 
 
+def rebound_to_configs(version: F.Column) -> F.Column:
+    """Inputs with every slot that the row's ``data_assets`` watch set to ``<value>:<version>``."""
+    values = F.map_from_entries("data_assets")
+    return F.transform_values("inputs", lambda slot, path: F.coalesce(
+        F.concat(F.try_element_at(values, slot), F.lit(":"), version), path))
+
+
 def plan_all_configs(runs: DataFrame, configs: DataFrame, version_col: F.Column, at: datetime) -> DataFrame:
     """Plans of several configurations over one run history, keyed by ``config_id``.
 
@@ -251,9 +264,7 @@ def plan_all_configs(runs: DataFrame, configs: DataFrame, version_col: F.Column,
     """
     templates = templates_per_config(runs, configs)
     cols = P.new_run_columns(at, version_col, scope=F.col("config_id").cast("string"))
-    values = F.map_from_entries("data_assets")
-    rebound = F.transform_values("inputs", lambda slot, path: F.coalesce(
-        F.concat(F.try_element_at(values, slot), F.lit(":"), version_col), path))
+    rebound = rebound_to_configs(version_col)
     return templates.select(
         "config_id", "group_name", "training_timestamp",
         cols["base_name"].alias("base_name"), cols["name"].alias("name"),

@@ -19,15 +19,15 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modelrefresh.errors import RejectedSource, SomeJobsFailed, TimeoutReached
+from modelrefresh.errors import NoJobsInScope, RejectedSource, SomeJobsFailed, TimeoutReached
 from modelrefresh.functions import assets as A
 from modelrefresh.operators import catalog as C
 from modelrefresh.operators import planning as P
 from modelrefresh.operators import snapshot as SN
 from modelrefresh.operators import training as T
 from modelrefresh.operators.status import COMPLETED, NOT_STARTED
-from modelrefresh.plans.catalog import current_catalog, register, resolve_version
-from modelrefresh.plans.planning import runnable_configs, templates_per_config, written_plan
+from modelrefresh.plans.catalog import current_catalog, register, registrations, resolve_version
+from modelrefresh.plans.planning import rebound_to_configs, runnable_configs, templates_per_config, written_plan
 from modelrefresh.plans.settings import DEFAULT_BINDINGS, DEFAULT_TIMEOUT_S, SCHEDULED_AT, SCHEDULED_VERSION
 from modelrefresh.plans.snapshots import logged_paths, lookup_asset, table_asset_rows
 from modelrefresh.session import job_dir, ship_package, state_dir
@@ -101,20 +101,24 @@ class Retraining:
     history_path: str
 
 
-def new_runs(trained: DataFrame, at: datetime, before: int = 0) -> DataFrame:
-    """The trained runs as run-history rows, each listed before position ``before``."""
+def new_runs(trained: DataFrame, at: Column, before: int = 0) -> DataFrame:
+    """The trained runs as run-history rows, created at ``at`` and each listed before position ``before``."""
     return trained.select(
         "name", (F.lit(before - 1) - F.monotonically_increasing_id()).alias("list_pos"), "display_name",
-        "experiment_name", "status", F.lit(A.utc(at)).alias("created_at"), "compute", "inputs", "tags", "base_name")
+        "experiment_name", "status", at.alias("created_at"), "compute", "inputs", "tags", "base_name")
 
 
 def retrain(spark: SparkSession, root: str,
             bindings: Sequence[tuple[str, str]] = DEFAULT_BINDINGS,
             version: str | None = None, at: datetime = SCHEDULED_AT,
             catalog: DataFrame | None = None, stop_after: str | None = None,
-            model_name_prefix: str | None = None, batches: int = 1) -> Retraining:
+            model_name_prefix: str | None = None, batches: int = 1, journal: str | None = None) -> Retraining:
     """Resolve, plan, train and record; see the module docstring.
 
+    Versions and templates come from the exported catalog and run listing. A
+    job of a ``journal`` also sees what the journal's earlier jobs registered and
+    trained, so it finds the newest of both.
+
     ``model_name_prefix`` limits retraining to a comma-separated list of groups.
     Groups are trained in ``batches``, each one pass over the training table
     that is written once, so a stop loses at most the batch in progress. The
@@ -125,15 +129,16 @@ def retrain(spark: SparkSession, root: str,
     after that step with :class:`Stopped`, as a lost driver would.
     """
     if catalog is None:
-        catalog = current_catalog(spark, root) if version else read_table(spark, root, "asset_versions")
+        catalog = current_catalog(spark, root, journal) if version or journal else read_table(spark, root, "asset_versions")
     version = version or resolve_version(spark, catalog, bindings)
-    plan = written_plan(spark, root, bindings, version, at, model_name_prefix)
+    history = run_history(spark, root, journal, before=at) if journal else None
+    plan = written_plan(spark, root, bindings, version, at, model_name_prefix, history, journal)
     if stop_after == "plan":
         raise Stopped("stopped after writing the plan")
     asset = lookup_asset(catalog, f"{A.strip_scheme(training_value(bindings))}:{version}",
                          A.TABLE_KIND)
-    key = (root, input_identity(spark, root, "job_runs", "feature_log"), tuple(bindings), version, A.utc(at).isoformat(), asset.source_path, asset.as_of,
-           model_name_prefix)
+    key = (root, input_identity(spark, root, "job_runs", "feature_log", "data_sources"), tuple(bindings), version,
+           A.utc(at).isoformat(), asset.source_path, asset.as_of, model_name_prefix, journal)
     base = job_dir(spark, "trained", *key, batches)
     started = _clock(spark, f"{base}/started")
     rows = table_asset_rows(spark, root, asset)
@@ -153,9 +158,9 @@ def retrain(spark: SparkSession, root: str,
     elapsed = (_clock(spark, f"{base}/finished") - started).total_seconds()
     if stop_after == "training":
         raise Stopped("stopped after training, before recording the new runs")
-    history = f"{state_dir(spark, 'run-history', root)}/{job_dir(spark, 'run', *key).rsplit('/', 1)[1]}"
-    record_runs(spark, root, history, trained, at)
-    return Retraining(trained.select(RESULT_COLUMNS), version, elapsed, history)
+    recorded = f"{recorded_runs(spark, root, journal)}/{job_dir(spark, 'run', *key).rsplit('/', 1)[1]}"
+    record_runs(spark, root, recorded, trained, F.lit(A.utc(at)), journal)
+    return Retraining(trained.select(RESULT_COLUMNS), version, elapsed, recorded)
 
 
 def _clock(spark: SparkSession, base: str) -> datetime:
@@ -164,10 +169,11 @@ def _clock(spark: SparkSession, base: str) -> datetime:
     return reached.first()["at"]
 
 
-def record_runs(spark: SparkSession, root: str, history: str, trained: DataFrame, at: datetime) -> None:
+def record_runs(spark: SparkSession, root: str, history: str, trained: DataFrame, at: Column,
+                journal: str | None = None) -> None:
     """Append trained runs to the run history, once per ``history`` folder."""
     write_once(spark, history, lambda: new_runs(
-        trained, at, run_history(spark, root).agg(F.min("list_pos")).first()[0] or 0))
+        trained, at, run_history(spark, root, journal).agg(F.min("list_pos")).first()[0] or 0))
 
 
 def check_retraining(result: Retraining, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
@@ -181,14 +187,23 @@ def check_retraining(result: Retraining, timeout_s: int = DEFAULT_TIMEOUT_S) ->
         raise SomeJobsFailed()
 
 
-def run_history(spark: SparkSession, root: str) -> DataFrame:
-    """The listed runs plus every run recorded by retraining jobs over ``root``."""
+def recorded_runs(spark: SparkSession, root: str, journal: str | None = None) -> str:
+    """The folder that holds the new runs of the retraining jobs over ``root``."""
+    return state_dir(spark, "run-history", root, *([journal] if journal else []))
+
+
+def run_history(spark: SparkSession, root: str, journal: str | None = None, before: datetime | None = None) -> DataFrame:
+    """The listed runs plus every run recorded by the retraining jobs of ``journal`` over ``root``.
+
+    With ``before``, only runs recorded by jobs of earlier times are added, so
+    that a job sees the same history when it is run again.
+    """
     listed = P.distinct_runs(read_table(spark, root, "job_runs"))
-    base = state_dir(spark, "run-history", root)
-    recorded = committed_children(spark, base)
+    recorded = committed_children(spark, recorded_runs(spark, root, journal))
     if not recorded:
         return listed
-    return listed.unionByName(spark.read.schema(JOB_RUNS).parquet(*recorded))
+    added = P.distinct_runs(spark.read.schema(JOB_RUNS).parquet(*recorded))
+    return listed.unionByName(added if before is None else added.where(F.col("created_at") < F.lit(A.utc(before))))
 
 
 def retrain_history_after_append(spark: SparkSession, root: str, at: datetime = SCHEDULED_AT,
@@ -205,7 +220,7 @@ def retrain_history_after_append(spark: SparkSession, root: str, at: datetime =
         listed = P.distinct_runs(read_table(spark, root, "job_runs"))
         return listed.unionByName(spark.read.parquet(recorded), allowMissingColumns=True)
 
-    history, _ = write_once(spark, f"{result.history_path}-extended", extended)
+    history, _ = write_once(spark, f"{state_dir(spark, 'extended-history', root)}/{result.history_path.rsplit('/', 1)[1]}", extended)
     plan = P.plan_retraining(history, DEFAULT_BINDINGS, SCHEDULED_VERSION, next_at)
     chosen = plan.select(F.col("base_name").alias("name"), F.lit(True).alias("next_template"))
     return history.join(chosen, "name", "left").select(
@@ -237,9 +252,9 @@ def run_retrain_models(spark: SparkSession, root: str,
 
 def refresh(spark: SparkSession, root: str, at: datetime = SCHEDULED_AT,
             bindings: Sequence[tuple[str, str]] = DEFAULT_BINDINGS,
-            model_name_prefix: str | None = None) -> Retraining:
+            model_name_prefix: str | None = None, journal: str | None = None) -> Retraining:
     """Register a new data version at ``at``, then retrain on exactly that version."""
-    reg = register(spark, root, at)
+    reg = register(spark, root, at, journal=journal)
     watched_names = sorted({A.strip_scheme(v) for _, v in bindings})
     accepted = {r["name"] for r in reg.accepted.where(F.col("name").isin(watched_names))
                 .select("name").distinct().collect()}
@@ -247,7 +262,7 @@ def refresh(spark: SparkSession, root: str, at: datetime = SCHEDULED_AT,
         raise RejectedSource(f"watched assets {sorted(set(watched_names) - accepted)}; "
                              "no version is passed to retraining")
     return retrain(spark, root, bindings, reg.version, at, catalog=reg.catalog,
-                   model_name_prefix=model_name_prefix)
+                   model_name_prefix=model_name_prefix, journal=journal)
 
 
 def refresh_and_retrain(spark: SparkSession, root: str, at: datetime = SCHEDULED_AT) -> DataFrame:
@@ -263,6 +278,27 @@ def run_refresh_and_retrain(spark: SparkSession, root: str, at: datetime = SCHED
     return result.rows
 
 
+def retrain_after_refresh(spark: SparkSession, root: str, at: datetime = SCHEDULED_AT,
+                          again_at: datetime = SCHEDULED_AT + timedelta(days=2)) -> DataFrame:
+    """Retrain by hand after the scheduled refresh, naming no version.
+
+    The second job finds the version that the refresh registered and takes the
+    refresh's new runs as templates. A refresh that fails before it plans is
+    logged, and the second job works on what it left.
+    """
+    journal = "refresh-then-retrain"
+    fresh = spark.createDataFrame([], "base_name string, from_new_run boolean")
+    try:
+        fresh = refresh(spark, root, at, journal=journal).rows.select(
+            F.col("name").alias("base_name"), F.lit(True).alias("from_new_run"))
+    except (RejectedSource, NoJobsInScope) as failure:
+        log.warning("The refresh failed: %s", failure)
+    result = retrain(spark, root, at=again_at, journal=journal)
+    return result.rows.join(fresh, "base_name", "left").select(
+        "group_name", F.lit(result.version).alias("version"), "training_timestamp",
+        F.coalesce("from_new_run", F.lit(False)).alias("from_new_run"), "n_rows", "slope", "intercept", "status")
+
+
 def resume_retraining_after_stop(spark: SparkSession, root: str,
                                  at: datetime = SCHEDULED_AT) -> DataFrame:
     """Retrain in two batches, stopped after the plan, the first batch and the second.
@@ -338,8 +374,8 @@ def _record_clones(spark: SparkSession, root: str, job: str, state: tuple, retra
     """Append the runs that retrained a group to the run history; ``status`` is the training's."""
     runs = read_table(spark, root, "job_runs").dropDuplicates(["name"]).select("name", "inputs", *P.INHERITED)
     folder = job_dir(spark, job, root, state, A.utc(at).isoformat()).rsplit("/", 1)[1]
-    record_runs(spark, root, f"{state_dir(spark, 'run-history', root)}/{folder}",
-                _clones(retrained.join(runs, "name"), at, version), at)
+    record_runs(spark, root, f"{recorded_runs(spark, root)}/{folder}",
+                _clones(retrained.join(runs, "name"), at, version), F.lit(A.utc(at)))
 
 
 def retrain_models_with_new_data(spark: SparkSession, root: str, at: datetime = SCHEDULED_AT) -> DataFrame:
@@ -498,7 +534,7 @@ def retrain_all_configs(spark: SparkSession, root: str, at: datetime = SCHEDULED
     fitted = T.fit_plan(plan, stats, [("path", "path"), ("as_of", "as_of"),
                                       ("group_name", "model_group")])
     written, _ = write_once(spark, job_dir(spark, "trained-all", root, input_identity(
-        spark, root, "job_runs", "feature_log", "retrain_configs", "asset_versions"), A.utc(at).isoformat()),
+        spark, root, "job_runs", "feature_log", "retrain_configs", "asset_versions", "data_sources"), A.utc(at).isoformat()),
                             lambda: fitted.select("config_id", "group_name", "name", "n_rows",
                                                   "slope", "intercept", "status"))
     return written
@@ -511,7 +547,8 @@ def backfill_weekly_refreshes(spark: SparkSession, root: str, first: datetime =
     A week's templates are the runs listed by then and the configuration's own
     new runs of the weeks before. A new run is in scope again and the newest of
     its group's own, so every week's template follows from the listing alone
-    and all weeks are planned and trained in one pass.
+    and all weeks are planned and trained in one pass. The versions and the new
+    runs are recorded once, where later jobs over ``root`` find them.
     """
     weeks = [first + timedelta(days=7 * i) for i in range((last - first).days // 7 + 1)]
     state = input_identity(spark, root, "data_sources", "asset_versions", "retrain_configs", "job_runs", "feature_log")
@@ -520,6 +557,7 @@ def backfill_weekly_refreshes(spark: SparkSession, root: str, first: datetime =
     registered, _ = write_once(spark, f"{base}/registered", lambda: C.accepted_rows(
         functools.reduce(DataFrame.unionByName, [C.describe(sources, at) for at in weeks])))
     write_once(spark, f"{base}/catalog", lambda: C.upsert(read_table(spark, root, "asset_versions"), registered))
+    write_once(spark, f"{registrations(spark, root)}/{A.version_of(first)}-{A.version_of(last)}", lambda: registered)
 
     configs = runnable_configs(spark, root)
     names = (configs.select("config_id", F.explode("data_assets").alias("b"))
@@ -532,17 +570,18 @@ def backfill_weekly_refreshes(spark: SparkSession, root: str, first: datetime =
     def build() -> DataFrame:
         calendar = spark.createDataFrame([(i, A.version_of(at), A.utc(at)) for i, at in enumerate(weeks)],
                                          "week int, version string, at timestamp")
-        # The first week that sees a run, and the greatest stamp among the runs each week sees first.
+        # The first week that sees a run, and the newest of the runs that each week sees first.
         since = F.greatest(F.lit(0), F.ceil((F.unix_micros("created_at") - F.lit(int(A.utc(first).timestamp()) * 1_000_000))
                                             / F.lit(7 * 86_400_000_000)).cast("int"))
         runs = read_table(spark, root, "job_runs").withColumn("since", since).where(F.col("since") < len(weeks))
         listed = templates_per_config(runs, configs.join(usable, "config_id", "left_semi"), "since").select(
-            "config_id", "group_name", "since", F.col("training_timestamp").alias("stamp"))
+            "config_id", "group_name", "since", F.struct(F.col("training_timestamp").alias("stamp"),
+                                                         (-F.col("list_pos")).alias("place"), "name").alias("run"))
         by_week = Window.partitionBy("config_id", "group_name").orderBy("since")
         spans = listed.select(
-            "config_id", "group_name", "since", F.max("stamp").over(by_week).alias("stamp"),
+            "config_id", "group_name", "since", F.max("run").over(by_week).alias("run"),
             F.min("since").over(by_week).alias("start"), F.lead("since", 1, len(weeks)).over(by_week).alias("until"))
-        best = spans.select("config_id", "group_name", "stamp", "start",
+        best = spans.select("config_id", "group_name", "run.stamp", F.col("run.name").alias("listed_name"), "start",
                             F.explode(F.sequence("since", F.col("until") - 1)).alias("week"))
         own = calendar.select((F.col("week") + 1).alias("week"), F.col("version").alias("own_stamp"))
         from_new = F.coalesce((F.col("week") > F.col("start")) & (F.col("own_stamp") >= F.col("stamp")), F.lit(False))
@@ -551,8 +590,23 @@ def backfill_weekly_refreshes(spark: SparkSession, root: str, first: datetime =
                 .withColumn("training_timestamp", F.when(F.col("from_new_run"), F.col("own_stamp")).otherwise(F.col("stamp")))
                 .join(calendar.select("week", "version"), "week").join(usable, "config_id").join(tables, ["name", "version"]))
         pins = tables.join(usable.select("name").distinct(), "name", "left_semi").select("path", "as_of").distinct()
-        return T.fit_plan(plan, fits_per_pin(spark, root, pins), [("path", "path"), ("as_of", "as_of"), ("group_name", "model_group")]).select(
-            "config_id", "version", "group_name", "training_timestamp", "from_new_run", "n_rows", "slope", "intercept", "status")
+        # A new run inherits the listed run that its line of templates began with.
+        weekly = Window.partitionBy("config_id", "group_name").orderBy("week")
+        line = F.last(F.when(~F.col("from_new_run"), F.col("listed_name")), ignorenulls=True).over(weekly)
+        named = plan.withColumn("name", line).join(calendar.select("week", "at"), "week")
+        names = P.new_run_columns(F.col("at"), F.col("version"), F.col("config_id").cast("string"))
+        named = (named.withColumn("first_template", F.col("name"))
+                 .withColumns({"name": names["name"], "display_name": names["display_name"]})
+                 .withColumn("base_name", F.when(F.col("from_new_run"), F.lag("name").over(weekly)).otherwise(F.col("listed_name"))))
+        return T.fit_plan(named, fits_per_pin(spark, root, pins), [("path", "path"), ("as_of", "as_of"), ("group_name", "model_group")]).select(
+            "config_id", "version", "group_name", "training_timestamp", "from_new_run", "n_rows", "slope", "intercept", "status",
+            "at", "name", "display_name", "base_name", "first_template")
 
     done, _ = write_once(spark, f"{base}/trained", build)
-    return done
+    inherited = P.distinct_runs(read_table(spark, root, "job_runs")).select(
+        F.col("name").alias("first_template"), "inputs", *P.INHERITED)
+    trained = (done.join(inherited, "first_template").join(configs.select("config_id", "data_assets"), "config_id")
+               .withColumn("inputs", rebound_to_configs(F.col("version"))).orderBy("at"))
+    record_runs(spark, root, f"{recorded_runs(spark, root)}/{base.rsplit('/', 1)[1]}", trained, F.col("at"))
+    return done.select("config_id", "version", "group_name", "training_timestamp", "from_new_run", "n_rows", "slope",
+                       "intercept", "status")
