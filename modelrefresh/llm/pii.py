@@ -60,6 +60,9 @@ AT_WORDS = [re.compile(rf"{word}(?<=[\s\[({{<_-]{word})(?=[\s\])}}>_-])") for wo
 DOT = re.compile(rf"{_OPEN}(?:{_POINT}|\.){_CLOSE}|\s+{_POINT}\s+|[_-]dot[_-]|\.")
 LABEL = re.compile("[a-z0-9-]+")
 NAME_DOT = re.compile(rf"[{LOCAL}](?:{_OPEN}{_POINT}{_CLOSE}|\s+{_POINT}\s+)$")
+# Endings of domains that are no words, which a sentence with "at" and "dot" in it rarely has in that place.
+ENDINGS = frozenset("com org net edu gov mil int info biz io eu uk de fr es ch nl pl se ca au jp cn br ru".split())
+ARTICLES = frozenset("the a an this that".split())
 # The longest local part of an address.
 LOCAL_MOST = 64
 
@@ -225,7 +228,8 @@ def at_signs(text: str) -> list[tuple[int, int, bool]]:
 def address_signs(text: str) -> Iterator[tuple[int, int, str]]:
     """Words and brackets for the ``@`` and the dots of an address, where the whole reads like one.
 
-    A bare ``at`` counts only before a domain with a spelled-out dot, or after a name with a digit or sign in it.
+    A bare ``at`` counts only after a name with a digit or sign in it, or before a
+    domain with a spelled-out dot and a common ending.
     """
     done = 0
     for at_start, at_end, bare in at_signs(text):
@@ -243,7 +247,10 @@ def address_signs(text: str) -> Iterator[tuple[int, int, str]]:
         before = text[max(done, at_start - LOCAL_MOST):at_start]
         start = at_start - len(before) + len(before.rstrip(LOCAL_CHARS))
         name, spelled = text[start:at_start], any(d.group() != "." for d in dots)
-        if not dots or not name or bare and not spelled and not re.search(r"[0-9_%+]|[a-z]\.[a-z]", name):
+        if not dots or not name:
+            continue
+        likely = spelled and text[dots[-1].end():ends[-1]] in ENDINGS and text[at_end:dots[0].start()] not in ARTICLES
+        if bare and not likely and not re.search(r"[0-9_%+]|[a-z]\.[a-z]", name):
             continue
         signs = [(at_start, at_end, "@"), *[(*d.span(), ".") for d in dots]]
         while spelled and (inner := NAME_DOT.search(text[(base := max(done, start - LOCAL_MOST)):start])):

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from modelrefresh.llm import merkle, pii, spelling
 
@@ -141,7 +142,7 @@ DISGUISED = {
     "card": ["«4539–5787–6362–1486»"],
 }
 CLEAN = ["Look at example.com for more.", "We met at noon. Dot came too.", "One two three four, and on.", "1990–1995 at 5.30 pm",
-         "The prices @ 5.30 are fine.", "", "at dot com", "He pointed at the dot on the map at home."]
+         "The prices @ 5.30 are fine.", "", "at dot com", "He pointed at the dot on the map at home.", "Look at the dot com years."]
 
 
 def test_disguised_identifiers_map_back_to_the_source(spark):
@@ -152,7 +153,7 @@ def test_disguised_identifiers_map_back_to_the_source(spark):
             rows.append((text.replace("«", "").replace("»", ""), f"{kind}:{start}:{end}"))
     rows += [(text, "") for text in CLEAN] + [(None, ""), ("a@b.cd and x (at) y.de", "email:0:6,email:11:22")]
     docs = spark.createDataFrame([(i, t, "x", "y") for i, (t, _) in enumerate(rows)], "doc_id int, text string, spans string, found string")
-    found = {r.doc_id: r.spans for r in pii.personal_data(docs).select("doc_id", pii.listed(pii.F.col("spans")).alias("spans")).collect()}
+    found = {r.doc_id: r.spans for r in pii.personal_data(docs).select("doc_id", pii.listed(F.col("spans")).alias("spans")).collect()}
     for i, (text, expected) in enumerate(rows):
         assert found[i] == expected, text
     masked = {r.doc_id: r for r in pii.masked_documents(docs).collect()}
