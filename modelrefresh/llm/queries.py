@@ -101,6 +101,9 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Where every document holds personal data: what is written as such by kind, and all spans."""
     found = pii.personal_data(_read(spark, root, "documents"))
-    counts = [F.size(F.filter("plain", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in pii.KINDS]
-    return found.select("doc_id", *counts, F.sha2(pii.listed(F.col("plain")), 256).alias("base_sha256"),
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(pii.listed(F.col("plain")), 256).alias("base_sha256"),
                         pii.listed(F.col("spans")).alias("spans"))

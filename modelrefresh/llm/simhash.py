@@ -144,7 +144,9 @@ def near_links(codes: DataFrame, max_distance: int) -> DataFrame:
     """
     if not 0 <= max_distance <= 2:
         raise ValueError("fingerprints link at 0, 1 or 2 differing bits")
-    width = 64 // (max_distance + 1) if max_distance else 32
+    if not max_distance:  # the codes are distinct
+        return codes.select(F.col("node").alias("a"), F.col("node").alias("b")).filter(F.lit(False))
+    width = 64 // (max_distance + 1)
     orders = F.explode(F.array(*[
         F.struct(F.lit(i).cast("bigint").alias("place"), gray_rank(rotated(F.col("code"), i * width)).alias("rank"))
         for i in range(max_distance + 1)])).alias("order")

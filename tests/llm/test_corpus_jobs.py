@@ -6,12 +6,14 @@ import base64
 import hashlib
 import os
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 import sentencepiece
 import xxhash
+from conftest import odd_dir
 from pyspark.sql import functions as F
 
 from modelrefresh.llm import (exact_dedup, extraction, line_rules, mixing, pieces, queries, resampling, simhash,
@@ -64,6 +66,31 @@ def test_copies_keep_the_chosen_id(docs, no_docs):
     assert exact_dedup.copy_groups(no_docs).count() == 0
 
 
+def test_the_sort_settles_all_but_frequent_texts(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "FREQUENT_ROWS", 10)
+    # Made-up texts: one in half of all rows, others with a few copies each.
+    rows = [(i, "everywhere" if i % 2 else f"text {i % 60}", "s") for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, slices string")
+    settled = exact_dedup.sorted_copies(table, "doc_id", "text", "smallest").collect()
+    groups = defaultdict(list)
+    for i, text, _ in rows:
+        groups[hashlib.sha256(text.encode()).hexdigest()].append(i)
+    often = hashlib.sha256(b"everywhere").hexdigest()
+    for r in settled:
+        assert (r.slices is None) == (r.text_sha256 != often)
+        if r.slices is None:
+            assert (r.survivor, r.rows) == (min(groups[r.text_sha256]), len(groups[r.text_sha256]))
+    assert max(r.rows for r in settled if r.slices) < 40
+    assert {r.doc_id for r in exact_dedup.drop_copies(table).collect()} == {min(g) for g in groups.values()}
+
+
+def test_copies_are_dropped_by_id_and_text(spark):
+    # An id with two texts, one of them a copy; and rows without an id.
+    rows = [(1, "a"), (2, "A"), (2, "own"), (None, "a"), (None, "lone"), (3, None)]
+    kept = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, "a"), (2, "own"), (None, "lone"), (3, None)]))
+
+
 def simhash_by_hand(text, k):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i:i + k]) for i in range(len(words) - k + 1)] or ([b" ".join(words)] if words else [])
@@ -89,7 +116,7 @@ def test_near_duplicates_equal_all_pairs(docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
-@pytest.mark.parametrize("distance, node_codes", [(0, 2048), (1, 2048), (2, 2048), (1, 3), (2, 3)])
+@pytest.mark.parametrize("distance, node_codes", [(0, 2048), (1, 2048), (2, 2048), (0, 3), (1, 3), (2, 3)])
 def test_index_links_what_all_pairs_link(spark, monkeypatch, distance, node_codes):
     monkeypatch.setattr(simhash, "NODE_CODES", node_codes)
     rng = np.random.default_rng(5)
@@ -350,3 +377,23 @@ def test_quality_rules(spark, docs, no_docs):
     others = [(1000 + i, " ".join(f"other{i}x{k}" for k in range(12)), "h") for i in range(2500)]
     more = pages.union(spark.createDataFrame(others, pages.schema))
     assert {r.doc_id for r in line_rules.line_rules(more).filter("not kept").collect()} == set(range(100, 105))
+
+
+@pytest.mark.parametrize("job, columns", [
+    (queries.exact_copies, "doc_id keep_id group_size kept text_sha256"),
+    (queries.page_texts, "page_id url text n_chars"),
+    (queries.toxicity_scores, "doc_id held_out score predicted"),
+    (queries.personal_data, "doc_id n_email n_ip n_card n_phone base_sha256 spans")])
+def test_jobs_cover_their_tables(spark, job, columns):
+    found = job(spark, odd_dir())
+    rows = found.collect()
+    table = "pages" if "page_id" in columns else "documents"
+    assert found.columns == columns.split() and len(rows) == spark.read.parquet(f"{odd_dir()}/{table}.parquet").count()
+    for r in rows:
+        if table == "pages":
+            assert r.n_chars == len(r.text)
+        elif "score" in columns:
+            assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) and r.predicted == (r.score >= 0.7)
+        elif "spans" in columns:
+            kinds = Counter(s.split(":")[0] for s in r.spans.split(",") if s)
+            assert all(kinds[k] >= r[f"n_{k}"] for k in ("email", "ip", "card", "phone"))
