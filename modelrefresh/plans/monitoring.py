@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelrefresh.errors import SomeJobsFailed, TimeoutReached
 from modelrefresh.functions.assets import utc
+from modelrefresh.functions.naming import group_part, matches_name_rule, run_name_pattern
 from modelrefresh.operators import status as S
 from modelrefresh.operators import waves as W
 from modelrefresh.plans.planning import validated_configs
@@ -218,3 +219,27 @@ def failure_causes(spark: SparkSession, root: str) -> DataFrame:
     return (failed.withColumn("error_class", cause).groupBy("error_class")
             .agg(F.count("*").alias("n_events"), F.count_distinct("run_name").alias("n_runs"),
                  F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+
+
+def completion_time_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Each group's chance that a run is still unfinished after a given time, to choose timeouts.
+
+    A run that never completed counts as long as it was observed: it was at risk
+    up to its last event and says nothing about later times. Runs are first
+    counted by group and second, so the order of times is found on few rows.
+    """
+    runs = (read_table(spark, root, "job_runs")
+            .where(matches_name_rule(F.col("display_name"), run_name_pattern()))
+            .select("name", group_part(F.col("display_name")).alias("group_name")).dropDuplicates(["name"]))
+    done = F.min(F.when(F.col("status") == S.COMPLETED, F.unix_micros("ts")))
+    seen = read_table(spark, root, "status_events").groupBy(F.col("run_name").alias("name")).agg(
+        F.min(F.unix_micros("ts")).alias("first"), F.max(F.unix_micros("ts")).alias("last"), done.alias("done"))
+    took = F.coalesce("done", "last") - F.col("first")
+    times = (seen.join(runs, "name").withColumn("took", took)
+             .groupBy("group_name", F.expr("(took + 999999) div 1000000").alias("time_s"))
+             .agg(F.count("*").alias("n"), F.count("done").alias("n_completed")))
+    longest_first = Window.partitionBy("group_name").orderBy(F.desc("time_s"))
+    at_risk = times.withColumn("n_at_risk", F.sum("n").over(longest_first)).where("n_completed > 0")
+    so_far = Window.partitionBy("group_name").orderBy("time_s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    left = F.product(1 - F.col("n_completed") / F.col("n_at_risk")).over(so_far)
+    return at_risk.select("group_name", "time_s", "n_at_risk", "n_completed", left.alias("unfinished"))

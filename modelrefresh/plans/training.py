@@ -26,6 +26,7 @@ from modelrefresh.operators import planning as P
 from modelrefresh.operators import snapshot as SN
 from modelrefresh.operators import training as T
 from modelrefresh.operators.status import COMPLETED, NOT_STARTED
+from modelrefresh.operators.totals import running_totals
 from modelrefresh.plans.catalog import current_catalog, register, registrations, resolve_version
 from modelrefresh.plans.planning import rebound_to_configs, runnable_configs, templates_per_config, written_plan
 from modelrefresh.plans.settings import DEFAULT_BINDINGS, DEFAULT_TIMEOUT_S, SCHEDULED_AT, SCHEDULED_VERSION
@@ -339,14 +340,16 @@ def with_training_reference(runs: DataFrame) -> DataFrame:
 SLICES = 64
 
 
-def rows_asked_for(spark: SparkSession, root: str, asked: DataFrame) -> DataFrame:
+def rows_asked_for(spark: SparkSession, root: str, asked: DataFrame, changes: DataFrame | None = None) -> DataFrame:
     """The live rows of single groups at single pins, for many groups and pins in one pass.
 
     ``asked`` has ``group_name, path, as_of`` and any columns to keep; a row of
-    the result is a live row of that group, as it stood at that pin.
+    the result is a live row of that group, as it stood at that pin. ``changes``
+    is the log to read, by default the whole one.
     """
     pins = asked.select("path", "as_of").distinct()
-    changes = logged_paths(spark, root).join(pins.select("path").distinct(), "path", "left_semi")
+    log_rows = logged_paths(spark, root) if changes is None else changes
+    changes = log_rows.join(pins.select("path").distinct(), "path", "left_semi")
     rows = (SN.row_versions(changes.drop("source_id", "event_time"), pins)
             .withColumn("slice", F.pmod(F.xxhash64("entity_id"), F.lit(SLICES)).cast("int")).alias("r"))
     wanted = (asked.join(SN.pin_numbers(pins), ["path", "as_of"])
@@ -378,14 +381,12 @@ def _record_clones(spark: SparkSession, root: str, job: str, state: tuple, retra
                 _clones(retrained.join(runs, "name"), at, version), F.lit(A.utc(at)))
 
 
-def retrain_models_with_new_data(spark: SparkSession, root: str, at: datetime = SCHEDULED_AT) -> DataFrame:
-    """Retrain only the groups whose training rows changed since their newest run's version.
+def groups_and_versions(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Each group's newest run, and the versions that it trained on and would train on now.
 
-    Each group's rows at the version its newest run read are compared with
-    those at the newest version of the same asset. A group whose run names no
-    version that can be read is ``unknown``, one without differences is
-    ``current``, and every other group is fitted on the newest version. One
-    pass over the change log serves all groups and versions.
+    The first table has ``group_name, name, asset, old_version``. The second lacks the
+    groups whose run names no version that can be read; it adds ``new_version``, the
+    newest of the same asset, and where both are read, ``old`` and ``new``.
     """
     catalog = read_table(spark, root, "asset_versions")
     tables = resolved_tables(catalog)
@@ -395,20 +396,112 @@ def retrain_models_with_new_data(spark: SparkSession, root: str, at: datetime =
         "group_name", "name", "asset", F.col("version").alias("old_version"))
     old = tables.select("asset", F.col("version").alias("old_version"), F.struct("path", "as_of").alias("old"))
     new = tables.select("asset", F.col("version").alias("new_version"), F.struct("path", "as_of").alias("new"))
-    known = (groups.join(old, ["asset", "old_version"]).join(newest, "asset").join(new, ["asset", "new_version"]))
+    return groups, groups.join(old, ["asset", "old_version"]).join(newest, "asset").join(new, ["asset", "new_version"])
+
+
+def old_and_new(known: DataFrame) -> DataFrame:
+    """What to ask for to read each group's rows at both its versions; ``is_new`` tells them apart."""
+    sides = F.array(F.struct(F.lit(False).alias("is_new"), F.col("old").alias("pin")),
+                    F.struct(F.lit(True).alias("is_new"), F.col("new").alias("pin")))
+    return known.select("group_name", F.explode(sides).alias("s")).select("group_name", "s.is_new", "s.pin.*")
+
+
+def paired_rows(rows: DataFrame) -> DataFrame:
+    """Each group's entities with their rows ``o`` and ``n``, by ``is_new``; null where there is none."""
+    row = F.struct(*FEATURES)
+    return rows.groupBy("group_name", "entity_id").agg(
+        F.max(F.when(~F.col("is_new"), row)).alias("o"), F.max(F.when(F.col("is_new"), row)).alias("n"))
+
+
+def differences() -> list[Column]:
+    """Aggregates of :func:`paired_rows`: entities that came, went, and changed a value."""
+    o, n = F.col("o"), F.col("n")
+    return [F.count_if(o.isNull()).alias("n_added"), F.count_if(n.isNull()).alias("n_removed"),
+            F.count_if(o.isNotNull() & n.isNotNull() & ~SN.same_values(o, n, FEATURES)).alias("n_changed")]
+
+
+def feature_shift_per_group(spark: SparkSession, root: str) -> DataFrame:
+    """How far each group's features and label moved since the version that its newest run trained on.
+
+    ``distance`` is the greatest difference between the shares of old and of new
+    values up to any value, from 0 for equal distributions to 1 for ranges apart.
+    The values of all groups are counted first, and running totals over the sorted
+    values give the shares, so a group of any size is compared exactly.
+    """
+    _, known = groups_and_versions(spark, root)
+    known = materialize(known.select("group_name", "old_version", "new_version", "old", "new"), "known-versions")
+    variables = F.explode(F.array(*[F.struct(F.lit(c).alias("variable"), F.nanvl(c, F.lit(None)).alias("value")) for c in FEATURES]))
+    counts = materialize(
+        rows_asked_for(spark, root, old_and_new(known)).select("group_name", "is_new", variables.alias("v"))
+        .groupBy("group_name", "v.variable", "v.value")
+        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")), "value-counts")
+    has = F.col("value").isNotNull()
+
+    def total(side: str, when: Column, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(when, F.col(side))), F.lit(0)).alias(name)
+
+    sizes = counts.groupBy("group_name", "variable").agg(
+        total("old", has, "n_old"), total("new", has, "n_new"), total("old", ~has, "missing_old"), total("new", ~has, "missing_new"))
+    steps = running_totals(counts.where(has), ["group_name", "variable"], "value", ["old", "new"])
+    apart = F.abs(F.try_divide("old_to", "n_old") - F.try_divide("new_to", "n_new"))
+    distance = (steps.join(sizes, ["group_name", "variable"]).groupBy("group_name", "variable")
+                .agg(F.max(apart).alias("distance")))
+    none = [F.lit(0).cast("bigint").alias(c) for c in ("n_old", "n_new", "missing_old", "missing_new")]
+    every = known.select("group_name", "old_version", "new_version", F.explode(F.array(*map(F.lit, FEATURES))).alias("variable"))
+    return (every.join(sizes, ["group_name", "variable"], "left").join(distance, ["group_name", "variable"], "left")
+            .select("group_name", "variable", "old_version", "new_version",
+                    *[F.coalesce(c, zero).alias(c) for c, zero in zip(("n_old", "n_new", "missing_old", "missing_new"), none)], "distance"))
+
+
+# The example load that turned out to be bad, from its start up to its end.
+BAD_LOAD = (datetime(2026, 5, 4, tzinfo=timezone.utc), datetime(2026, 5, 11, tzinfo=timezone.utc))
+
+
+def retrain_without_bad_load(spark: SparkSession, root: str, load: tuple[datetime, datetime] = BAD_LOAD,
+                             at: datetime = SCHEDULED_AT) -> DataFrame:
+    """Retrain the groups whose newest run trained on a bad load, as if the load had never happened.
+
+    A group is affected if its rows at its run's version differ from those that a
+    change log without the load gives. It is retrained on the newest version, also
+    read without the load; the log and the catalog stay as they are.
+    """
+    start, end = (F.lit(A.utc(t)) for t in load)
+
+    def build() -> DataFrame:
+        known = materialize(groups_and_versions(spark, root)[1], "known-versions")
+        changes = logged_paths(spark, root)
+        clean = changes.where(~((F.col("commit_ts") >= start) & (F.col("commit_ts") < end)))
+        trained_on = known.select("group_name", "old.*")
+        both = (rows_asked_for(spark, root, trained_on, changes).withColumn("is_new", F.lit(False))
+                .unionByName(rows_asked_for(spark, root, trained_on, clean).withColumn("is_new", F.lit(True))))
+        n_affected = F.col("n_added") + F.col("n_removed") + F.col("n_changed")
+        affected = materialize(known.join(paired_rows(both).groupBy("group_name").agg(*differences()), "group_name")
+                               .withColumn("n_affected", n_affected).where("n_affected > 0"), "affected-groups")
+        stats = T.least_squares_stats(rows_asked_for(spark, root, affected.select("group_name", "new.*"), clean), ("group_name",))
+        return T.fit_plan(affected.select("group_name", "name", "asset", "old_version", "new_version", "n_affected"), stats,
+                          [("group_name", "group_name")])
+
+    state = (input_identity(spark, root, "job_runs", "asset_versions", "data_sources", "feature_log"), load)
+    done, _ = write_once(spark, job_dir(spark, "trained-without-load", root, state, A.utc(at).isoformat()), build)
+    _record_clones(spark, root, "without-load", state, done, at, "new_version")
+    return done.select("group_name", F.col("name").alias("base_name"), "old_version", "new_version", "n_affected",
+                       "n_rows", "slope", "intercept", "status")
+
+
+def retrain_models_with_new_data(spark: SparkSession, root: str, at: datetime = SCHEDULED_AT) -> DataFrame:
+    """Retrain only the groups whose training rows changed since their newest run's version.
+
+    Each group's rows at the version its newest run read are compared with
+    those at the newest version of the same asset. A group whose run names no
+    version that can be read is ``unknown``, one without differences is
+    ``current``, and every other group is fitted on the newest version. One
+    pass over the change log serves all groups and versions.
+    """
+    groups, known = groups_and_versions(spark, root)
 
     def build() -> DataFrame:
-        sides = F.array(F.struct(F.lit(False).alias("is_new"), F.col("old").alias("pin")),
-                        F.struct(F.lit(True).alias("is_new"), F.col("new").alias("pin")))
-        asked = known.select("group_name", F.explode(sides).alias("s")).select("group_name", "s.is_new", "s.pin.*")
-        row = F.struct(*FEATURES)
-        pairs = rows_asked_for(spark, root, asked).groupBy("group_name", "entity_id").agg(
-            F.max(F.when(~F.col("is_new"), row)).alias("o"), F.max(F.when(F.col("is_new"), row)).alias("n"))
-        o, n = F.col("o"), F.col("n")
-        compared = pairs.groupBy("group_name").agg(
-            F.count_if(o.isNull()).alias("n_added"), F.count_if(n.isNull()).alias("n_removed"),
-            F.count_if(o.isNotNull() & n.isNotNull() & ~SN.same_values(o, n, FEATURES)).alias("n_changed"),
-            *T.fit_aggregates(n["label"], n["f_load"]))
+        compared = paired_rows(rows_asked_for(spark, root, old_and_new(known))).groupBy("group_name").agg(
+            *differences(), *T.fit_aggregates(F.col("n.label"), F.col("n.f_load")))
         counts = {c: F.when(F.col("new_version").isNotNull(), F.coalesce(c, F.lit(0)))
                   for c in ("n_added", "n_removed", "n_changed")}
         judged = (groups.select("group_name", "name", "asset")
