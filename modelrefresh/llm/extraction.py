@@ -205,14 +205,25 @@ def shared_start(paths: list[tuple[int, ...]]) -> tuple[int, ...]:
     return first[:n]
 
 
+def text_ratios(lines: list[tuple[Line, str]]) -> np.ndarray:
+    """The unlinked characters of each line for every tag in it."""
+    return np.array([max(0, len(text) - line.linked) / line.tags for line, text in lines])
+
+
+def content_clusters(ratios: np.ndarray) -> np.ndarray:
+    """The lines whose smoothed ratio reaches the smaller of the ratios' mean and standard deviation."""
+    smoothed = smooth(ratios)
+    return (smoothed >= min(smoothed.mean(), smoothed.std() or smoothed.mean())) & (ratios > 0)
+
+
 def main_text(html: str) -> str:
     """The article of one page, a line per block.
 
-    Pages that mark their article are taken at their word. On others, every
-    line outside menus, notices and the like gets the ratio of its unlinked
-    characters to its tags. Smoothed ratios above the threshold (the smaller of
-    their mean and standard deviation) are clusters of content; the innermost
-    container around all of them is the article, with every line in it.
+    Every line outside menus, notices and the like gets the ratio of its
+    unlinked characters to its tags, and smoothed ratios above a threshold are
+    clusters of content. The article is what the page marks as one around a
+    cluster, if it marks any, else the innermost container around all clusters,
+    with every line in it.
     """
     parser = parse(html)
     if wrappers := parser.find_wrappers():
@@ -220,13 +231,11 @@ def main_text(html: str) -> str:
     lines = [(line, text) for line in parser.lines if (text := " ".join("".join(line.text).split()))]
     if not lines:
         return ""
-    marked = [text for line, text in lines if not parser.main.isdisjoint(line.containers)]
+    found = [line.containers for (line, _), chosen in zip(lines, content_clusters(text_ratios(lines))) if chosen]
+    marked = parser.main.intersection(*[{c for containers in found for c in containers}])
     if marked:
-        return "\n".join(marked)
-    unlinked = np.array([max(0, len(text) - line.linked) for line, text in lines])
-    ratios = smooth(unlinked / np.array([line.tags for line, _ in lines]))
-    content = (ratios >= min(ratios.mean(), ratios.std() or ratios.mean())) & (unlinked > 0)
-    region = shared_start([line.containers for (line, _), chosen in zip(lines, content) if chosen])
+        return "\n".join(text for line, text in lines if not marked.isdisjoint(line.containers))
+    region = shared_start(found)
     return "\n".join(text for line, text in lines if line.containers[:len(region)] == region)
 
 

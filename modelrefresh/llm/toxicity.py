@@ -25,6 +25,8 @@ BIAS = -10.0
 # The chance that a text is labelled toxic for something other than its words; only used in learning.
 OTHER_CAUSE = 0.1
 REJECT_AT = 0.7
+# Sentences with a smaller chance than this never add up: of them, only a text's worst one counts.
+FAINT = 0.1
 
 
 def word_features(found: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -73,6 +75,13 @@ def noisy_or(owner: np.ndarray, p: np.ndarray, n: int) -> np.ndarray:
     return np.abs(np.expm1(np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-12)), n)))
 
 
+def text_score(owner: np.ndarray, p: np.ndarray, n: int) -> np.ndarray:
+    """The noisy-or of each text's sentences, where faint ones count once, so that clean texts of any length stay clean."""
+    worst, faint = np.zeros(n), p < FAINT
+    np.maximum.at(worst, owner[faint], p[faint])
+    return 1 - (1 - worst) * (1 - noisy_or(owner[~faint], p[~faint], n))
+
+
 def telling_features(texts: list[bytes], toxic: np.ndarray) -> np.ndarray:
     """The features that toxic texts hold clearly more often than others, as a mask over all buckets."""
     size = 1 << BUCKET_BITS
@@ -153,7 +162,7 @@ def toxicity_of(docs: DataFrame, model: ToxicityModel, text_col: str, sentence_a
         scores, located = np.zeros(len(texts)), [[] for _ in texts]
         for first, owner, p, found in shared.value.sentences(texts):
             n = owner.max(initial=-1) + 1
-            scores[first:first + n] = noisy_or(owner, p, n)
+            scores[first:first + n] = text_score(owner, p, n)
             for i in np.flatnonzero(p >= sentence_at):
                 start, end = found.spans[i]
                 located[first + owner[i]].append(found.data[start:end].decode("utf-8", "replace").strip())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import os
 import re
 import zlib
@@ -295,6 +296,23 @@ def test_extraction_keeps_the_article_only(spark):
     assert extraction.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_ratios_choose_the_content_lines():
+    html = f"<main><p>{'word ' * 40}</p></main><div><a href='/'>x</a><a href='/'>y</a> z</div><main><p>{'more ' * 30}<b>b</b></p></main>"
+    lines = [(line, " ".join("".join(line.text).split())) for line in extraction.parse(html).lines]
+    lines = [(line, text) for line, text in lines if text]
+    ratios = extraction.text_ratios(lines)
+    assert [round(r * line.tags) for r, (line, _) in zip(ratios, lines)] == [199, 2, 151]  # unlinked characters
+    values, spread = np.array([9.0, 0, 0, 4, 1]), 1.0
+    kernel = [math.exp(-k * k / 2 / spread ** 2) for k in range(-3, 4)]
+    by_hand = [sum(w * values[min(max(i + k, 0), 4)] for k, w in zip(range(-3, 4), kernel)) / sum(kernel) for i in range(5)]
+    assert extraction.smooth(values, spread) == pytest.approx(by_hand)
+    smoothed = extraction.smooth(values)
+    limit = min(np.mean(smoothed), np.std(smoothed))
+    assert extraction.content_clusters(values).tolist() == [s >= limit and v > 0 for s, v in zip(smoothed, values)]
+    # An element that the page marks as its article is none without content in it.
+    assert extraction.main_text(f"<main></main><div><p>{'word ' * 40}</p></div>") == ("word " * 40).strip()
+
+
 def test_names_drop_no_part_of_the_article():
     # Made-up pages: names that only contain the word for a menu or notice, and wrappers that hold the article.
     body = "<h1>Title</h1><p>A first paragraph that is long enough to be the text of a page.</p>"
@@ -349,6 +367,19 @@ def test_toxicity_learns_sentences_from_text_labels(spark, no_docs):
     assert toxicity.score_documents(table, untaught).filter("score > 0.01").count() == 0
 
 
+def test_faint_sentences_never_add_up():
+    rng = np.random.default_rng(2)
+    for _ in range(50):
+        owner, n = np.sort(rng.integers(0, 6, 40)), 6
+        p = rng.random(40) ** 4
+        for text, score in enumerate(toxicity.text_score(owner, p, n)):
+            own = p[owner == text]
+            rest = np.prod([1 - x for x in own if x >= toxicity.FAINT]) * (1 - max((x for x in own if x < toxicity.FAINT), default=0))
+            assert score == pytest.approx(1 - rest)
+    faint = np.full(1_000_000, 0.09)
+    assert toxicity.text_score(np.zeros(len(faint), int), faint, 1)[0] == pytest.approx(0.09)
+
+
 def measures_by_hand(text):
     words = WORD.findall(text or "")
     windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
