@@ -144,12 +144,7 @@ def retrain_groups(plan: DataFrame, data: DataFrame, group_col: str = "model_gro
 
 def pending_runs(wave_runs: DataFrame, status_events: DataFrame, at: datetime) -> DataFrame:
     """One poll: every wave run not completed at ``at``, with its status then."""
-    members = (wave_runs.where(F.col("started_at") <= F.lit(A.utc(at)))
-               .select("wave_id", "run_name").distinct())
-    return (members.join(S.status_as_of(status_events, at), "run_name", "left")
-            .select("wave_id", "run_name",
-                    F.coalesce(F.col("status"), F.lit(S.NOT_STARTED)).alias("status"))
-            .where(F.col("status") != S.COMPLETED))
+    return S.pending_runs(wave_runs, status_events, at)
 
 
 def wave_outcome(wave_runs: DataFrame, status_events: DataFrame, timeout_s: int, delay_s: int,

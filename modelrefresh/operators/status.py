@@ -46,6 +46,18 @@ def status_as_of(events: DataFrame, at: datetime) -> DataFrame:
                     F.col("last.ts").alias("since")))
 
 
+def pending_runs(wave_runs: DataFrame, events: DataFrame, at: datetime) -> DataFrame:
+    """One poll of all open waves: every wave run not completed at ``at``, with its status then.
+
+    Failed runs stay in the list; events that took effect after ``at`` are
+    ignored even if they were received before it.
+    """
+    members = wave_runs.where(F.col("started_at") <= F.lit(utc(at))).select("wave_id", "run_name").distinct()
+    return (members.join(status_as_of(events, at), "run_name", "left")
+            .select("wave_id", "run_name", F.coalesce(F.col("status"), F.lit(NOT_STARTED)).alias("status"))
+            .where(F.col("status") != COMPLETED))
+
+
 # A run is busy with more events than this, and than this fraction of all events.
 BUSY_EVENTS = 100_000
 MOST_BUSY_RUNS = 2_000

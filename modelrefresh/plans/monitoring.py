@@ -127,19 +127,8 @@ def wave_timeline(spark: SparkSession, root: str, timeout_s: int = DEFAULT_TIMEO
 
 
 def pending_runs_at_poll(spark: SparkSession, root: str, at: datetime = POLL_AT) -> DataFrame:
-    """One poll of all open waves: every wave run not completed at ``at``.
-
-    Failed runs stay in the list; events that took effect after ``at`` are
-    ignored even if they were received before it.
-    """
-    waves, events = _inputs(spark, root)
-    members = (waves.where(F.col("started_at") <= F.lit(utc(at)))
-               .select("wave_id", "run_name").distinct())
-    current = S.status_as_of(events, at)
-    return (members.join(current, "run_name", "left")
-            .select("wave_id", "run_name",
-                    F.coalesce(F.col("status"), F.lit(S.NOT_STARTED)).alias("status"))
-            .where(F.col("status") != S.COMPLETED))
+    """One poll of all open waves: every wave run not completed at ``at``."""
+    return S.pending_runs(*_inputs(spark, root), at)
 
 
 def run_status_as_of(spark: SparkSession, root: str, at: datetime = POLL_AT) -> DataFrame:
