@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain, combinations, islice
 
 import numpy as np
 import pandas as pd
@@ -62,8 +62,29 @@ def gray_rank(code: Column) -> Column:
     return code
 
 
-def rotated(code: Column, bits: int) -> Column:
-    return F.shiftleft(code, bits).bitwiseOR(F.shiftrightunsigned(code, 64 - bits)) if bits else code
+def led_by(code: Column, leading: tuple[int, ...], segments: int) -> Column:
+    """The code with its ``leading`` segments moved to the front; segments count from the highest bits."""
+    bounds = [64 * i // segments for i in range(segments + 1)]
+    moved, place = F.lit(0).cast("bigint"), 64
+    for i in [*leading, *(i for i in range(segments) if i not in leading)]:
+        width = bounds[i + 1] - bounds[i]
+        place -= width
+        bits = F.shiftrightunsigned(code, 64 - bounds[i + 1]).bitwiseAND(F.lit((1 << width) - 1).cast("bigint"))
+        moved = moved.bitwiseOR(F.shiftleft(bits, place))
+    return moved
+
+
+def segments_for(n_codes: int, max_distance: int) -> int:
+    """How many segments keep the upper nodes small: few make few orders, more make longer leading parts."""
+    segments = max_distance + 1
+    while leading_bits(segments, max_distance) < 32 and n_codes >> leading_bits(segments, max_distance) > NODE_CODES // 16:
+        segments += 1
+    return segments
+
+
+def leading_bits(segments: int, max_distance: int) -> int:
+    """Bits that every order of the index leads with, of which an upper node takes up to 32."""
+    return min(32, 64 // segments * (segments - max_distance))
 
 
 def tree_links(group: np.ndarray, code: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,16 +150,18 @@ def link_batches(batches: Iterator[pd.DataFrame], max_distance: int) -> Iterator
             yield pd.DataFrame({"a": node[root[linked]], "b": node[linked]})
 
 
-def near_links(codes: DataFrame, max_distance: int) -> DataFrame:
+def near_links(codes: DataFrame, max_distance: int, segments: int | None = None) -> DataFrame:
     """Links ``a, b`` that connect all codes within ``max_distance`` bits of each other.
 
-    ``codes`` has distinct ``code`` values, each with its ``node``. Codes that
-    differ in d bits agree in one of d + 1 segments. So the index holds the
-    codes in d + 1 Gray orders, each led by another segment; that segment is the
-    upper node, at which the accumulated difference is still zero, and the
-    search goes down from there. Every pair is found below some upper node.
+    ``codes`` has distinct ``code`` values, each with its ``node``. Of the
+    ``segments`` of two codes that differ in d bits, all but d agree. So the index
+    holds the codes in one Gray order for each choice of that many segments, led by
+    them; they are the upper node, at which the accumulated difference is still
+    zero, and the search goes down from there. Every pair is found below some
+    upper node. The number of segments follows the number of codes, so that upper
+    nodes stay small: with 3 segments they have 21 bits, with 4 they have 32.
 
-    An upper node may hold any number of codes. Those of overfull nodes are
+    An upper node may still hold any number of codes. Those of overfull nodes are
     linked through the codes one bit from them instead: two codes within two
     bits share such a neighbour, and no neighbour has more than 65 codes.
     """
@@ -146,13 +169,13 @@ def near_links(codes: DataFrame, max_distance: int) -> DataFrame:
         raise ValueError("fingerprints link at 0, 1 or 2 differing bits")
     if not max_distance:  # the codes are distinct
         return codes.select(F.col("node").alias("a"), F.col("node").alias("b")).filter(F.lit(False))
-    width = 64 // (max_distance + 1)
+    segments = segments or segments_for(codes.count(), max_distance)
     orders = F.explode(F.array(*[
-        F.struct(F.lit(i).cast("bigint").alias("place"), gray_rank(rotated(F.col("code"), i * width)).alias("rank"))
-        for i in range(max_distance + 1)])).alias("order")
+        F.struct(F.lit(i).cast("bigint").alias("place"), gray_rank(led_by(F.col("code"), leading, segments)).alias("rank"))
+        for i, leading in enumerate(combinations(range(segments), segments - max_distance))])).alias("order")
     index = codes.select("code", "node", orders).select(
         "code", "node", "order.place", "order.rank",
-        F.shiftrightunsigned("order.rank", 64 - min(width, 32)).alias("upper"))
+        F.shiftrightunsigned("order.rank", 64 - leading_bits(segments, max_distance)).alias("upper"))
     overfull = materialize(index.groupBy("place", "upper").count().filter(F.col("count") > NODE_CODES)
                            .select("place", "upper"), "overfull-nodes")
     sorted_index = (index.join(overfull, ["place", "upper"], "left_anti")

@@ -117,8 +117,9 @@ def test_near_duplicates_equal_all_pairs(docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
-@pytest.mark.parametrize("distance, node_codes", [(0, 2048), (1, 2048), (2, 2048), (0, 3), (1, 3), (2, 3)])
-def test_index_links_what_all_pairs_link(spark, monkeypatch, distance, node_codes):
+@pytest.mark.parametrize("distance, node_codes, segments", [
+    (0, 2048, None), (1, 2048, None), (2, 2048, None), (0, 3, None), (1, 3, None), (2, 3, None), (1, 2048, 3), (2, 2048, 4), (2, 3, 4)])
+def test_index_links_what_all_pairs_link(spark, monkeypatch, distance, node_codes, segments):
     monkeypatch.setattr(simhash, "NODE_CODES", node_codes)
     rng = np.random.default_rng(5)
     centres = rng.integers(0, 1 << 63, 6, dtype=np.uint64)
@@ -128,11 +129,16 @@ def test_index_links_what_all_pairs_link(spark, monkeypatch, distance, node_code
     codes = dict(enumerate(sorted(made)))
     table = spark.createDataFrame([(int(np.uint64(c).view(np.int64)), i) for i, c in codes.items()],
                                   "code bigint, node bigint")
-    links = simhash.near_links(table, distance)
+    links = simhash.near_links(table, distance, segments)
     found = {r.node: r.component for r in simhash.connected_components(links).collect()}
     assert {i: found.get(i, i) for i in codes} == components_by_hand(codes, distance)
 
 
+def test_segments_follow_the_number_of_codes():
+    assert [simhash.segments_for(n, 2) for n in (0, 10**6, 10**8, 10**9, 10**12)] == [3, 3, 3, 4, 4]
+    assert [simhash.segments_for(n, 1) for n in (0, 10**12)] == [2, 2]
+
+
 def test_archives_round_trip(spark):
     long = "é<p>" * 50_000
     rows = [(1, "http://a/\r\nx", "<p>same</p>"), (2, None, "<p>same</p>"), (3, "http://c", None), (4, "http://d", ""),
