@@ -149,6 +149,11 @@ def row_versions(changes: DataFrame, pins: DataFrame) -> DataFrame:
                     F.coalesce(F.col("next") - 1, F.col("newest")).alias("last_pin"), "s.*"))
 
 
+def changes_between_pins(changes: DataFrame, pins: DataFrame) -> DataFrame:
+    """Every change that some pin of its path sees, with the number ``pin`` of the first that does."""
+    return _placed(changes, _bucket_lookup(pins)).where(F.col("b").isNotNull()).withColumnRenamed("b", "pin")
+
+
 def needed_changes(changes: DataFrame, pins: DataFrame) -> DataFrame:
     """The changes that reads at the pins of their path, or at any later time, depend on.
 

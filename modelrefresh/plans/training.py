@@ -603,6 +603,18 @@ def fits_per_pin(spark: SparkSession, root: str, pins: DataFrame) -> DataFrame:
             .join(SN.pin_numbers(pins), ["path", "pin"]).drop("pin"))
 
 
+def planned_groups(spark: SparkSession, root: str, at: datetime) -> DataFrame:
+    """``config_id, group_name, name, version, path, as_of``: every configuration's new runs and the pins that they train on."""
+    configs = runnable_configs(spark, root)
+    versions = config_versions(spark, root, configs)
+    runs = read_table(spark, root, "job_runs")
+    templates = templates_per_config(runs, configs.join(versions, "config_id", "left_semi")).join(
+        versions.select("config_id", "version"), "config_id")
+    cols = P.new_run_columns(at, F.col("version"), scope=F.col("config_id").cast("string"))
+    return templates.select("config_id", "group_name", cols["name"].alias("name"), "version").join(
+        versions.select("config_id", "path", "as_of"), "config_id")
+
+
 def retrain_all_configs(spark: SparkSession, root: str, at: datetime = SCHEDULED_AT) -> DataFrame:
     """Retrain, for every valid configuration at once, its groups on its own newest version.
 
@@ -613,16 +625,8 @@ def retrain_all_configs(spark: SparkSession, root: str, at: datetime = SCHEDULED
     meeting the plans. A configuration without a version or without runs in
     scope gives no rows and never affects the others.
     """
-    configs = runnable_configs(spark, root)
-    versions = config_versions(spark, root, configs)
-    runs = read_table(spark, root, "job_runs")
-    templates = templates_per_config(runs, configs.join(versions, "config_id", "left_semi")).join(
-        versions.select("config_id", "version"), "config_id")
-    cols = P.new_run_columns(at, F.col("version"), scope=F.col("config_id").cast("string"))
-    plan = templates.select("config_id", "group_name", cols["name"].alias("name"),
-                            "version").join(versions.select("config_id", "path", "as_of"),
-                                            "config_id")
-    pins = versions.select("path", "as_of").distinct()
+    plan = materialize(planned_groups(spark, root, at), "planned-groups")
+    pins = plan.select("path", "as_of").distinct()
     stats = fits_per_pin(spark, root, pins)
     fitted = T.fit_plan(plan, stats, [("path", "path"), ("as_of", "as_of"),
                                       ("group_name", "model_group")])

@@ -7,11 +7,11 @@ import pytest
 from conftest import data_dir, odd_dir
 from oracle import assert_same
 from modelrefresh.plans import result_sql, result_sql_names
-from modelrefresh.plans import catalog, monitoring, planning, snapshots, training
+from modelrefresh.plans import catalog, evaluation, monitoring, planning, snapshots, training
 from modelrefresh.streaming import ingest, monitor
 
 JOBS = {}
-for module in (catalog, monitoring, planning, snapshots, training, ingest, monitor):
+for module in (catalog, evaluation, monitoring, planning, snapshots, training, ingest, monitor):
     for name in result_sql_names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
