@@ -149,9 +149,14 @@ def row_versions(changes: DataFrame, pins: DataFrame) -> DataFrame:
                     F.coalesce(F.col("next") - 1, F.col("newest")).alias("last_pin"), "s.*"))
 
 
+def with_first_pin(changes: DataFrame, pins: DataFrame) -> DataFrame:
+    """Every change with the number ``pin`` of the first pin of its path that sees it, null if none does."""
+    return _placed(changes, _bucket_lookup(pins)).withColumnRenamed("b", "pin")
+
+
 def changes_between_pins(changes: DataFrame, pins: DataFrame) -> DataFrame:
-    """Every change that some pin of its path sees, with the number ``pin`` of the first that does."""
-    return _placed(changes, _bucket_lookup(pins)).where(F.col("b").isNotNull()).withColumnRenamed("b", "pin")
+    """The changes that some pin of their path sees, as :func:`with_first_pin`."""
+    return with_first_pin(changes, pins).where(F.col("pin").isNotNull())
 
 
 def needed_changes(changes: DataFrame, pins: DataFrame) -> DataFrame:

@@ -67,32 +67,40 @@ def aligned_runs(first: str, last: str) -> Column:
         s -> struct(shiftleft(if(s.left, s.l, s.r - 1), h) + 1 AS start, shiftleft(1, h) AS width))))""")
 
 
-def least_squares_over_spans(rows: DataFrame, group_cols: Sequence[str], first: str, last: str, at: str,
-                             label: str = "label", feature: str = "f_load") -> DataFrame:
-    """As :func:`least_squares_stats`, at every position ``at`` where rows are present from ``first`` to ``last``.
+def fit_moments(label: Column, feature: Column) -> list[Column]:
+    """Aggregates of usable rows that :func:`merged_fits` puts together: their count, means and moments about them."""
+    return [F.count("*").alias("n"), F.avg(feature).alias("mx"), F.avg(label).alias("my"), F.regr_sxx(label, feature).alias("sxx"),
+            F.regr_sxy(label, feature).alias("sxy"), F.min(feature).alias("low"), F.max(feature).alias("high")]
 
-    A row adds to the few aligned runs of positions that make up its span, not
-    to each position. The moments of a run are centred on its own means, and runs
-    are put together around their common mean, so nothing is ever taken off a
-    sum and a fit is as precise as one over the position's rows.
+
+def merged_fits(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The least-squares fit per ``keys`` over parts given by their :func:`fit_moments`.
+
+    Parts are put together around their common mean, so nothing is ever taken
+    off a sum and a fit is as precise as one over all rows.
     """
-    y, x = F.col(label), F.col(feature)
-    runs = (rows.where(usable(label, feature)).select(*group_cols, label, feature, F.inline(aligned_runs(first, last)))
-            .groupBy(*group_cols, "start", "width")
-            .agg(F.count("*").alias("n"), F.avg(x).alias("mx"), F.avg(y).alias("my"), F.regr_sxx(y, x).alias("sxx"),
-                 F.regr_sxy(y, x).alias("sxy"), F.min(x).alias("low"), F.max(x).alias("high")))
-    shown = runs.withColumn(at, F.explode(F.expr("sequence(start, start + width - 1)")))
-    centre = Window.partitionBy(*group_cols, at)
+    centre = Window.partitionBy(*keys)
     dx = F.col("mx") - F.sum(F.col("n") * F.col("mx")).over(centre) / F.sum("n").over(centre)
     dy = F.col("my") - F.sum(F.col("n") * F.col("my")).over(centre) / F.sum("n").over(centre)
-    total = (shown.withColumns({"dx": dx, "dy": dy}).groupBy(*group_cols, at)
+    total = (parts.withColumns({"dx": dx, "dy": dy}).groupBy(*keys)
              .agg(F.sum("n").alias("n_rows"), (F.sum(F.col("n") * F.col("mx")) / F.sum("n")).alias("mx"),
                   (F.sum(F.col("n") * F.col("my")) / F.sum("n")).alias("my"),
                   F.sum(F.expr("sxx + n * dx * dx")).alias("sxx"), F.sum(F.expr("sxy + n * dx * dy")).alias("sxy"),
                   (F.min("low") != F.max("high")).alias("fit_ok")))
     slope = F.when(F.col("fit_ok"), F.col("sxy") / F.col("sxx"))
-    return total.select(*group_cols, at, "n_rows", slope.alias("slope"),
-                        (F.col("my") - slope * F.col("mx")).alias("intercept"), "fit_ok")
+    return total.select(*keys, "n_rows", slope.alias("slope"), (F.col("my") - slope * F.col("mx")).alias("intercept"), "fit_ok")
+
+
+def least_squares_over_spans(rows: DataFrame, group_cols: Sequence[str], first: str, last: str, at: str,
+                             label: str = "label", feature: str = "f_load") -> DataFrame:
+    """As :func:`least_squares_stats`, at every position ``at`` where rows are present from ``first`` to ``last``.
+
+    A row adds to the few aligned runs of positions that make up its span, not
+    to each position.
+    """
+    runs = (rows.where(usable(label, feature)).select(*group_cols, label, feature, F.inline(aligned_runs(first, last)))
+            .groupBy(*group_cols, "start", "width").agg(*fit_moments(F.col(label), F.col(feature))))
+    return merged_fits(runs.withColumn(at, F.explode(F.expr("sequence(start, start + width - 1)"))), [*group_cols, at])
 
 
 def fit_plan(plan: DataFrame, stats: DataFrame, on: Sequence[tuple[str, str]]) -> DataFrame:

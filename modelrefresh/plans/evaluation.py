@@ -8,16 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelrefresh.functions import assets as A
+from modelrefresh.operators import planning as P
 from modelrefresh.operators import snapshot as SN
 from modelrefresh.operators import training as T
+from modelrefresh.operators.lifetimes import standing_rows
 from modelrefresh.operators.logistic import fit_classifiers
 from modelrefresh.plans.settings import SCHEDULED_AT
 from modelrefresh.plans.snapshots import logged_paths
-from modelrefresh.plans.training import fits_per_pin, planned_groups, resolved_tables, rows_asked_for
+from modelrefresh.plans.training import (fits_per_pin, planned_groups, resolved_tables, rows_asked_for,
+                                         with_training_reference)
 from modelrefresh.session import job_dir
 from modelrefresh.sources.store import materialize, write_once
 from modelrefresh.sources.tables import input_identity, read_table
 
+VALIDATION_SLOT = "validation_data"
 CLASSIFIED = ("f_temp", "f_load", "f_speed", "f_vib")
 
 
@@ -84,3 +88,36 @@ def retrain_groups_logistic(spark: SparkSession, root: str, at: datetime = SCHED
 
     state = input_identity(spark, root, "retrain_configs", "job_runs", "asset_versions", "data_sources", "feature_log")
     return write_once(spark, job_dir(spark, "trained-classifiers", root, state, A.utc(at).isoformat()), build)[0]
+
+
+def validation_overlap_per_run(spark: SparkSession, root: str) -> DataFrame:
+    """How many rows each run was validated on, and how many of them it had been trained on.
+
+    Training rows are pinned by the run's data version. The validation folder has no
+    pin: it is read as it stood when the run was created. A row is in both if it
+    is the same change, so one updated since the pin doesn't count. Runs whose
+    data can't be found have null counts.
+    """
+    catalog = read_table(spark, root, "asset_versions")
+    folders = (catalog.where(F.col("kind") == A.FOLDER_KIND).groupBy(F.col("name").alias("folder"), F.col("version").alias("folder_version"))
+               .agg(F.count_distinct("source_path").alias("n"), F.min("source_path").alias("folder_path")).where("n = 1"))
+    validated = P.slot_path(VALIDATION_SLOT)
+    named = A.is_asset_reference(validated)
+    runs = with_training_reference(P.distinct_runs(P.in_scope(read_table(spark, root, "job_runs"), ()))).withColumns({
+        "folder": F.when(named, A.reference_name(validated)), "folder_version": F.when(named, A.reference_version(validated))})
+
+    # A run asks for its rows at the pin, those at its start, and those that stood at both.
+    both = F.when(F.col("path") == F.col("folder_path"), F.col("as_of"))
+    asked = F.expr("""filter(array(
+        struct('n_training' AS count, path, as_of AS at, CAST(NULL AS timestamp) AS also_at),
+        struct('n_validation' AS count, folder_path AS path, created_at AS at, CAST(NULL AS timestamp) AS also_at),
+        struct('n_overlap' AS count, path, created_at AS at, both AS also_at)), q -> q.count != 'n_overlap' OR q.also_at IS NOT NULL)""")
+    questions = materialize(runs.join(resolved_tables(catalog), ["asset", "version"]).join(folders, ["folder", "folder_version"])
+                            .withColumn("both", both).select("name", "group_name", F.inline(asked)), "asked-rows")
+    what = ["path", "group_name", "at", "also_at"]
+    counted = standing_rows(logged_paths(spark, root), questions.select(*what).distinct()).alias("c")
+    same = [F.col(f"q.{c}").eqNullSafe(F.col(f"c.{c}")) for c in what]
+    answers = (questions.alias("q").join(counted, same).groupBy("q.name")
+               .agg(*[F.coalesce(F.sum(F.when(F.col("count") == c, F.col("n"))), F.lit(0)).alias(c)
+                      for c in ("n_training", "n_validation", "n_overlap")]))
+    return runs.select("name", "group_name").join(answers, "name", "left")

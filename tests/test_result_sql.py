@@ -8,10 +8,10 @@ from conftest import data_dir, odd_dir
 from oracle import assert_same
 from modelrefresh.plans import result_sql, result_sql_names
 from modelrefresh.plans import catalog, evaluation, monitoring, planning, snapshots, training
-from modelrefresh.streaming import ingest, monitor, triggers
+from modelrefresh.streaming import ingest, monitor, refits, triggers
 
 JOBS = {}
-for module in (catalog, evaluation, monitoring, planning, snapshots, training, ingest, monitor, triggers):
+for module in (catalog, evaluation, monitoring, planning, snapshots, training, ingest, monitor, refits, triggers):
     for name in result_sql_names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
