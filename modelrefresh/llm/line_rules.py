@@ -127,7 +127,10 @@ def line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def cleaned_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                       **limits) -> DataFrame:
-    """The documents that pass the rules, without their host's repeated lines; all columns stay."""
+    """The documents that pass the rules, without their host's repeated lines; all columns stay.
+
+    Rows without an id are left out: their verdict can't be told from that of others.
+    """
     verdicts = (line_rules(docs, id_col, text_col, host_col, **limits).filter("kept")
                 .select(F.col("doc_id").alias(id_col), F.struct("removed_lines").alias("_rules"))
                 .dropDuplicates([id_col]))

@@ -57,17 +57,18 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share
     have size zero and give nothing. A null source is a source of its own.
     Equal seeds give equal mixes.
 
-    Returns ``doc_id, source, size, source_size, target, taken``.
+    Returns ``doc_id, source, text_hash, size, source_size, target, taken``.
     """
     sized = materialize(docs.select(
-        F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
+        F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), F.xxhash64(text_col).alias("text_hash"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
         .withColumn("key", F.xxhash64(F.lit(seed), "doc_id")), "document-sizes")
     targets = materialize(source_targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, total_share, max_epochs),
         "source-targets")
     placed = materialize(running_sums(
-        sized, [F.asc_nulls_last("source"), F.asc("key"), F.asc_nulls_last("doc_id"), F.asc("size")], ["size"]),
+        sized, [F.asc_nulls_last("source"), F.asc("key"), F.asc_nulls_last("doc_id"), F.asc("size"), F.asc("text_hash")],
+        ["size"]),
         "document-places")
     starts = placed.groupBy("source").agg(F.min("size_before").alias("source_start"))
     plan = (targets.join(starts.withColumnRenamed("source", "start_source"),
@@ -78,7 +79,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share
     rest = F.col("budget") - epochs * F.col("source_size")
     place = F.col("size_before") - F.col("source_start")
     return (placed.join(plan, F.col("source").eqNullSafe(F.col("plan_source")))
-            .select("doc_id", "source", "size", "source_size", "target",
+            .select("doc_id", "source", "text_hash", "size", "source_size", "target",
                     (epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - place)))
                     .cast("long").alias("taken")))
 
@@ -88,18 +89,26 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """The mix itself: each document as often as it was taken, all columns kept.
 
     The document on which a source's budget ends enters once more with its
-    first words only, up to the budget.
+    first words only, up to the budget. A row is known by its id, source and text
+    together, so rows without an id and ids that repeat are mixed like others;
+    rows that repeat all three enter equally often.
     """
     taken = (mix_sources(docs, id_col=id_col, text_col=text_col, source_col=source_col, **settings)
-             .filter("taken > 0").select(F.col("doc_id").alias(id_col),
-                                         F.struct("size", "taken").alias("_mix")).dropDuplicates([id_col]))
-    size, words = F.col("_mix.size"), F.col("_mix.taken")
-    copies = F.array_repeat(size, F.floor(words / size).cast("int"))
-    parts = F.when(words % size > 0, F.array(words % size)).otherwise(F.array().cast("array<bigint>"))
+             .filter("taken > 0").groupBy("doc_id", "source", "text_hash")
+             .agg(F.first("size").alias("size"), F.max("taken").alias("taken")).alias("t"))
+    # The document's own columns stay within one, so that none can clash with those made here.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(id_col).alias("doc_id"),
+                       F.col(source_col).alias("source"), F.xxhash64(text_col).alias("text_hash")).alias("r")
+    same = (F.col("r.text_hash") == F.col("t.text_hash")) & F.col("r.doc_id").eqNullSafe(F.col("t.doc_id")) & (
+        F.col("r.source").eqNullSafe(F.col("t.source")))
+    copies = F.array_repeat("size", F.floor(F.col("taken") / F.col("size")).cast("int"))
+    rest = F.col("taken") % F.col("size")
+    parts = F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>"))
+    entered = rows.join(taken, same).select("doc", "size", F.explode(F.concat(copies, parts)).alias("take"))
     # Pieces of a word and the white space after it; leading white space is a piece of its own.
-    pieces = F.split(F.col(text_col), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    leading = F.col(text_col).rlike(r"^[\x20\x09-\x0D]").cast("int")
-    part = F.array_join(F.slice(pieces, F.lit(1), F.col("_take").cast("int") + leading), "")
-    return (docs.join(taken, id_col).withColumn("_take", F.explode(F.concat(copies, parts)))
-            .select(*[(F.when(F.col("_take") < size, part).otherwise(F.col(c)).alias(c) if c == text_col else F.col(c))
-                      for c in docs.columns]))
+    text = F.col("doc")[text_col]
+    pieces = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    leading = text.rlike(r"^[\x20\x09-\x0D]").cast("int")
+    part = F.array_join(F.slice(pieces, F.lit(1), F.col("take").cast("int") + leading), "")
+    return entered.select(*[(F.when(F.col("take") < F.col("size"), part).otherwise(text) if c == text_col else F.col("doc")[c]).alias(c)
+                            for c in docs.columns])

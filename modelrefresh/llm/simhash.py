@@ -43,7 +43,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id, code``: the fingerprints as signed 64-bit numbers."""
+    """``doc_id, text_hash, code``: the fingerprints as signed 64-bit numbers."""
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("bigint")
@@ -51,7 +51,7 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_col: str, text_col: str
         codes = np.array([fingerprint(bytes(t), shingle_words) for t in texts], np.uint64)
         return pd.Series(codes.view(np.int64))
 
-    return docs.select(F.col(id_col).alias("doc_id"),
+    return docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
                        simhash(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("code"))
 
 
@@ -198,6 +198,21 @@ def near_links(codes: DataFrame, max_distance: int, segments: int | None = None)
     return links.unionByName(around.distinct())
 
 
+def grouped_rows(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, text_hash, code, component_id`` of every row."""
+    found = materialize(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
+    # Each fingerprint is one node, whatever ids its documents have.
+    codes = materialize(found.groupBy("code").agg(F.min("doc_id").alias("first_id")).filter("first_id is not null")
+                        .select("code", F.col("code").alias("node"), "first_id"), "fingerprint-nodes")
+    groups = connected_components(near_links(codes, max_distance))
+    # Groups list their members without the node that names them.
+    members = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
+    smallest = codes.join(members, "node").groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = (codes.join(members.join(smallest, "component"), "node", "left")
+             .select("code", F.coalesce("component_id", "first_id").alias("component_id")))
+    return found.join(named, "code", "left").select("doc_id", "text_hash", "code", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Every document's fingerprint and the group of near-duplicates it belongs to.
@@ -210,19 +225,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     Returns ``doc_id, fingerprint`` (16 hex digits) ``, component_id``.
     """
-    found = materialize(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
-    # Equal fingerprints are one node, named by its smallest id.
-    codes = materialize(found.groupBy("code").agg(F.min("doc_id").cast("bigint").alias("node"))
-                        .filter("node is not null"), "fingerprint-nodes")
-    groups = connected_components(near_links(codes, max_distance))
-    named = codes.join(groups, "node", "left").select("code", F.coalesce("component", "node").alias("component_id"))
-    return (found.join(named, "code", "left")
-            .select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id"))
+    return grouped_rows(docs, shingle_words, max_distance, id_col, text_col).select(
+        "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """The documents without near-duplicates of one with a smaller id; all columns stay."""
-    dropped = (near_duplicates(docs, shingle_words, max_distance, id_col, text_col)
-               .filter("doc_id != component_id").select(F.col("doc_id").alias(id_col)))
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """The documents without near-duplicates of one with a smaller id; all columns stay.
+
+    A row is known by its id and text together, so where an id repeats with
+    another text, that text is decided on its own. Rows without an id stay.
+    """
+    dropped = (grouped_rows(docs, shingle_words, max_distance, id_col, text_col).filter("doc_id != component_id")
+               .select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash")))
+    same = (docs[id_col] == dropped["dropped_id"]) & (F.xxhash64(docs[text_col]) == dropped["dropped_hash"])
+    return docs.join(dropped, same, "left_anti").select(*docs.columns)
