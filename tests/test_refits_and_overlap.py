@@ -8,7 +8,9 @@ from datetime import timedelta
 import pytest
 
 from test_drift_and_curves import DAY0, write
+from modelrefresh.operators import lifetimes
 from modelrefresh.operators.lifetimes import standing_rows
+from modelrefresh.operators.totals import running_totals
 from modelrefresh.plans.evaluation import validation_overlap_per_run
 from modelrefresh.session import state_dir
 from modelrefresh.sources.schemas import TABLES
@@ -88,6 +90,20 @@ def test_standing_rows_equal_a_count_per_question(spark):
     assert any(n and also for (_, _, _, also), n in want.items())
 
 
+def test_a_change_is_counted_once_however_many_times_are_asked(spark, monkeypatch):
+    # 40 rows of one group, each updated weekly, with a pin between any two updates.
+    rows = [("a", entity, DAY0 + timedelta(days=7 * week, minutes=entity), 100 * week + entity, "update", "g") for week in range(6) for entity in range(40)]
+    asked = [("a", "g", DAY0 + timedelta(days=7 * week + 2), DAY0 + timedelta(days=7 * week + 1)) for week in range(6)]
+    summed = []
+    monkeypatch.setattr(lifetimes, "running_totals", lambda df, *how: summed.append(df.count()) or running_totals(df, *how))
+    found = standing_rows(
+        spark.createDataFrame(rows, "path string, entity_id long, commit_ts timestamp, commit_seq long, op string, model_group string"),
+        spark.createDataFrame(asked, "path string, group_name string, at timestamp, also_at timestamp")).collect()
+    assert [r.n for r in found] == [40] * 6
+    # Besides the changes there are a few rows for each time asked for.
+    assert summed[0] < 1.2 * len(rows)
+
+
 def test_overlap_of_training_and_validation_rows(spark, tmp_path):
     def listed(name, day, training="azureml:t:1", validation="azureml:v:1", display="gg_20260501000000_x"):
         inputs = {k: v for k, v in (("training_data", training), ("validation_data", validation)) if v}
