@@ -10,7 +10,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
@@ -71,18 +70,21 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(pieces, {pieces[i]: i for i in plain}, ranks, byte_ids)
 
 
-def count_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How often each unit occurs, summed up in the task before anything is shuffled."""
+def count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each unit occurs, summed up in the task before anything is shuffled.
+
+    Arrow alone keeps pandas out of the workers, which stay to encode: it would take 40 MB in each.
+    """
     split, counts = re.compile(UNIT).findall, Counter()
 
-    def summed() -> pd.DataFrame:
-        rows = pd.DataFrame({"unit": list(counts), "count": list(counts.values())})
+    def summed() -> pa.RecordBatch:
+        rows = pa.record_batch({"unit": pa.array(counts, pa.string()), "count": pa.array(counts.values(), pa.int64())})
         counts.clear()
         return rows
 
     for batch in batches:
         for text in batch["text"]:
-            counts.update(split(SPACE + text.replace(" ", SPACE)))
+            counts.update(split(SPACE + text.as_py().replace(" ", SPACE)))
             if len(counts) > COUNTED_UNITS:
                 yield summed()
     if counts:
@@ -92,7 +94,7 @@ def count_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def frequent_units(docs: DataFrame, most: int = TABLE_UNITS) -> DataFrame:
     """The most frequent distinct units of all texts, at most ``most``: those above one count."""
     ship_package(docs.sparkSession)
-    counts = materialize(docs.select("text").mapInPandas(count_units, "unit string, count bigint")
+    counts = materialize(docs.select("text").mapInArrow(count_units, "unit string, count bigint")
                          .groupBy("unit").agg(F.sum("count").alias("count"))
                          .filter((F.col("count") > 1) & (F.length("unit") <= TABLE_CHARS)), "unit-counts")
     # Going down the counts, of which there are at most 65,536, shows where the table is full.
@@ -116,7 +118,8 @@ def segment_units(units: DataFrame, model: PieceModel) -> DataFrame:
     """
     spark = units.sparkSession
     longest = max(map(len, model.ranks), default=2)
-    table = spark.createDataFrame(list(model.ranks.items()), "piece string, rank double")
+    # An Arrow table reaches the executors without starting further Python workers there.
+    table = spark.createDataFrame(pa.table({"piece": pa.array(model.ranks, pa.string()), "rank": pa.array(model.ranks.values(), pa.float64())}))
     n = F.length("unit")
     starts = units.select("unit", F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
     spans = (starts.filter(n - F.col("start") >= 2)
@@ -245,12 +248,13 @@ def encode_documents(docs: DataFrame, model: PieceModel, id_col: str = "doc_id",
     def encode(texts: pa.Array) -> pa.Array:
         ids_of, split = shared.value.__getitem__, re.compile(UNIT).findall
 
-        def ids(text: str) -> bytes:
-            return b"".join(map(ids_of, split(SPACE + text.replace(" ", SPACE)))) if text else b""
-        # Arrow takes the packed numbers as they are; no id becomes a Python object.
-        packed = [ids(text.as_py()) for text in texts]
-        ends = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        # Arrow takes the packed numbers as they are; no id becomes a Python object, and none is held twice.
+        packed, ends = bytearray(), [0]
+        for scalar in texts:
+            if text := scalar.as_py():
+                packed += b"".join(map(ids_of, split(SPACE + text.replace(" ", SPACE))))
+            ends.append(len(packed) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(packed, np.int32)))
 
     return read.select("doc_id", encode("text").alias("ids")).withColumn("n_ids", F.size("ids"))
 

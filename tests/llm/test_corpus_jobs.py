@@ -7,8 +7,11 @@ import hashlib
 import math
 import os
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -188,6 +191,12 @@ def test_lattice_cuts_as_the_queue_does(spark):
         assert r.pieces == pieces.merge_unit(r.unit, model.ranks) == pieces.merge_long_unit(r.unit, model.ranks)
 
 
+def test_encoding_leaves_pandas_out_of_the_workers():
+    # Each worker keeps what it imports for as long as it lives.
+    code = "import sys, modelrefresh.llm.pieces; sys.exit('pandas' in sys.modules)"
+    assert subprocess.run([sys.executable, "-c", code], cwd=Path(__file__).parents[2]).returncode == 0
+
+
 def test_url_rules_equal_a_plain_lookup(spark):
     urls = ["http://example.com/en/a?x", "https://WWW.Example.com/en/", "http://notexample.com/en/", "http://a.net/es/1",
             "http://net/fr/x", "http://a.net/esx", "http://net.org/es/", None, "", "no scheme", "http://example.com",
