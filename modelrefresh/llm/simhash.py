@@ -150,6 +150,20 @@ def link_batches(batches: Iterator[pd.DataFrame], max_distance: int) -> Iterator
             yield pd.DataFrame({"a": node[root[linked]], "b": node[linked]})
 
 
+def gray_orders(codes: DataFrame, max_distance: int, segments: int) -> DataFrame:
+    """Every code's place in each Gray order of the index: ``code, node, place, rank, upper``.
+
+    A rank refers to its code 64 times over, so it is taken of a finished column. With the moved
+    segments written into it, plans and generated code would take much of the driver's memory.
+    """
+    orders = F.explode(F.array(*[
+        F.struct(F.lit(i).cast("bigint").alias("place"), led_by(F.col("code"), leading, segments).alias("led"))
+        for i, leading in enumerate(combinations(range(segments), segments - max_distance))])).alias("order")
+    return (codes.select("code", "node", orders)
+            .select("code", "node", "order.place", gray_rank(F.col("order.led")).alias("rank"))
+            .withColumn("upper", F.shiftrightunsigned("rank", 64 - leading_bits(segments, max_distance))))
+
+
 def near_links(codes: DataFrame, max_distance: int, segments: int | None = None) -> DataFrame:
     """Links ``a, b`` that connect all codes within ``max_distance`` bits of each other.
 
@@ -170,12 +184,7 @@ def near_links(codes: DataFrame, max_distance: int, segments: int | None = None)
     if not max_distance:  # the codes are distinct
         return codes.select(F.col("node").alias("a"), F.col("node").alias("b")).filter(F.lit(False))
     segments = segments or segments_for(codes.count(), max_distance)
-    orders = F.explode(F.array(*[
-        F.struct(F.lit(i).cast("bigint").alias("place"), gray_rank(led_by(F.col("code"), leading, segments)).alias("rank"))
-        for i, leading in enumerate(combinations(range(segments), segments - max_distance))])).alias("order")
-    index = codes.select("code", "node", orders).select(
-        "code", "node", "order.place", "order.rank",
-        F.shiftrightunsigned("order.rank", 64 - leading_bits(segments, max_distance)).alias("upper"))
+    index = gray_orders(codes, max_distance, segments)
     overfull = materialize(index.groupBy("place", "upper").count().filter(F.col("count") > NODE_CODES)
                            .select("place", "upper"), "overfull-nodes")
     sorted_index = (index.join(overfull, ["place", "upper"], "left_anti")

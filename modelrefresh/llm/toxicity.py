@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -136,19 +137,37 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> ToxicityModel:
     return ToxicityModel(weights.astype(np.float32), BIAS)
 
 
+def fitted_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weights other than zero of a model fitted on all rows of ``text`` and ``toxic``."""
+    texts, toxic = [], []
+    for batch in batches:
+        texts += batch["text"].to_pylist()
+        toxic += batch["toxic"].to_pylist()
+    weights = fit(texts, np.array(toxic, np.int64)).weights
+    used = np.flatnonzero(weights)
+    yield pa.record_batch({"bucket": pa.array(used, pa.int64()), "weight": pa.array(weights[used], pa.float32())})
+
+
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic", max_rows: int = TRAIN_ROWS) -> ToxicityModel:
     """Fit on at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     Null labels are left out; null texts count as empty. Without any labelled
-    row the model finds nothing toxic.
+    row the model finds nothing toxic. A task fits the model, so neither the
+    texts nor their features take memory of the driver, which gets the weights
+    other than zero.
     """
     chosen = (labels.filter(F.col(label_col).isNotNull())
               .select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows))
     rows = (docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-            .join(F.broadcast(chosen), "doc_id").select("text", "toxic").toPandas())
-    return fit(rows["text"].tolist(), rows["toxic"].to_numpy(np.int64))
+            .join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
+    ship_package(docs.sparkSession)
+    learnt = (rows.repartition(1).sortWithinPartitions(F.xxhash64("text"), "toxic")
+              .mapInArrow(fitted_weights, "bucket bigint, weight float").toArrow())
+    weights = np.zeros(1 << BUCKET_BITS, np.float32)
+    weights[learnt["bucket"].to_numpy()] = learnt["weight"].to_numpy()
+    return ToxicityModel(weights, BIAS)
 
 
 def toxicity_of(docs: DataFrame, model: ToxicityModel, text_col: str, sentence_at: float = 0.5) -> Column:

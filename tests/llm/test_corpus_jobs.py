@@ -356,6 +356,12 @@ def test_short_parts_of_an_unmarked_article_stay():
     assert extraction.main_text(f"<body><table>{cells}</table></body>") == expected
 
 
+def test_near_duplicate_index_has_a_small_plan(spark):
+    codes = spark.range(50).select(F.col("id").alias("code"), F.col("id").alias("node"))
+    links = simhash.near_links(codes, 2)
+    assert len(links._jdf.queryExecution().optimizedPlan().toString()) < 40_000
+
+
 def test_toxicity_learns_sentences_from_text_labels(spark, no_docs):
     # Made-up texts: "badword" and words that start with "nasty" mark the toxic ones.
     rng = np.random.default_rng(1)
@@ -382,6 +388,21 @@ def test_toxicity_learns_sentences_from_text_labels(spark, no_docs):
     assert toxicity.score_documents(table, untaught).filter("score > 0.01").count() == 0
 
 
+def test_toxicity_is_learnt_outside_the_driver(spark, monkeypatch):
+    # Made-up texts: "badword" marks the toxic ones.
+    rows = [(i, f"word{i % 7} word{i % 11} here." + " A badword." * (i % 5 == 0), int(i % 5 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    expected = toxicity.fit([t.encode() for _, t, _ in rows], np.array([t for *_, t in rows]))
+
+    def in_driver(*_):
+        raise AssertionError("the texts came to the driver")
+
+    monkeypatch.setattr(toxicity, "fit", in_driver)
+    model = toxicity.train(table.drop("toxic"), table.select("doc_id", "toxic"))
+    assert np.count_nonzero(expected.weights) and model.bias == expected.bias
+    np.testing.assert_allclose(model.weights, expected.weights, rtol=1e-4, atol=1e-6)
+
+
 def test_faint_sentences_never_add_up():
     rng = np.random.default_rng(2)
     for _ in range(50):
